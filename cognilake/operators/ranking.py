@@ -44,20 +44,24 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, f
     """Exact quantiles per group with linear interpolation between order statistics.
 
     The quantile at p sits at position h = 1 + p(n - 1); it is x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]),
-    the definition of R's default (type 7) and Spark's ``percentile``.  Only the two order statistics
-    around each h are pulled out of the positioned rows, so the final step is small.
+    the definition of R's default (type 7) and Spark's ``percentile``.  The positioned rows are read
+    once: only the (at most two per quantile) order statistics around each h survive the filter, and
+    a grouped aggregate with map-side combine picks them out.
     Returns ``by`` columns, ``n`` and one column per entry of ``probs``.
     """
     pos = positions(df.select(*by, value), by, value)
-    sizes = pos.select(*by, "n").distinct()
-    wanted = []
+    n, i, x = F.col("n"), F.col("i"), F.col(value)
+    keep = F.lit(False)
+    aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
-        h = 1 + F.lit(p) * (F.col("n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("q"), F.floor(h).alias("lo"), (h - F.floor(h)).alias("frac")))
-    targets = sizes.select(*by, "n", F.inline(F.array(*wanted)))
-    lo = targets.join(pos.select(*by, F.col("i").alias("lo"), F.col(value).alias("x_lo")), [*by, "lo"])
-    hi = pos.select(*by, (F.col("i") - 1).alias("lo"), F.col(value).alias("x_hi"))
-    picked = lo.join(hi, [*by, "lo"], "left")
-    val = F.when(F.col("frac") == 0, F.col("x_lo")).otherwise(
-        F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo")))
-    return (picked.groupBy(*by, "n").pivot("q", list(probs)).agg(F.first(val)))
+        lo = F.floor(1 + F.lit(p) * (n - 1))
+        keep = keep | (i == lo) | (i == lo + 1)
+        aggs += [F.max(F.when(i == lo, x)).alias(f"_lo_{name}"), F.max(F.when(i == lo + 1, x)).alias(f"_hi_{name}")]
+    picked = pos.where(keep).groupBy(*by).agg(*aggs)
+    out = []
+    for name, p in probs.items():
+        h = 1 + F.lit(p) * (n - 1)
+        frac = h - F.floor(h)
+        x_lo, x_hi = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        out.append(F.when(frac == 0, x_lo).otherwise(x_lo + frac * (x_hi - x_lo)).alias(name))
+    return picked.select(*by, "n", *out)

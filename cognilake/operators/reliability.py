@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cognilake.operators.plays import half_trials, nonempty_plays
 from cognilake.operators.ranking import exact_quantiles
+from cognilake.session import stage_small
 
 VAR = ["game_name_abbr", "index_name"]
 #: Consistency constant that makes the MAD estimate the SD of normal data.
@@ -17,14 +18,15 @@ def median_mad(df: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
     """Per group: ``med_<c>`` (median) and ``mad_<c>`` (1.4826 * median absolute deviation) of each column.
 
     Columns are stacked into one long frame so every column's median comes from the same
-    distributed exact-quantile pass.
+    distributed exact-quantile pass.  The medians and MADs (one row per group and column) are
+    staged as small tables, so each pass reads the data once and later joins stay broadcast.
     """
     stacked = (df.select(*by, F.inline(F.array(*[F.struct(F.lit(c).alias("which"), F.col(c).cast("double").alias("v"))
                                                   for c in cols]))))
     keys = [*by, "which"]
-    med = exact_quantiles(stacked, keys, "v", {"med": 0.5}).drop("n")
+    med = stage_small(exact_quantiles(stacked, keys, "v", {"med": 0.5}).drop("n"))
     dev = stacked.join(F.broadcast(med), keys).select(*keys, F.abs(F.col("v") - F.col("med")).alias("v"))
-    mad = exact_quantiles(dev, keys, "v", {"mad": 0.5}).drop("n")
+    mad = stage_small(exact_quantiles(dev, keys, "v", {"mad": 0.5}).drop("n"))
     both = med.join(mad, keys).withColumn("mad", F.col("mad") * MAD_SCALE)
     return (both.groupBy(*by).pivot("which", cols)
             .agg(F.first("med").alias("med"), F.first("mad").alias("mad"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: ANSI semantics, UTC wall clock, adaptive execution.
 DEFAULT_CONF = {
@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,3 +53,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         os.makedirs(fallback, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_dir(spark)
+
+
+def stage_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Compute a small per-group statistics table now and return it as a local relation.
+
+    Used for tables with one row per variable (or per variable and statistic), whose size is
+    bounded by the catalog, not by the data.  Later steps join it back to the data; staging it
+    keeps their plans linear instead of re-deriving the statistics inside every consumer.
+    Raises if the table is larger than ``max_rows``, so it never pulls data through the driver.
+    """
+    rows = df.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise ValueError(f"statistics table exceeds {max_rows} rows; it is not a per-group summary")
+    return df.sparkSession.createDataFrame(rows, df.schema)
