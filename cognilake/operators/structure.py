@@ -81,9 +81,9 @@ def pairwise_correlation(cells: DataFrame, entity: str = "user_id", variable: st
     partial = vectors.select(COHORT, "p", "idx", "val").mapInPandas(_gram_partition, _GRAM_SCHEMA)
     sums = partial.groupBy(COHORT, "i", "j").agg(*[F.sum(k).alias(k) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n")
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
+    vy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
+    cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
     tol = 1e-12
     r = F.when((n >= 3) & (vx > tol * F.col("sxx")) & (vy > tol * F.col("syy")) & (vx > 0) & (vy > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))

@@ -79,3 +79,13 @@ def wide_scores(spark: SparkSession, base: str) -> DataFrame:
              .select("user_id", "variable", K.orient(F.col("test"), F.col("reversed")).alias("score")))
     names = sorted(r.variable for r in labels.select("variable").distinct().collect())
     return cells.groupBy("user_id").pivot("variable", names).agg(F.first("score"))
+
+
+#: Reference SQL: the abbreviation alone when a game has one selected index, else abbreviation.index.
+VARIABLE_NAMES_SQL = """
+WITH k AS (SELECT DISTINCT game_name_abbr, index_name FROM index_rules WHERE dimension IS NOT NULL)
+SELECT game_name_abbr, index_name,
+       CASE WHEN COUNT(*) OVER (PARTITION BY game_name_abbr) = 1 THEN game_name_abbr
+            ELSE game_name_abbr || '.' || index_name END AS variable
+FROM k
+"""

@@ -100,3 +100,16 @@ def users_completed(spark: SparkSession, base: str) -> DataFrame:
 def split_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Whole sample, target school and the rest."""
     return C.split_cohorts(Tables(spark, base).participants, study.SITE_PHRASE, study.TARGET_SCHOOL)
+
+
+#: Reference SQL: users whose distinct battery-project progress rows sum to exactly 500.
+USERS_COMPLETED_SQL = """
+SELECT user_id
+FROM (SELECT DISTINCT user_id, project_name, project_progress FROM progress
+      WHERE regexp_matches(project_name, '^测评课程[A-E]$'))
+GROUP BY user_id
+HAVING SUM(COALESCE(project_progress, 0)) = 500
+"""
+
+#: Reference SQL: the ability catalog as stored.
+EXTRACT_ABILITIES_SQL = "SELECT ability_id, ab_type, ab_name_first, ab_name_second FROM abilities"

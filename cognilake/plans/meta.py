@@ -72,3 +72,20 @@ def meta_analysis_report(spark: SparkSession, base: str, n_clusters: int = 3, k:
         F.lit("support").alias("section"), F.col("meta_name").alias("paradigm"), F.lit("n_studies").alias("item"),
         F.col("n_studies").cast("double").alias("value"))
     return sup.unionByName(clusters).unionByName(mds).unionByName(counts).unionByName(loads)
+
+
+#: Reference SQL: study-paradigm pairs whose summed matched-term count exceeds one.
+LABEL_OCCURRENCE_SQL = """
+SELECT s.study_id, l.meta_name, SUM(s.n)::BIGINT AS n
+FROM study_terms s JOIN (SELECT DISTINCT term_name, meta_name FROM term_labels) l ON s.term = l.term_name
+GROUP BY s.study_id, l.meta_name
+HAVING SUM(s.n) > 1
+"""
+
+#: Reference SQL: paradigms supported by more than sixteen distinct studies.
+LABEL_SUPPORT_SQL = f"""
+SELECT meta_name, COUNT(DISTINCT study_id)::BIGINT AS n_studies
+FROM ({LABEL_OCCURRENCE_SQL}) o
+GROUP BY meta_name
+HAVING COUNT(DISTINCT study_id) > 16
+"""

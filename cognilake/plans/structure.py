@@ -67,3 +67,26 @@ def cluster_variables(spark, base):
 
 def variable_map(spark, base):
     return M.variable_map(_corr(spark, base))
+
+
+#: Reference SQL: Pearson r and pair count for every pair of variables, pairwise deletion.
+CORRELATION_MATRIX_SQL = """
+WITH c AS (
+  SELECT s.user_id, g.game_name_abbr || '.' || s.index_name AS variable, s.score, s.game_time, s.session_id
+  FROM (SELECT DISTINCT * FROM index_scores) s JOIN games g ON s.game_id = g.game_id
+  WHERE s.score IS NOT NULL AND NOT isnan(s.score)),
+l AS (
+  SELECT user_id, variable, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, variable ORDER BY game_time DESC, session_id DESC) AS rn
+    FROM c) WHERE rn = 1),
+v AS (SELECT DISTINCT variable FROM l),
+p AS (SELECT a.variable AS var_x, b.variable AS var_y FROM v a JOIN v b ON a.variable < b.variable),
+m AS (
+  SELECT a.variable AS var_x, b.variable AS var_y, COUNT(*) AS n,
+         CASE WHEN COUNT(*) >= 3 AND var_samp(a.score) > 0 AND var_samp(b.score) > 0
+              THEN corr(a.score, b.score) END AS r
+  FROM l a JOIN l b ON a.user_id = b.user_id AND a.variable < b.variable
+  GROUP BY 1, 2)
+SELECT p.var_x, p.var_y, COALESCE(m.n, 0)::BIGINT AS n, m.r
+FROM p LEFT JOIN m ON p.var_x = m.var_x AND p.var_y = m.var_y
+"""
