@@ -21,46 +21,47 @@ import numpy as np
 _LOG_2PI = math.log(2 * math.pi)
 
 
-def _loglik(n, mask, sc_diag, wsw, psi, c):
-    k_obs = mask.sum(1)
-    logdet = (mask * np.log(psi)).sum(1) - np.log(c)
-    quad = (sc_diag / psi).sum(1) - c * wsw
-    return float(-0.5 * np.sum(n * (k_obs * _LOG_2PI + logdet) + quad))
+class _Batch:
+    """Pattern statistics of B models with the same variable count, padded to a common pattern count.
 
-
-class _Patterns:
-    """Pattern statistics with the pieces every EM step reuses."""
+    Padding patterns have n = 0 and no observed variable, so they add nothing to any sum.
+    """
 
     def __init__(self, n, mask, s, ss):
         self.n = n.astype(float)
         self.mask = mask.astype(float)
         self.miss = 1.0 - self.mask
         self.s, self.ss = s, ss
-        self.total = float(self.n.sum())
-        self.ss_diag = np.einsum("gjj->gj", ss)
+        self.total = self.n.sum(1)
+        self.ss_diag = np.einsum("bgjj->bgj", ss)
+        self.k_obs = self.mask.sum(2)
 
     def step(self, nu, lam, psi, floor):
-        """One EM step from (nu, lam, psi); returns the new parameters and the log-likelihood at the old ones."""
+        """One EM step for every model; returns new (nu, lam, psi) and the log-likelihood at the old ones."""
         n, mask, miss, s, ss = self.n, self.mask, self.miss, self.s, self.ss
-        num = mask * nu
-        w = mask * (lam / psi)
-        c = 1.0 / (1.0 + (w * lam).sum(1))
-        ss_w = np.einsum("gij,gj->gi", ss, w)
-        s_w = (s * w).sum(1)
-        nu_w = (num * w).sum(1)
+        nu_, lam_, psi_ = nu[:, None, :], lam[:, None, :], psi[:, None, :]
+        num = mask * nu_
+        w = mask * (lam_ / psi_)
+        c = 1.0 / (1.0 + (w * lam_).sum(2))
+        ss_w = np.einsum("bgij,bgj->bgi", ss, w)
+        s_w = (s * w).sum(2)
+        nu_w = (num * w).sum(2)
         # w' SSc w with SSc = SS - s nu' - nu s' + n nu nu' (observed block)
-        wsw = (ss_w * w).sum(1) - 2 * s_w * nu_w + n * nu_w ** 2
-        sc_diag = self.ss_diag - 2 * s * num + n[:, None] * num ** 2
-        ll = _loglik(n, mask, sc_diag, wsw, psi, c)
+        wsw = (ss_w * w).sum(2) - 2 * s_w * nu_w + n * nu_w ** 2
+        sc_diag = self.ss_diag - 2 * s * num + n[..., None] * num ** 2
+        logdet = (mask * np.log(psi_)).sum(2) - np.log(c)
+        quad = (sc_diag / psi_).sum(2) - c * wsw
+        ll = -0.5 * (n * (self.k_obs * _LOG_2PI + logdet) + quad).sum(1)
         sum_b = c * (s_w - n * nu_w)
         sum_b2 = c ** 2 * wsw + n * c
-        xb = c[:, None] * (ss_w - s * nu_w[:, None])
-        t_f, t_ff = sum_b.sum(), sum_b2.sum()
-        t_x = s.sum(0) + (miss * (n[:, None] * nu + lam * sum_b[:, None])).sum(0)
-        t_xf = xb.sum(0) + (miss * (nu * sum_b[:, None] + lam * sum_b2[:, None])).sum(0)
-        t_xx = self.ss_diag.sum(0) + (miss * (n[:, None] * nu ** 2 + 2 * nu * lam * sum_b[:, None]
-                                              + lam ** 2 * sum_b2[:, None] + n[:, None] * psi)).sum(0)
-        total = self.total
+        xb = c[..., None] * (ss_w - s * nu_w[..., None])
+        t_f, t_ff = sum_b.sum(1)[:, None], sum_b2.sum(1)[:, None]
+        sb, sb2, nn = sum_b[..., None], sum_b2[..., None], n[..., None]
+        t_x = s.sum(1) + (miss * (nn * nu_ + lam_ * sb)).sum(1)
+        t_xf = xb.sum(1) + (miss * (nu_ * sb + lam_ * sb2)).sum(1)
+        t_xx = self.ss_diag.sum(1) + (miss * (nn * nu_ ** 2 + 2 * nu_ * lam_ * sb + lam_ ** 2 * sb2
+                                              + nn * psi_)).sum(1)
+        total = self.total[:, None]
         det = total * t_ff - t_f ** 2
         nu1 = (t_ff * t_x - t_f * t_xf) / det
         lam1 = (total * t_xf - t_f * t_x) / det
@@ -68,57 +69,64 @@ class _Patterns:
         return nu1, lam1, psi1, ll
 
 
-def one_factor_fiml(n: np.ndarray, mask: np.ndarray, s: np.ndarray, ss: np.ndarray,
-                    max_iter: int = 200, tol: float = 1e-5) -> dict:
-    """EM for a one-factor model with missing cells, accelerated by SQUAREM (Varadhan & Roland 2008).
+def one_factor_fiml_batch(n: np.ndarray, mask: np.ndarray, s: np.ndarray, ss: np.ndarray,
+                          max_iter: int = 200, tol: float = 1e-5) -> dict:
+    """EM for B one-factor models with missing cells at once, accelerated by SQUAREM (Varadhan & Roland 2008).
 
-    ``n`` (G,) users per pattern, ``mask`` (G, k) observed flags, ``s`` (G, k) sums of observed
-    values (0 where missing), ``ss`` (G, k, k) cross-products (0 outside the observed block).
-    Stops when no parameter moves by more than ``tol`` in a cycle.  Returns loadings (oriented
-    to a positive sum), intercepts, uniquenesses, log-likelihood, EM cycles and a convergence flag.
+    Shapes: ``n`` (B, G) users per pattern, ``mask`` (B, G, k) observed flags, ``s`` (B, G, k)
+    sums of observed values (0 where missing), ``ss`` (B, G, k, k) cross-products (0 outside the
+    observed block).  Each model iterates on its own and stops when no parameter moves by more
+    than ``tol`` in a cycle; a stopped model is frozen while the others go on, so every result is
+    the one the model would get alone.  Returns arrays: loadings (each oriented to a positive
+    sum), intercepts, uniquenesses (B, k), and log-likelihood, cycles and convergence flags (B,).
     """
-    pats = _Patterns(n, mask, s, ss)
-    k = mask.shape[1]
-    n_obs = (pats.mask * pats.n[:, None]).sum(0)
-    mean = np.divide(s.sum(0), n_obs, out=np.zeros(k), where=n_obs > 0)
-    second = np.divide(pats.ss_diag.sum(0), n_obs, out=np.ones(k), where=n_obs > 0)
+    batch = _Batch(n, mask, s, ss)
+    b, k = mask.shape[0], mask.shape[2]
+    n_obs = (batch.mask * batch.n[..., None]).sum(1)
+    mean = np.divide(s.sum(1), n_obs, out=np.zeros((b, k)), where=n_obs > 0)
+    second = np.divide(batch.ss_diag.sum(1), n_obs, out=np.ones((b, k)), where=n_obs > 0)
     var = np.maximum(second - mean ** 2, 1e-6)
     floor = 1e-4 * var
-    theta = np.concatenate([mean, np.sqrt(0.5 * var), 0.5 * var])
+    theta = np.concatenate([mean, np.sqrt(0.5 * var), 0.5 * var], axis=1)
+    lower = np.concatenate([np.full((b, 2 * k), -np.inf), floor], axis=1)
 
     def em(t):
-        nu1, lam1, psi1, ll = pats.step(t[:k], t[k:2 * k], t[2 * k:], floor)
-        return np.concatenate([nu1, lam1, psi1]), ll
-
-    def clamp(t):
-        t = t.copy()
-        t[2 * k:] = np.maximum(t[2 * k:], floor)
-        return t
-
-    converged = False
-    ll = -np.inf
-    it = 0
-    for it in range(1, max_iter + 1):
-        t1, ll0 = em(theta)
+        nu1, lam1, psi1, ll = batch.step(t[:, :k], t[:, k:2 * k], t[:, 2 * k:], floor)
+        return np.concatenate([nu1, lam1, psi1], axis=1), ll
+
+    done = np.zeros(b, dtype=bool)
+    cycles = np.zeros(b, dtype=np.int64)
+    for _ in range(max_iter):
+        active = ~done
+        if not active.any():
+            break
+        cycles[active] += 1
+        t1, _ = em(theta)
         t2, ll1 = em(t1)
         r = t1 - theta
         v = t2 - t1 - r
-        if np.max(np.abs(r)) < tol:
-            theta, ll, converged = t1, ll1, True
-            break
-        nv = np.sqrt((v * v).sum())
-        alpha = -np.sqrt((r * r).sum()) / nv if nv > 0 else -1.0
-        alpha = min(alpha, -1.0)
-        jump = clamp(theta - 2 * alpha * r + alpha ** 2 * v)
+        now_done = active & (np.abs(r).max(1) < tol)
+        nv = np.sqrt((v * v).sum(1))
+        alpha = np.where(nv > 0, -np.sqrt((r * r).sum(1)) / np.where(nv > 0, nv, 1.0), -1.0)
+        alpha = np.minimum(alpha, -1.0)[:, None]
+        jump = np.maximum(theta - 2 * alpha * r + alpha ** 2 * v, lower)
         t3, ll_jump = em(jump)
-        if np.isfinite(ll_jump) and ll_jump >= ll1:
-            theta = t3
-        else:
-            theta = t2
-        ll = max(ll_jump, ll1) if np.isfinite(ll_jump) else ll1
+        better = np.isfinite(ll_jump) & (ll_jump >= ll1)
+        nxt = np.where(better[:, None], t3, t2)
+        nxt = np.where(now_done[:, None], t1, nxt)
+        theta = np.where(active[:, None], nxt, theta)
+        done |= now_done
     _, ll = em(theta)
-    nu, lam, psi = theta[:k], theta[k:2 * k], theta[2 * k:]
-    if lam.sum() < 0:
-        lam = -lam
-    return {"loading": lam, "intercept": nu, "uniqueness": psi, "loglik": ll, "iterations": it,
-            "converged": converged}
+    nu, lam, psi = theta[:, :k], theta[:, k:2 * k], theta[:, 2 * k:]
+    lam = np.where(lam.sum(1, keepdims=True) < 0, -lam, lam)
+    return {"loading": lam, "intercept": nu, "uniqueness": psi, "loglik": ll, "iterations": cycles,
+            "converged": done}
+
+
+def one_factor_fiml(n: np.ndarray, mask: np.ndarray, s: np.ndarray, ss: np.ndarray,
+                    max_iter: int = 200, tol: float = 1e-5) -> dict:
+    """One model: ``n`` (G,), ``mask`` (G, k), ``s`` (G, k), ``ss`` (G, k, k); see ``one_factor_fiml_batch``."""
+    res = one_factor_fiml_batch(n[None], mask[None], s[None], ss[None], max_iter=max_iter, tol=tol)
+    return {"loading": res["loading"][0], "intercept": res["intercept"][0], "uniqueness": res["uniqueness"][0],
+            "loglik": float(res["loglik"][0]), "iterations": int(res["iterations"][0]),
+            "converged": bool(res["converged"][0])}

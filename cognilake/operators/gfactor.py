@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cognilake.functions.factor import one_factor_fiml
+from cognilake.functions.factor import one_factor_fiml_batch
 from cognilake.operators.ranking import positions
 from cognilake.session import stage_small
 
@@ -146,42 +146,62 @@ def _fold_patterns(set_cols: list[np.ndarray], width: int, flush_at: int = 200_0
 
 
 def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"set_id": [pdf["set_id"].iloc[0]], "pattern": [pdf["pattern"].iloc[0]],
-                         "n": [int(pdf["n"].sum())],
-                         "s": [np.sum(np.stack(pdf["s"].map(np.asarray)), axis=0).tolist()],
-                         "ss": [np.sum(np.stack(pdf["ss"].map(np.asarray)), axis=0).tolist()]})
+    """Add up one set's per-partition partial statistics pattern by pattern.
+
+    A set's partial rows number at most (fold partitions x patterns), each k + k^2 values.
+    """
+    pdf = pdf.sort_values("pattern", kind="stable")
+    codes = pdf["pattern"].to_numpy(dtype=np.int64)
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    s = np.add.reduceat(np.stack(pdf["s"].map(np.asarray)), starts, axis=0)
+    ss = np.add.reduceat(np.stack(pdf["ss"].map(np.asarray)), starts, axis=0)
+    return pd.DataFrame({"set_id": pdf["set_id"].iloc[0], "pattern": codes[starts],
+                         "n": np.add.reduceat(pdf["n"].to_numpy(dtype=np.int64), starts),
+                         "s": list(s), "ss": list(ss)})
 
 
 _FIT_SCHEMA = ("set_id int, pos int, loading double, intercept double, uniqueness double, n_users long, "
                "n_patterns int, loglik double, iterations int, converged boolean")
 
 
-def _fit_set(sizes: dict[int, int], max_iter: int):
+def _fit_batch(sizes: dict[int, int], max_iter: int):
+    """Fit every set of one batch (sets of equal size) together; see ``one_factor_fiml_batch``."""
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        sid = int(pdf["set_id"].iloc[0])
-        k = sizes[sid]
-        codes = pdf["pattern"].to_numpy(dtype=np.int64)
-        mask = ((codes[:, None] >> np.arange(k, dtype=np.int64)) & 1).astype(bool)
-        g = len(pdf)
-        s = np.stack(pdf["s"].map(np.asarray)).reshape(g, k)
-        ss = np.stack(pdf["ss"].map(np.asarray)).reshape(g, k, k)
-        n = pdf["n"].to_numpy(dtype=float)
-        res = one_factor_fiml(n, mask, s, ss, max_iter=max_iter)
-        return pd.DataFrame({"set_id": sid, "pos": np.arange(k, dtype=np.int32), "loading": res["loading"],
-                             "intercept": res["intercept"], "uniqueness": res["uniqueness"],
-                             "n_users": int(n.sum()), "n_patterns": g, "loglik": res["loglik"],
-                             "iterations": res["iterations"], "converged": res["converged"]})
+        groups = list(pdf.groupby("set_id", sort=True))
+        k = sizes[int(groups[0][0])]
+        b, g_max = len(groups), max(len(g) for _, g in groups)
+        n = np.zeros((b, g_max))
+        mask = np.zeros((b, g_max, k), dtype=bool)
+        s = np.zeros((b, g_max, k))
+        ss = np.zeros((b, g_max, k, k))
+        for i, (_, g) in enumerate(groups):
+            rows = len(g)
+            codes = g["pattern"].to_numpy(dtype=np.int64)
+            mask[i, :rows] = ((codes[:, None] >> np.arange(k, dtype=np.int64)) & 1).astype(bool)
+            n[i, :rows] = g["n"].to_numpy(dtype=float)
+            s[i, :rows] = np.stack(g["s"].map(np.asarray)).reshape(rows, k)
+            ss[i, :rows] = np.stack(g["ss"].map(np.asarray)).reshape(rows, k, k)
+        res = one_factor_fiml_batch(n, mask, s, ss, max_iter=max_iter)
+        out = []
+        for i, (sid, g) in enumerate(groups):
+            out.append(pd.DataFrame({
+                "set_id": int(sid), "pos": np.arange(k, dtype=np.int32), "loading": res["loading"][i],
+                "intercept": res["intercept"][i], "uniqueness": res["uniqueness"][i],
+                "n_users": int(n[i].sum()), "n_patterns": len(g), "loglik": float(res["loglik"][i]),
+                "iterations": int(res["iterations"][i]), "converged": bool(res["converged"][i])}))
+        return pd.concat(out, ignore_index=True)
 
     return fit
 
 
-def fit_sets(z: DataFrame, sets: DataFrame, max_iter: int = 200) -> DataFrame:
+def fit_sets(z: DataFrame, sets: DataFrame, max_iter: int = 200, batch_size: int = 25) -> DataFrame:
     """One-factor FIML fit per variable set: loading, intercept and uniqueness per set and variable.
 
     ``z``: ``(user_id, game_index, z)``; ``sets``: ``sample_sets`` output.  Users are grouped into
     one vector over the pooled variables (a user has one row per variable, so the group is
     small); each partition folds its users into per-(set, pattern) statistics, which are summed
-    per set and pattern and fitted per set.
+    per set and pattern and fitted in batches of equal-size sets (one vectorised EM per batch).
     """
     spark = z.sparkSession
     sets = stage_small(sets.select(*SET_KEYS, "num_vars", "variable"))
@@ -197,6 +217,16 @@ def fit_sets(z: DataFrame, sets: DataFrame, max_iter: int = 200) -> DataFrame:
         by_set.setdefault(r.set_id, []).append((r.pos, r.variable))
     set_cols = [np.array([where[v] for _, v in sorted(by_set[i])], dtype=np.int64) for i in range(len(by_set))]
     sizes = {i: len(c) for i, c in enumerate(set_cols)}
+    # Sets of one size are fitted together, in batches of at most ``batch_size`` sets.
+    keys = {r.set_id: (r.num_vars, r.id_pairs, r.idx_rsmp) for r in members.select(
+        "set_id", "num_vars", "id_pairs", "idx_rsmp").distinct().collect()}
+    order = sorted(sizes, key=lambda sid: keys[sid])
+    batch_of, current, last_size, fill = {}, -1, None, 0
+    for sid in order:
+        if sizes[sid] != last_size or fill == batch_size:
+            current, last_size, fill = current + 1, sizes[sid], 0
+        batch_of[sid] = current
+        fill += 1
 
     index = spark.createDataFrame([(v, i) for v, i in where.items()], "game_index string, _pos int")
     cells = z.where(F.col("z").isNotNull()).join(F.broadcast(index), "game_index")
@@ -204,8 +234,10 @@ def fit_sets(z: DataFrame, sets: DataFrame, max_iter: int = 200) -> DataFrame:
     vectors = vectors.select(F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)),
                                          lambda i: F.coalesce(F.col("_m")[i], F.lit(float("nan")))).alias("vec"))
     partial = vectors.mapInPandas(_fold_patterns(set_cols, len(names)), _STATS_SCHEMA)
-    stats = partial.groupBy("set_id", "pattern").applyInPandas(_sum_partials, _STATS_SCHEMA)
-    fits = stats.groupBy("set_id").applyInPandas(_fit_set(sizes, max_iter), _FIT_SCHEMA)
+    stats = partial.groupBy("set_id").applyInPandas(_sum_partials, _STATS_SCHEMA)
+    batches = spark.createDataFrame([(sid, batch_of[sid]) for sid in sizes], "set_id int, _batch int")
+    fits = (stats.join(F.broadcast(batches), "set_id").groupBy("_batch")
+            .applyInPandas(_fit_batch(sizes, max_iter), _FIT_SCHEMA))
     return (fits.join(F.broadcast(members.select("set_id", "pos", *SET_KEYS, "num_vars", "variable")),
                       ["set_id", "pos"])
             .select(*SET_KEYS, "num_vars", "variable", "loading", "intercept", "uniqueness", "n_users",
