@@ -113,3 +113,10 @@ HAVING SUM(COALESCE(project_progress, 0)) = 500
 
 #: Reference SQL: the ability catalog as stored.
 EXTRACT_ABILITIES_SQL = "SELECT ability_id, ab_type, ab_name_first, ab_name_second FROM abilities"
+
+
+def stream_ingest_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Stage every play by streaming the plays table through the deduplicating stream."""
+    from cognilake.sources.tables import table_path
+    from cognilake.streaming.ingest import stage_all
+    return stage_all(spark, table_path(base, "game_sessions"))

@@ -67,3 +67,17 @@ def stage_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     if len(rows) > max_rows:
         raise ValueError(f"statistics table exceeds {max_rows} rows; it is not a per-group summary")
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """Folder for tables and stream checkpoints a job writes for itself.
+
+    ``spark.checkpoint.dir`` when the session names one (a cluster must).  A local session
+    without it gets a fresh temporary folder, set as its checkpoint folder.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cognilake-"))
+    return checkpoint_dir(spark)
