@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cognilake.operators import clean as K
 from cognilake.operators import gfactor as G
+from cognilake.session import cut_lineage
 from cognilake.sources.tables import Tables
 
 
 def _holdout(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out rows, written once: every later step (z-scores, sets, fits, scores) reads them."""
     t = Tables(spark, base)
-    return G.holdout_split(K.interest_indices(t.index_scores, t.games, t.index_rules, t.progress))
+    return cut_lineage(G.holdout_split(K.interest_indices(t.index_scores, t.games, t.index_rules, t.progress)))
 
 
 def _pool_z(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cognilake.operators import describe as D
 from cognilake.operators import meta as E
 from cognilake.operators import structure as M
+from cognilake.session import stage_small
 from cognilake.sources.tables import Tables
 
 
@@ -53,7 +54,7 @@ def meta_analysis_report(spark: SparkSession, base: str, n_clusters: int = 3, k:
     t = Tables(spark, base)
     support = E.label_support(E.label_occurrence(t.study_terms, t.term_labels))
     maps = t.voxel_maps.join(support.select(F.col("meta_name").alias("paradigm")), "paradigm", "left_semi")
-    corr = _paradigm_corr(maps).withColumnRenamed("para_x", "var_x").withColumnRenamed("para_y", "var_y")
+    corr = stage_small(_paradigm_corr(maps).withColumnRenamed("para_x", "var_x").withColumnRenamed("para_y", "var_y"))
     clusters = M.cluster_variables(corr, n_clusters).select(
         F.lit("cluster").alias("section"), F.col("variable").alias("paradigm"), F.col("cluster").alias("item"),
         F.col("size").cast("double").alias("value"))

@@ -81,3 +81,14 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
         return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cognilake-"))
     return checkpoint_dir(spark)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the written copy.
+
+    For intermediate tables that several later steps read: each reads the stored rows instead
+    of recomputing (and re-planning) the steps behind them, and a lost executor costs a re-read,
+    not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
