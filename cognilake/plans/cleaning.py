@@ -89,3 +89,30 @@ SELECT game_name_abbr, index_name,
             ELSE game_name_abbr || '.' || index_name END AS variable
 FROM k
 """
+
+#: Reference SQL: one curated row per play and index, NaN as null, catalog abbreviation attached.
+CURATE_INDEX_SCORES_SQL = """
+SELECT DISTINCT s.session_id, s.index_name, s.user_id, s.game_id, s.game_name, g.game_name_abbr, s.game_time,
+       CASE WHEN isnan(s.score) THEN NULL ELSE s.score END AS score
+FROM index_scores s LEFT JOIN games g ON s.game_id = g.game_id
+"""
+
+#: Reference SQL: every attempt of battery completers, form suffix removed from the abbreviation.
+CLEAN_INDICES_SINGLE_SQL = """
+WITH done AS (
+  SELECT user_id FROM (SELECT DISTINCT user_id, project_name, project_progress FROM progress
+                       WHERE regexp_matches(project_name, '^测评课程[A-E]$'))
+  GROUP BY user_id HAVING SUM(COALESCE(project_progress, 0)) = 500)
+SELECT DISTINCT s.user_id, s.session_id, s.game_id, s.game_name,
+       regexp_replace(g.game_name_abbr, '[AB]$', '') AS game_name_abbr, s.game_time, s.index_name,
+       CASE WHEN isnan(s.score) THEN NULL ELSE s.score END AS score
+FROM index_scores s JOIN done d ON s.user_id = d.user_id LEFT JOIN games g ON s.game_id = g.game_id
+"""
+
+#: Reference SQL: selected index rules with their direction and variable key.
+INDEX_SELECTION_SQL = """
+SELECT DISTINCT game_name, game_name_abbr, index_name, dimension,
+       CASE reversed WHEN 't' THEN true WHEN 'f' THEN false END AS reversed, check_result,
+       game_name_abbr || '.' || index_name AS game_index
+FROM index_rules WHERE dimension IS NOT NULL
+"""

@@ -120,3 +120,41 @@ def stream_ingest_sessions(spark: SparkSession, base: str) -> DataFrame:
     from cognilake.sources.tables import table_path
     from cognilake.streaming.ingest import stage_all
     return stage_all(spark, table_path(base, "game_sessions"))
+
+#: Reference SQL: the study cohort's user ids (school list and grade pattern of ``study``).
+COHORT_IDS_SQL = """
+SELECT user_id FROM participants
+WHERE school IN ('青山实验学校', '明湖第二中学', '北岭师大附中(测评点)') AND regexp_matches(grade, '2.+级')
+"""
+
+#: Reference SQL: cohort members with their school and grade.
+COHORT_MEMBERS_SQL = """
+SELECT DISTINCT user_id, school, grade FROM participants
+WHERE school IN ('青山实验学校', '明湖第二中学', '北岭师大附中(测评点)') AND regexp_matches(grade, '2.+级')
+"""
+
+#: Reference SQL: distinct demographics of cohort users enrolled in a battery project.
+EXTRACT_USERS_SQL = f"""
+SELECT DISTINCT * FROM participants
+WHERE user_id IN ({COHORT_IDS_SQL})
+  AND user_id IN (SELECT user_id FROM progress WHERE regexp_matches(project_name, '^测评课程[A-E]$'))
+"""
+
+#: Reference SQL: games the cohort played in the battery courses.
+EXTRACT_GAMES_SQL = f"""
+SELECT DISTINCT game_id FROM game_sessions
+WHERE regexp_matches(course_name, '^测评课程[A-E]$') AND user_id IN ({COHORT_IDS_SQL})
+"""
+
+#: Reference SQL: every progress row of cohort users, repeats kept.
+EXTRACT_PROGRESS_SQL = f"""
+SELECT user_id, project_name, project_progress FROM progress WHERE user_id IN ({COHORT_IDS_SQL})
+"""
+
+#: Reference SQL: whole sample, target school and the rest after removing the site phrase.
+SPLIT_COHORTS_SQL = """
+WITH u AS (SELECT DISTINCT user_id, replace(school, '(测评点)', '') AS clean_school FROM participants)
+SELECT user_id, 'all' AS cohort, clean_school FROM u
+UNION ALL SELECT user_id, 'target', clean_school FROM u WHERE clean_school = '北岭师大附中'
+UNION ALL SELECT user_id, 'rest', clean_school FROM u WHERE clean_school IS NOT NULL AND clean_school <> '北岭师大附中'
+"""

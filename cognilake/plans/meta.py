@@ -90,3 +90,13 @@ FROM ({LABEL_OCCURRENCE_SQL}) o
 GROUP BY meta_name
 HAVING COUNT(DISTINCT study_id) > 16
 """
+
+#: Reference SQL: every paradigm's value on the voxels of the first map (null where missing).
+ALIGN_VOXEL_MAPS_SQL = """
+WITH keys AS (SELECT DISTINCT voxel_num FROM voxel_maps
+              WHERE paradigm = (SELECT min(paradigm) FROM voxel_maps)),
+     paras AS (SELECT DISTINCT paradigm FROM voxel_maps),
+     vals AS (SELECT paradigm, voxel_num, max(value) AS value FROM voxel_maps GROUP BY 1, 2)
+SELECT k.voxel_num, p.paradigm, v.value
+FROM keys k CROSS JOIN paras p LEFT JOIN vals v ON v.paradigm = p.paradigm AND v.voxel_num = k.voxel_num
+"""
