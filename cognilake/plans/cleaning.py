@@ -116,3 +116,28 @@ SELECT DISTINCT game_name, game_name_abbr, index_name, dimension,
        game_name_abbr || '.' || index_name AS game_index
 FROM index_rules WHERE dimension IS NOT NULL
 """
+
+#: Reference SQL: test and retest per user, game and index from the latest attempts, forms merged.
+CLEAN_INDICES_SQL = """
+WITH s AS (
+  SELECT DISTINCT x.user_id, x.session_id, x.game_name, x.game_time, x.index_name,
+         CASE WHEN isnan(x.score) THEN NULL ELSE x.score END AS score, g.game_name_abbr
+  FROM index_scores x JOIN games g ON x.game_id = g.game_id),
+r AS (
+  SELECT *, COALESCE(regexp_matches(game_name_abbr, '[AB]$'), false) AS is_form,
+         row_number() OVER (PARTITION BY user_id, game_name, index_name
+                            ORDER BY game_time DESC, session_id DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, game_name, index_name) AS n_att
+  FROM s),
+k AS (
+  SELECT user_id,
+         CASE WHEN is_form THEN regexp_replace(game_name, '[AB]$', '') ELSE game_name END AS game_name,
+         regexp_replace(game_name_abbr, '[AB]$', '') AS game_name_abbr, index_name, score,
+         CASE WHEN is_form THEN (CASE WHEN game_name_abbr LIKE '%A' THEN 'test' ELSE 'retest' END)
+              WHEN rn = least(n_att, 2) THEN 'test' ELSE 'retest' END AS occasion
+  FROM r WHERE (is_form AND rn = 1) OR (NOT is_form AND rn <= 2))
+SELECT user_id, game_name, game_name_abbr, index_name,
+       max(CASE WHEN occasion = 'test' THEN score END) AS test,
+       max(CASE WHEN occasion = 'retest' THEN score END) AS retest
+FROM k GROUP BY 1, 2, 3, 4
+"""

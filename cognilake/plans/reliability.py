@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cognilake.operators import clean as K
 from cognilake.operators import reliability as R
 from cognilake.operators import transform as X
+from cognilake.plans.cleaning import CLEAN_INDICES_SQL
 from cognilake.sources.tables import Tables
 
 
@@ -43,3 +44,41 @@ def transform_indices(spark, base):
     t = Tables(spark, base)
     prepared = K.prepare_pairs(K.pair_attempts(t.index_scores, t.games), t.index_rules)
     return X.effective_variant(X.transform_pool(prepared))
+
+
+def _robust_sql(pairs_sql: str) -> str:
+    """SQL of pairs with both scores, their robust squared distance ``d2`` and outlier flag."""
+    return f"""
+WITH b AS (SELECT * FROM ({pairs_sql}) p WHERE test IS NOT NULL AND retest IS NOT NULL),
+m1 AS (SELECT game_name_abbr, index_name, median(test) AS mt, median(retest) AS mr FROM b GROUP BY 1, 2),
+s1 AS (SELECT game_name_abbr, index_name, 1.4826 * median(abs(test - mt)) AS st,
+              1.4826 * median(abs(retest - mr)) AS sr
+       FROM b JOIN m1 USING (game_name_abbr, index_name) GROUP BY 1, 2),
+xy AS (SELECT b.*, (test - mt) / NULLIF(st, 0) + (retest - mr) / NULLIF(sr, 0) AS u,
+              (test - mt) / NULLIF(st, 0) - (retest - mr) / NULLIF(sr, 0) AS w
+       FROM b JOIN m1 USING (game_name_abbr, index_name) JOIN s1 USING (game_name_abbr, index_name)),
+m2 AS (SELECT game_name_abbr, index_name, median(u) AS mu, median(w) AS mw FROM xy GROUP BY 1, 2),
+s2 AS (SELECT game_name_abbr, index_name, 1.4826 * median(abs(u - mu)) AS su, 1.4826 * median(abs(w - mw)) AS sw
+       FROM xy JOIN m2 USING (game_name_abbr, index_name) GROUP BY 1, 2),
+d AS (SELECT xy.*, pow((u - mu) / NULLIF(su, 0), 2) + pow((w - mw) / NULLIF(sw, 0), 2) AS d2
+      FROM xy JOIN m2 USING (game_name_abbr, index_name) JOIN s2 USING (game_name_abbr, index_name))
+SELECT *, d2 > -2 * ln(0.001) AS is_outlier FROM d
+"""
+
+
+#: Reference SQL: robust distance and outlier flag of every complete test-retest pair.
+FLAG_OUTLIERS_ROBUST_SQL = (
+    f"SELECT user_id, game_name_abbr, index_name, d2, is_outlier FROM ({_robust_sql(CLEAN_INDICES_SQL)}) f")
+
+#: Reference SQL: ICC(2,1) for absolute agreement and Pearson r per variable after robust screening.
+TEST_RETEST_RELIABILITY_SQL = f"""
+WITH k AS (SELECT * FROM ({_robust_sql(CLEAN_INDICES_SQL)}) f WHERE is_outlier IS NOT TRUE),
+a AS (SELECT game_name_abbr, index_name, count(*) AS n_obs, covar_samp(test, retest) AS c,
+             var_samp(test) AS vt, var_samp(retest) AS vr, avg(test - retest) AS md, var_samp(test - retest) AS vd
+      FROM k GROUP BY 1, 2)
+SELECT game_name_abbr, index_name, n_obs::BIGINT AS n_obs,
+       CASE WHEN n_obs >= 2 AND vt + vr + md * md - vd / n_obs <> 0
+            THEN 2 * c / (vt + vr + md * md - vd / n_obs) END AS icc,
+       CASE WHEN n_obs >= 2 AND vt > 0 AND vr > 0 THEN c / sqrt(vt * vr) END AS r
+FROM a
+"""
