@@ -17,16 +17,27 @@ from cognilake.functions.payload import parse_payload, parse_status, trial_keys,
 PLAY_COLUMNS = ["session_id", "user_id", "game_id", "game_name", "game_version", "game_time"]
 
 
+def _parsed(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """The kept columns, the payload text and its parse (``_parsed``), parsed once per row.
+
+    Later projections reference ``_parsed`` several times; as a column of its own it is not
+    re-evaluated for each reference.
+    """
+    return raw.select(*[F.col(c) for c in dict.fromkeys([*keep, "game_data"])],
+                      parse_payload("game_data").alias("_parsed"))
+
+
 def with_trials(raw: DataFrame, keep: list[str] | None = None, keys: bool = False) -> DataFrame:
     """Row-local parse: adds ``parse_status``, ``trials`` (typed, null unless parseable) and optionally ``keys``."""
     keep = keep or PLAY_COLUMNS
-    parsed = parse_payload("game_data")
+    staged = _parsed(raw, keep)
+    parsed = F.col("_parsed")
     cols = [F.col(c) for c in keep]
     cols += [parse_status(F.col("game_data"), parsed).alias("parse_status"),
              typed_trials(parsed).alias("trials")]
     if keys:
         cols.append(trial_keys(parsed).alias("keys"))
-    return raw.select(*cols)
+    return staged.select(*cols)
 
 
 def nonempty_plays(raw: DataFrame, keep: list[str] | None = None, keys: bool = False) -> DataFrame:
@@ -36,9 +47,9 @@ def nonempty_plays(raw: DataFrame, keep: list[str] | None = None, keys: bool = F
 
 def stage_plays(raw: DataFrame) -> DataFrame:
     """One row per distinct play with its parse outcome and trial count (``ingest_sessions``)."""
-    parsed = parse_payload("game_data")
+    parsed = F.col("_parsed")
     status = parse_status(F.col("game_data"), parsed)
-    return (raw.select(*PLAY_COLUMNS,
+    return (_parsed(raw, PLAY_COLUMNS).select(*PLAY_COLUMNS,
                        F.when(status == "ok", F.size(parsed)).cast("int").alias("n_trials"),
                        status.alias("parse_status"))
             .dropDuplicates(["session_id"]))
