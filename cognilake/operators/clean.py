@@ -81,6 +81,22 @@ def curate_scores(index_scores: DataFrame, games: DataFrame) -> DataFrame:
             .dropDuplicates(["session_id", "index_name"]))
 
 
+CURATED_KEYS = ["session_id", "index_name"]
+
+
+def upsert_curated(current: DataFrame, incoming: DataFrame, games: DataFrame) -> DataFrame:
+    """Merge a delivery of index scores into a curated table keyed by (session_id, index_name).
+
+    Incoming rows replace current rows with the same key; other current rows stay.  Because a
+    key's repeated rows are exact copies, merging the same delivery again, or its parts in any
+    order, gives the same table.  The join is a left anti join on the key: a shuffle of both
+    sides by key, no broadcast of either.
+    """
+    fresh = curate_scores(incoming, games)
+    kept = current.join(fresh.select(*CURATED_KEYS), CURATED_KEYS, "left_anti")
+    return kept.unionByName(fresh.select(*current.columns))
+
+
 def orient(score: Column, reversed_flag: Column) -> Column:
     """Negate scores where lower is better: 't' negates, 'f' keeps, anything else gives null."""
     return F.when(reversed_flag == "t", -score).when(reversed_flag == "f", score)

@@ -22,9 +22,10 @@ def clean_indices_single(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curate_index_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Curated score table, one row per play and index."""
+    """Curated score table, one row per play and index: the delivered scores upserted into an empty table."""
     t = Tables(spark, base)
-    return K.curate_scores(t.index_scores, t.games)
+    empty = spark.createDataFrame([], K.curate_scores(t.index_scores, t.games).schema)
+    return K.upsert_curated(empty, t.index_scores, t.games)
 
 
 def prepare_indices(spark: SparkSession, base: str) -> DataFrame:
