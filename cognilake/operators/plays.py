@@ -55,6 +55,19 @@ def stage_plays(raw: DataFrame) -> DataFrame:
             .dropDuplicates(["session_id"]))
 
 
+QUARANTINED = ("missing", "invalid")
+
+
+def write_staged_plays(staged: DataFrame, folder: str) -> None:
+    """Write staged plays under ``folder``: usable ones to ``plays/`` partitioned by game, plays
+    with a missing or invalid payload to ``quarantine/``.  Rerunning replaces the same partitions,
+    so a stopped run can simply be run again."""
+    from cognilake.sources.tables import write_stage
+    bad = F.col("parse_status").isin(*QUARANTINED)
+    write_stage(staged.where(~bad), f"{folder}/plays", ["game_id"])
+    write_stage(staged.where(bad), f"{folder}/quarantine", ["parse_status"])
+
+
 def explode_trials(raw: DataFrame) -> DataFrame:
     """One typed row per trial of every parseable play, with its 1-based position."""
     plays = nonempty_plays(raw, keep=["session_id"]).dropDuplicates(["session_id"])

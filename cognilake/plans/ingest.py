@@ -12,9 +12,25 @@ from cognilake.plans import study
 from cognilake.sources.tables import Tables
 
 
-def ingest_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """One staged row per distinct play with its parse outcome and trial count."""
-    return P.stage_plays(Tables(spark, base).game_sessions)
+STAGED_COLUMNS = ["session_id", "user_id", "game_id", "game_name", "game_version", "game_time", "n_trials",
+                  "parse_status"]
+
+
+def ingest_sessions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stage one row per distinct play with its parse outcome and trial count.
+
+    The staged plays are written under ``out`` (default: a new folder under the session's shared
+    folder) partitioned by game, with missing or invalid payloads in a quarantine table; the
+    result is read back from what was written.
+    """
+    import uuid
+    from cognilake.session import shared_dir
+    out = out or f"{shared_dir(spark).rstrip('/')}/staged-plays-{uuid.uuid4().hex}"
+    staged = P.stage_plays(Tables(spark, base).game_sessions)
+    P.write_staged_plays(staged, out)
+    plays = spark.read.schema(staged.schema).parquet(f"{out}/plays").select(*STAGED_COLUMNS)
+    held = spark.read.schema(staged.schema).parquet(f"{out}/quarantine").select(*STAGED_COLUMNS)
+    return plays.unionByName(held)
 
 
 def validate_sessions(spark: SparkSession, base: str) -> DataFrame:

@@ -79,3 +79,16 @@ def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
     """Read a source table over JDBC in ``num_partitions`` parallel range slices of ``partition_column``."""
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
                            numPartitions=num_partitions, properties=properties or {})
+
+
+def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a result table for later jobs, replacing only the partitions it writes (safe to rerun)."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by ``write_stage``."""
+    return spark.read.parquet(path)
