@@ -79,3 +79,39 @@ def score_weber(spark, base):
 
 def score_points(spark, base):
     return _family(spark, base, ["score_points"], S.points_indices)
+
+
+def _trial_field_sql(family: str, field: str) -> str:
+    """SQL of one numeric trial field per trial of every parseable play of a scorer family (keys any case)."""
+    return f"""
+WITH p AS (
+  SELECT DISTINCT s.session_id, s.user_id, s.game_id, s.game_data
+  FROM game_sessions s JOIN games g ON s.game_id = g.game_id
+  WHERE g.prep_fun_name = '{family}'
+    AND json_valid(s.game_data) AND json_type(s.game_data) = 'ARRAY' AND json_array_length(s.game_data) > 0),
+t AS (SELECT session_id, user_id, game_id, unnest(json_extract(game_data, '$[*]')) AS tr FROM p),
+ok AS (SELECT session_id FROM t GROUP BY session_id HAVING bool_and(json_type(tr) = 'OBJECT'))
+SELECT t.session_id, user_id, game_id,
+       TRY_CAST(json_extract_string(tr, '$."' || list_filter(json_keys(tr), lambda k: lower(k) = '{field}')[1] || '"')
+                AS DOUBLE) AS v
+FROM t JOIN ok ON t.session_id = ok.session_id
+"""
+
+
+#: Reference SQL: count and share of correct trials per play of accuracy-scored games.
+SCORE_ACCURACY_SQL = f"""
+WITH b AS (SELECT session_id, user_id, game_id, count(*) FILTER (WHERE v = 1) AS nc, count(v) AS n_known
+           FROM ({_trial_field_sql('score_accuracy', 'acc')}) a GROUP BY 1, 2, 3)
+SELECT session_id, user_id, game_id, 'nc' AS index_name, nc::DOUBLE AS score FROM b
+UNION ALL
+SELECT session_id, user_id, game_id, 'pc', CASE WHEN n_known > 0 THEN nc / n_known END FROM b
+"""
+
+#: Reference SQL: total and mean points per play of point-scored games.
+SCORE_POINTS_SQL = f"""
+WITH b AS (SELECT session_id, user_id, game_id, COALESCE(sum(v), 0) AS total, avg(v) AS mean
+           FROM ({_trial_field_sql('score_points', 'score')}) a GROUP BY 1, 2, 3)
+SELECT session_id, user_id, game_id, 'score_total' AS index_name, total::DOUBLE AS score FROM b
+UNION ALL
+SELECT session_id, user_id, game_id, 'mean_score', mean FROM b
+"""
