@@ -81,8 +81,14 @@ def score_points(spark, base):
     return _family(spark, base, ["score_points"], S.points_indices)
 
 
-def _trial_field_sql(family: str, field: str) -> str:
-    """SQL of one numeric trial field per trial of every parseable play of a scorer family (keys any case)."""
+def _trial_fields_sql(family: str, fields: list[str]) -> str:
+    """SQL of numeric trial fields (``v_<field>``) per trial of every parseable play of a scorer family.
+
+    Keys match without regard to case; numeric strings are read as numbers.
+    """
+    cols = ",\n       ".join(
+        f"TRY_CAST(json_extract_string(tr, '$.\"' || list_filter(json_keys(tr), lambda k: lower(k) = '{f}')[1]"
+        f" || '\"') AS DOUBLE) AS v_{f}" for f in fields)
     return f"""
 WITH p AS (
   SELECT DISTINCT s.session_id, s.user_id, s.game_id, s.game_data
@@ -92,16 +98,15 @@ WITH p AS (
 t AS (SELECT session_id, user_id, game_id, unnest(json_extract(game_data, '$[*]')) AS tr FROM p),
 ok AS (SELECT session_id FROM t GROUP BY session_id HAVING bool_and(json_type(tr) = 'OBJECT'))
 SELECT t.session_id, user_id, game_id,
-       TRY_CAST(json_extract_string(tr, '$."' || list_filter(json_keys(tr), lambda k: lower(k) = '{field}')[1] || '"')
-                AS DOUBLE) AS v
+       {cols}
 FROM t JOIN ok ON t.session_id = ok.session_id
 """
 
 
 #: Reference SQL: count and share of correct trials per play of accuracy-scored games.
 SCORE_ACCURACY_SQL = f"""
-WITH b AS (SELECT session_id, user_id, game_id, count(*) FILTER (WHERE v = 1) AS nc, count(v) AS n_known
-           FROM ({_trial_field_sql('score_accuracy', 'acc')}) a GROUP BY 1, 2, 3)
+WITH b AS (SELECT session_id, user_id, game_id, count(*) FILTER (WHERE v_acc = 1) AS nc, count(v_acc) AS n_known
+           FROM ({_trial_fields_sql('score_accuracy', ['acc'])}) a GROUP BY 1, 2, 3)
 SELECT session_id, user_id, game_id, 'nc' AS index_name, nc::DOUBLE AS score FROM b
 UNION ALL
 SELECT session_id, user_id, game_id, 'pc', CASE WHEN n_known > 0 THEN nc / n_known END FROM b
@@ -109,9 +114,19 @@ SELECT session_id, user_id, game_id, 'pc', CASE WHEN n_known > 0 THEN nc / n_kno
 
 #: Reference SQL: total and mean points per play of point-scored games.
 SCORE_POINTS_SQL = f"""
-WITH b AS (SELECT session_id, user_id, game_id, COALESCE(sum(v), 0) AS total, avg(v) AS mean
-           FROM ({_trial_field_sql('score_points', 'score')}) a GROUP BY 1, 2, 3)
+WITH b AS (SELECT session_id, user_id, game_id, COALESCE(sum(v_score), 0) AS total, avg(v_score) AS mean
+           FROM ({_trial_fields_sql('score_points', ['score'])}) a GROUP BY 1, 2, 3)
 SELECT session_id, user_id, game_id, 'score_total' AS index_name, total::DOUBLE AS score FROM b
 UNION ALL
 SELECT session_id, user_id, game_id, 'mean_score', mean FROM b
 """
+
+#: Reference SQL: mean and sample SD of correct response times per play of speed-scored games.
+SCORE_SPEED_SQL = f"""
+WITH b AS (SELECT session_id, user_id, game_id,
+                  avg(v_rt) FILTER (WHERE v_acc = 1) AS mrt, stddev_samp(v_rt) FILTER (WHERE v_acc = 1) AS rtsd
+           FROM ({_trial_fields_sql('score_speed', ['acc', 'rt'])}) a GROUP BY 1, 2, 3)
+SELECT session_id, user_id, game_id, 'mrt' AS index_name, mrt AS score FROM b
+UNION ALL
+SELECT session_id, user_id, game_id, 'rtsd', rtsd FROM b
+"""
