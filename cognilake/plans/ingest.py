@@ -174,3 +174,28 @@ SELECT user_id, 'all' AS cohort, clean_school FROM u
 UNION ALL SELECT user_id, 'target', clean_school FROM u WHERE clean_school = '北岭师大附中'
 UNION ALL SELECT user_id, 'rest', clean_school FROM u WHERE clean_school IS NOT NULL AND clean_school <> '北岭师大附中'
 """
+
+
+def _trial_field(name: str, kind: str) -> str:
+    text = (f"json_extract_string(tr, '$.\"' || list_filter(json_keys(tr), lambda k: lower(k) = '{name}')[1]"
+            f" || '\"')")
+    if kind == "double":
+        return f"TRY_CAST({text} AS DOUBLE) AS {name}"
+    if kind == "int":
+        number = f"TRY_CAST({text} AS DOUBLE)"
+        return f"CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS INTEGER) END AS {name}"
+    return f"{text} AS {name}"
+
+
+#: Reference SQL: one typed row per trial of every play whose payload is a non-empty array of objects.
+EXPLODE_TRIALS_SQL = f"""
+WITH p AS (SELECT DISTINCT session_id, game_data FROM game_sessions
+           WHERE json_valid(game_data) AND json_type(game_data) = 'ARRAY' AND json_array_length(game_data) > 0),
+t AS (SELECT session_id, json_extract(game_data, '$[*]') AS arr FROM p),
+e AS (SELECT session_id, i AS trial_no, arr[i] AS tr FROM t, LATERAL (SELECT unnest(range(1, len(t.arr) + 1)) AS i)),
+ok AS (SELECT session_id FROM e GROUP BY session_id HAVING bool_and(json_type(tr) = 'OBJECT'))
+SELECT e.session_id, trial_no::INTEGER AS trial_no, {_trial_field('rt', 'double')}, {_trial_field('acc', 'int')},
+       {_trial_field('resp', 'text')}, {_trial_field('cresp', 'text')}, {_trial_field('device', 'text')},
+       {_trial_field('cond', 'text')}, {_trial_field('type', 'text')}
+FROM e JOIN ok ON e.session_id = ok.session_id
+"""
