@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from cognilake.session import shared_dir
+
 #: Bytes of text handled at once; a longer text is a piece of its own.
 PIECE_BYTES = 4 << 20
 
@@ -84,3 +87,10 @@ def annotate(df: DataFrame, text: str, work: Callable[[], Callable[[pa.Array], l
                                                   pa.StructArray.from_arrays(made, labels)], [*kept, name])
 
     return source.mapInArrow(run, schema)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so that its size is known to later joins."""
+    path = f"{shared_dir(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

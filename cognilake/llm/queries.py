@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cognilake.llm import decontaminate, personal, simhash
+from cognilake.llm import credentials, decontaminate, language, personal, sentencepieces, simhash
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -52,3 +52,26 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *(_count(plain, k).alias(f"n_{k}") for k in personal.KINDS),
                         F.sha2(_span_list(plain), 256).alias("base_sha256"),
                         _span_list(_in_order(F.concat(plain, added), personal.KINDS)).alias("spans"))
+
+
+def page_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every web page, learned from the labelled documents."""
+    model = language.train(read(spark, base, "documents"))
+    found = language.identify_pages(read(spark, base, "pages"), model, ["page_id", "url"])
+    return found.select("page_id", "url", "language_id.*")
+
+
+def sentence_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document and the text that they decode to."""
+    coded = sentencepieces.encode(read(spark, base, "documents"), keep=["doc_id"]).select("doc_id", "pieces.ids")
+    found = sentencepieces.decode(coded, "ids")
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "decoded.text")
+
+
+def secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the known forms, and all spans."""
+    found = credentials.find_secrets(read(spark, base, "documents"), keep=["doc_id"])
+    plain, added = F.col("secrets")["patterns"], F.col("secrets")["added"]
+    return found.select("doc_id", *(_count(plain, k).alias(f"n_{k}") for k in credentials.KINDS[:3]),
+                        F.sha2(_span_list(plain), 256).alias("base_sha256"),
+                        _span_list(_in_order(F.concat(plain, added), credentials.KINDS)).alias("spans"))
