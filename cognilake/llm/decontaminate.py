@@ -134,6 +134,8 @@ def search_shard(texts: pa.Array, items: Items) -> list:
         stream[slot], word[slot] = codes[kept], kept
         order = suffix_array(stream, items.window)
         suffix, low, high = items.search(stream, order)
+        if not len(suffix):
+            return [n_words, hits, names, matches]
         count = high - low
         item = np.repeat(suffix, count)
         place = word[order[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]]
@@ -143,7 +145,7 @@ def search_shard(texts: pa.Array, items: Items) -> list:
         item, place = item[by], place[by]
         row, source, start = rows[place], items.rows[item], items.places[item]
         joined = (np.diff(place) == 1) & (np.diff(start) == 1) & (np.diff(source) == 0) & (np.diff(row) == 0)
-        head = np.flatnonzero(np.concatenate([[True], ~joined])) if len(place) else place
+        head = np.flatnonzero(np.concatenate([[True], ~joined]))
         tail = np.append(head[1:], len(place)) - 1
         for r, s, i, p, e in zip(row[head].tolist(), source[head].tolist(), start[head].tolist(),
                                  place[head].tolist(), (place[tail] + items.needed[item[tail]]).tolist()):

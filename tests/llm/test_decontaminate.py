@@ -59,6 +59,12 @@ def test_longest_match_is_whole(spark):
     assert [tuple(m) for m in match] == [("7", 1, 2, 29)]
 
 
+def test_item_words_in_another_order_are_clean(spark):
+    docs = spark.createDataFrame([(1, "c b a " * 9, "", 0)], DOCS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(7, "a b c " * 9)], ITEMS), name="found").first().found
+    assert (found.n_words, found.hits, found.matches) == (27, [], [])
+
+
 def test_removal_keeps_clean_documents_and_columns(spark):
     item = " ".join(f"w{i}" for i in range(13))
     clean = " ".join(f"v{i}" for i in range(400))
