@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cognilake.llm import credentials, decontaminate, language, personal, sentencepieces, simhash
+from cognilake.llm import credentials, decontaminate, language, neighbours, personal, sentencepieces, simhash
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -75,3 +75,8 @@ def secrets(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *(_count(plain, k).alias(f"n_{k}") for k in credentials.KINDS[:3]),
                         F.sha2(_span_list(plain), 256).alias("base_sha256"),
                         _span_list(_in_order(F.concat(plain, added), credentials.KINDS)).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth vector."""
+    return neighbours.nearest(read(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, neighbours=5)
