@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cognilake.llm import credentials, decontaminate, language, neighbours, personal, sentencepieces, simhash
+from cognilake.llm import credentials, decontaminate, language, likelihood, neighbours, personal, sentencepieces, simhash
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -80,3 +80,9 @@ def secrets(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors by cosine for every fiftieth vector."""
     return neighbours.nearest(read(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, neighbours=5)
+
+
+def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a model that has not seen a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return likelihood.score_texts(read(spark, base, "documents"), held_out)
