@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cognilake.llm.batches import annotate, free_name, share, text_bytes
+from cognilake.llm.suffixes import suffix_array
 from cognilake.llm.words import ALPHANUMERIC, RangeHasher, lower, split_words
 
 #: Bytes of benchmark text that one broadcast block holds on average.
@@ -40,22 +41,6 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (RangeHasher(data)(starts, ends) if len(starts) else np.zeros(0, np.uint64)), rows
 
 
-def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
-    """Order of the suffixes of ``codes`` by their first ``depth`` values, by doubling the sorted length."""
-    rank, size, n = codes.astype(np.int64), 1, len(codes)
-    while True:
-        ahead = np.zeros(n, np.int64)
-        ahead[:max(n - size, 0)] = rank[size:] + 1
-        key = rank * (max(n, int(rank.max(initial=0))) + 2) + ahead
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)]) if n else order
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        size *= 2
-        if size >= depth or n == 0 or new[-1] == n - 1:
-            return order
-
-
 class Items:
     """The words of one benchmark block, with the start and length of every window to look for."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cognilake.llm import credentials, decontaminate, language, likelihood, neighbours, personal, sentencepieces, simhash
+from cognilake.llm import credentials, decontaminate, language, likelihood, neighbours, personal, repeats, sentencepieces, simhash
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -86,3 +86,8 @@ def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of every document under a model that has not seen a seventh of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return likelihood.score_texts(read(spark, base, "documents"), held_out)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes that occur elsewhere too."""
+    return repeats.remove_repeats(read(spark, base, "documents"), size=200).drop("kept")
