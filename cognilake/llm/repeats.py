@@ -82,21 +82,27 @@ class Shard:
         again = np.zeros(len(data) + 1, bool)
         again[order[shared]] = True
         again[order[np.flatnonzero(shared) - 1]] = True
-        hasher = RangeHasher(data) if torn else None
-        ranges, windows = [], []
-        for k, (begin, end) in enumerate(zip(starts.tolist(), (starts[1:] - self.size).tolist())):
-            own = again[begin:end] | (copies[k] > 1)
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]])))
-            ranges.append([{"first": a, "last": b - 1} for a, b in edges.reshape(-1, 2).tolist()])
-            at = np.arange(begin, end) if anchors[k] in torn else np.arange(0)
-            hashes = hasher(at, at + self.size).view(np.int64).tolist() if len(at) else []
-            windows.append([{"window": w, "hash": h} for w, h in enumerate(hashes)])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.int64()), pa.array(ranges, _RANGES), pa.array(windows, _WINDOWS)], ["stretch", "ranges", "windows"])
-
-
-_RANGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-_WINDOWS = pa.list_(pa.struct([("window", pa.int32()), ("hash", pa.int64())]))
+        begins, ends = starts[:-1], starts[1:] - self.size
+        again |= np.repeat(np.append(np.array(copies) > 1, False), np.append(np.diff(starts), 1))
+        inside = np.zeros(len(data) + 2, np.int8)
+        inside[begins] += 1
+        inside[ends] -= 1
+        again &= np.cumsum(inside[:-1]) > 0  # windows that leave their stretch count for none
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], again, [False]]))).reshape(-1, 2)
+        ranges = _lists(begins, edges[:, 0], {"first": edges[:, 0], "last": edges[:, 1] - 1})
+        spread = np.flatnonzero(np.isin(anchors, list(torn))) if torn else begins[:0]
+        at = np.concatenate([np.arange(begins[k], ends[k]) for k in spread]) if len(spread) else begins[:0]
+        hashes = RangeHasher(data)(at, at + self.size).view(np.int64) if len(at) else at
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), ranges, _lists(begins, at, {"window": at, "hash": hashes})],
+                                          ["stretch", "ranges", "windows"])
+
+
+def _lists(begins: np.ndarray, at: np.ndarray, values: dict[str, np.ndarray]) -> pa.ListArray:
+    """One list per stretch of the values found at ``at``, with places counted from where the stretch begins."""
+    owner = np.searchsorted(begins, at, side="right") - 1
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(begins)))])
+    fields = [pa.array((v - begins[owner]).astype(np.int32) if k != "hash" else v) for k, v in values.items()]
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, list(values)))
 
 
 def _repeated_windows(sent: DataFrame, size: int, shard_bytes: int) -> DataFrame:
@@ -178,21 +184,25 @@ def remove_repeats(docs: DataFrame, size: int = 200, doc_id: str = "doc_id", tex
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for name, body, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "found"))):
-                body = body.encode()
-                cover = np.zeros(len(body) + 1, np.int32)
-                for f in found:
-                    for r in f["ranges"]:
-                        cover[f["start"] + r["first"]] += 1
-                        cover[f["start"] + r["last"] + size] -= 1
+            for piece in pieces(batch, "text"):
+                data, offsets = text_bytes(piece.column("text"))
+                found = piece.column("found")
+                owner = np.repeat(offsets[:-1], np.asarray(found.value_lengths()))
+                start, ranges = found.flatten().flatten()
+                base = np.repeat(owner + np.asarray(start), np.asarray(ranges.value_lengths()))
+                first, last = (np.asarray(x) for x in ranges.flatten().flatten())
+                cover = np.bincount(base + first, minlength=len(data) + 1) - np.bincount(base + last + size, minlength=len(data) + 1)
                 gone = np.cumsum(cover)[:-1] > 0
-                kept = np.frombuffer(body, np.uint8)[~gone].tobytes()
-                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((name, len(body), len(body) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, [
-                batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()])],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                head = gone & ~np.concatenate([[False], gone[:-1]])
+                head[offsets[:-1]] = gone[offsets[:-1]]
+                removed, runs = (np.add.reduceat(x.astype(np.int64), offsets[:-1]) for x in (gone, head))
+                left = data[~gone].tobytes()
+                bounds = np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)]).tolist()
+                kept = [left[a:b] for a, b in zip(bounds, bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed), pa.array(runs),
+                     pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()), pa.array(kept, pa.binary())],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     changed = marked.join(spans, "key").select("doc_id", "text", "found").mapInArrow(
