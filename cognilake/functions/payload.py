@@ -23,12 +23,15 @@ PAYLOAD_TYPE = "array<map<string,string>>"
 
 
 def parse_payload(col: str | Column = "game_data") -> Column:
-    """Parse the payload text; null when it is null, not JSON, or not an array of objects."""
+    """Parse the payload text; null when it is null, not valid JSON, or not an array of objects.
+
+    The text is read as the only element of an outer array, as the parser would overlook text after it.
+    """
     text = F.col(col) if isinstance(col, str) else col
-    parsed = F.from_json(text, PAYLOAD_TYPE)
-    is_array_text = F.ltrim(text).startswith("[")
-    all_objects = F.forall(parsed, lambda m: m.isNotNull())
-    return F.when(is_array_text & all_objects, parsed)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{PAYLOAD_TYPE}>", strict)
+    parsed = F.when(F.size(outer) == 1, F.get(outer, 0))
+    return F.when(F.forall(parsed, lambda m: m.isNotNull()), parsed)
 
 
 def parse_status(text: Column, parsed: Column) -> Column:

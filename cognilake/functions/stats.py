@@ -30,9 +30,20 @@ def arr_mean(a: Column) -> Column:
 
 def arr_sd(a: Column) -> Column:
     """Sample standard deviation (divisor n-1) of a numeric array; null with fewer than two values."""
-    mean = arr_mean(a)
-    ss = F.aggregate(a, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean))
-    return F.when(F.size(a) > 1, F.sqrt(ss / (F.size(a) - 1)))
+    start = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("ss"))
+
+    def add(s: Column, x: Column) -> Column:
+        # Running mean and squared deviations (Welford 1962), so one pass is enough.
+        mean = s["mean"] + (x - s["mean"]) / (s["n"] + 1)
+        return F.struct((s["n"] + 1).alias("n"), mean.alias("mean"), (s["ss"] + (x - s["mean"]) * (x - mean)).alias("ss"))
+
+    return F.aggregate(a, start, add, lambda s: F.when(s["n"] > 1, F.sqrt(s["ss"] / (s["n"] - 1))))
+
+
+def safe_corr(x: str, y: str) -> Column:
+    """Aggregate: Pearson correlation of two columns without nulls; null when either is constant."""
+    spread = F.sqrt(F.var_samp(x) * F.var_samp(y))
+    return F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_samp(x, y), spread))))
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cognilake.functions.factor import one_factor_fiml_batch
+from cognilake.functions.stats import safe_corr
 from cognilake.operators.ranking import positions
 from cognilake.session import stage_small
 
@@ -89,17 +90,16 @@ def permute_within_variables(z: DataFrame, seed: int = 1) -> DataFrame:
     in user order goes to the i-th user in seeded-hash order, so no variable is gathered in one task.
     """
     obs = z.where(F.col("z").isNotNull())
-    by_user = positions(obs.select("game_index", F.col("user_id").cast("double").alias("_k"), "z"),
+    by_user = positions(obs.select("game_index", F.col("user_id").alias("_k"), "z"),
                         ["game_index"], "_k").select("game_index", "i", "z")
     shuffled = obs.select("game_index", "user_id",
-                          (F.xxhash64(F.lit(seed), "game_index", "user_id").cast("double")
-                           + F.col("user_id") / F.lit(1e30)).alias("_h"))
+                          F.xxhash64(F.lit(seed), "game_index", "user_id").alias("_h"))
     by_hash = positions(shuffled, ["game_index"], "_h").select("game_index", "i", "user_id")
     return by_hash.join(by_user, ["game_index", "i"]).select("user_id", "game_index", "z")
 
 
 _STATS_SCHEMA = T.StructType([
-    T.StructField("set_id", T.IntegerType()), T.StructField("pattern", T.LongType()),
+    T.StructField("set_id", T.IntegerType()), T.StructField("pattern", T.BinaryType()),
     T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),
     T.StructField("ss", T.ArrayType(T.DoubleType())),
 ])
@@ -109,7 +109,7 @@ def _fold_patterns(set_cols: list[np.ndarray], width: int, flush_at: int = 200_0
     """Per partition of user vectors: n, sums and cross-products per (set, missingness pattern)."""
 
     def fold(batches):
-        acc: dict[tuple[int, int], list] = {}
+        acc: dict[tuple[int, bytes], list] = {}
 
         def emit():
             rows = [(sid, pat, n, s.tolist(), ss.ravel().tolist()) for (sid, pat), (n, s, ss) in acc.items()]
@@ -123,13 +123,13 @@ def _fold_patterns(set_cols: list[np.ndarray], width: int, flush_at: int = 200_0
             for sid, cols in enumerate(set_cols):
                 sub = x[:, cols]
                 seen = ~np.isnan(sub)
-                codes = seen.astype(np.int64) @ (np.int64(1) << np.arange(len(cols), dtype=np.int64))
                 vals = np.where(seen, sub, 0.0)
-                for code in np.unique(codes):
-                    if code == 0:
+                patterns, codes = np.unique(np.packbits(seen, axis=1), axis=0, return_inverse=True)
+                for code, pattern in enumerate(patterns):
+                    if not pattern.any():
                         continue
-                    rows = vals[codes == code]
-                    key = (sid, int(code))
+                    rows = vals[codes.ravel() == code]
+                    key = (sid, pattern.tobytes())
                     part = acc.get(key)
                     if part is None:
                         acc[key] = [len(rows), rows.sum(0), rows.T @ rows]
@@ -150,8 +150,8 @@ def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
 
     A set's partial rows number at most (fold partitions x patterns), each k + k^2 values.
     """
-    pdf = pdf.sort_values("pattern", kind="stable")
-    codes = pdf["pattern"].to_numpy(dtype=np.int64)
+    pdf = pdf.assign(pattern=pdf["pattern"].map(bytes)).sort_values("pattern", kind="stable")
+    codes = pdf["pattern"].map(bytes).to_numpy()
     starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
     s = np.add.reduceat(np.stack(pdf["s"].map(np.asarray)), starts, axis=0)
     ss = np.add.reduceat(np.stack(pdf["ss"].map(np.asarray)), starts, axis=0)
@@ -177,8 +177,8 @@ def _fit_batch(sizes: dict[int, int], max_iter: int):
         ss = np.zeros((b, g_max, k, k))
         for i, (_, g) in enumerate(groups):
             rows = len(g)
-            codes = g["pattern"].to_numpy(dtype=np.int64)
-            mask[i, :rows] = ((codes[:, None] >> np.arange(k, dtype=np.int64)) & 1).astype(bool)
+            packed = np.frombuffer(b"".join(map(bytes, g["pattern"])), np.uint8).reshape(rows, -1)
+            mask[i, :rows] = np.unpackbits(packed, axis=1, count=k)
             n[i, :rows] = g["n"].to_numpy(dtype=float)
             s[i, :rows] = np.stack(g["s"].map(np.asarray)).reshape(rows, k)
             ss[i, :rows] = np.stack(g["ss"].map(np.asarray)).reshape(rows, k, k)
@@ -269,14 +269,14 @@ def half_agreement(scores: DataFrame) -> DataFrame:
         F.max(F.when(F.col("id_pairs") == 2, F.col("g"))).alias("g2"))
     both = wide.where(F.col("g1").isNotNull() & F.col("g2").isNotNull())
     return both.groupBy("idx_size", "idx_rsmp").agg(F.count(F.lit(1)).alias("n_users"),
-                                                    F.corr("g1", "g2").alias("r"))
+                                                    safe_corr("g1", "g2").alias("r"))
 
 
 def criterion_validity(scores: DataFrame, criterion: DataFrame) -> DataFrame:
     """Correlation across users of each fitted set's score with the held-out criterion score."""
     crit = criterion.where(F.col("score_adj").isNotNull()).select("user_id", F.col("score_adj").alias("criterion"))
     j = scores.join(crit, "user_id")
-    return j.groupBy(*SET_KEYS).agg(F.count(F.lit(1)).alias("n_users"), F.corr("g", "criterion").alias("r"))
+    return j.groupBy(*SET_KEYS).agg(F.count(F.lit(1)).alias("n_users"), safe_corr("g", "criterion").alias("r"))
 
 
 def study_summary(agreement: DataFrame, null_agreement: DataFrame, validity: DataFrame) -> DataFrame:

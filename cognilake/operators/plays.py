@@ -161,16 +161,16 @@ def validate_plays(raw: DataFrame, games: DataFrame, keep_trials: bool = False)
 
     ``status`` is the first failing check ('unparsed', 'version', 'device', 'payload') or 'ok'.
     ``n_repaired`` counts trials whose accuracy changes under the catalog's repair rule.  The
-    highest major version per game is a small aggregate joined back (broadcast by adaptive
-    execution once its size is known).  With ``keep_trials`` the repaired typed trials,
+    highest major version per game has a row per catalog game and is broadcast, so plays stay where
+    they are.  With ``keep_trials`` the repaired typed trials,
     user and time are kept for writing valid plays.
     """
     plays = with_trials(raw, keys=True).withColumn("major", version_major(F.col("game_version")))
-    latest = plays.groupBy("game_id").agg(F.max("major").alias("max_major"))
+    latest = raw.groupBy("game_id").agg(F.max(version_major(F.col("game_version"))).alias("max_major"))
     rules = F.broadcast(games.select("game_id", "needs_keyboard", "right_is_keyboard", "payload_check",
                                      "version_rule", "rule_start", "rule_end", "acc_fix_before",
                                      "prep_fun_name"))
-    j = plays.join(rules, "game_id", "left").join(latest, "game_id", "left")
+    j = plays.join(rules, "game_id", "left").join(F.broadcast(latest), "game_id", "left")
     trials, keys = F.col("trials"), F.col("keys")
     version_ok = _version_ok(F.col("version_rule"), F.col("game_time"), F.col("rule_start"),
                              F.col("rule_end"), F.col("major"), F.col("max_major"))

@@ -4,9 +4,11 @@ A group (a variable) may hold a large share of all rows, so a window partitioned
 or an exact ``percentile`` aggregate would put the whole group in one task.  Instead rows are
 range-partitioned on ``(group, value)``, so a large group spreads over many partitions, sorted
 within each partition, and numbered with ``monotonically_increasing_id`` (partition id in the
-upper bits, row index below).  A tiny table of per-(group, partition) counts, prefix-summed by a
+upper bits, row index below).  The numbered rows are stored before they are read again, so counts and
+rows always come from the same partitions.  A tiny table of per-(group, partition) counts, prefix-summed by a
 window over partitions, turns local numbers into exact 1-based positions.  Equal values are
-adjacent, so their positions form one block whatever their order among themselves.
+adjacent, so their positions form one block whatever their order among themselves; a tie-break
+column lets a block of equal values spread over several partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cognilake.session import cut_lineage
+
 _PID_SHIFT = 33
 
 
@@ -24,11 +28,12 @@ def positions(df: DataFrame, by: list[str], value: str, num_partitions: int | No
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (df.where(F.col(value).isNotNull())
-            .repartitionByRange(parts, *by, value)
-            .sortWithinPartitions(*by, value)
-            .withColumn("_mid", F.monotonically_increasing_id())
-            .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT)))
+    rows = cut_lineage(df.where(F.col(value).isNotNull())
+                       .withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
+                       .repartitionByRange(parts, *by, value, "_tie").drop("_tie")
+                       .sortWithinPartitions(*by, value)
+                       .withColumn("_mid", F.monotonically_increasing_id())
+                       .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT)))
     blocks = rows.groupBy(*by, "_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*by).orderBy("_pid")
     offsets = blocks.select(

@@ -99,7 +99,7 @@ def split_half(raw: DataFrame, games: DataFrame, method: str = "prophecy") -> Da
                                         F.var_samp("po").alias("vo"), F.var_samp("pe").alias("ve"))
     r = F.when((F.col("n") >= 3) & (F.col("vo") > 0) & (F.col("ve") > 0),
                F.col("c") / F.sqrt(F.col("vo") * F.col("ve")))
-    return agg.select("game_id", "n", r.alias("r"), (2 * r / (1 + r)).alias("reliability"))
+    return agg.select("game_id", "n", r.alias("r"), F.try_divide(2 * r, 1 + r).alias("reliability"))
 
 
 def cronbach_alpha(raw: DataFrame, games: DataFrame, method: str = "alpha") -> DataFrame:
@@ -111,7 +111,7 @@ def cronbach_alpha(raw: DataFrame, games: DataFrame, method: str = "alpha") -> D
                                  .otherwise(0.0)).alias("items"))
              .dropDuplicates(["session_id"]))
     m = plays.groupBy("game_id").agg(F.min(F.size("items")).alias("m"), F.count(F.lit(1)).alias("n_plays"))
-    cut = (plays.join(m, "game_id")
+    cut = (plays.join(F.broadcast(m), "game_id")
            .select("session_id", "game_id", "m", F.slice("items", 1, F.col("m")).alias("items")))
     totals = (cut.select("game_id", F.aggregate("items", F.lit(0.0), lambda s, x: s + x).alias("total"))
               .groupBy("game_id").agg(F.var_samp("total").alias("v_total")))

@@ -144,11 +144,12 @@ def stop_signal_indices(trials: Column) -> Column:
     stop = lambda t: F.coalesce(t["type"] == "stop", F.lit(False))
     go = lambda t: F.coalesce(t["type"] == "go", F.lit(False))
     stops_known = F.filter(trials, lambda t: stop(t) & t["acc"].isNotNull())
-    p_fail = ratio(_count(stops_known, lambda t: t["acc"] != 1), F.size(stops_known))
+    failed, stops = _count(stops_known, lambda t: t["acc"] != 1), F.size(stops_known)
     go_rt = F.array_sort(_values(trials, go, "rt"))
     n = F.size(go_rt)
-    pos = F.greatest(F.lit(1), F.ceil(p_fail * n)).cast("int")
-    rt_nth = F.when(n > 0, F.element_at(go_rt, pos))
+    # ceil(failed / stops * n) in whole numbers, where a rounded share could land one place too far.
+    pos = F.greatest(F.lit(1), F.ceil(F.try_divide((failed * n).cast("decimal(18,0)"), stops.cast("decimal(9,0)")))).cast("int")
+    rt_nth = F.when((n > 0) & (stops > 0), F.element_at(go_rt, pos))
     mean_ssd = arr_mean(_values(trials, stop, "ssd"))
     return F.array(idx("mean_ssd", mean_ssd), idx("rt_nth", rt_nth), idx("ssrt", rt_nth - mean_ssd))
 

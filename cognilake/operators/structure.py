@@ -39,12 +39,9 @@ def _gram_partition(batches):
             if cohort not in acc:
                 acc[cohort] = [np.zeros((p, p)) for _ in range(4)]
             rows = len(g)
-            x = np.zeros((rows, p))
-            m = np.zeros((rows, p))
-            for r, (idx, val) in enumerate(zip(g["idx"], g["val"])):
-                idx = np.asarray(idx, dtype=np.int64)
-                x[r, idx] = np.asarray(val, dtype=np.float64)
-                m[r, idx] = 1.0
+            x, m = np.zeros((rows, p)), np.zeros((rows, p))
+            cell = (np.repeat(np.arange(rows), g["idx"].map(len)), np.concatenate(list(g["idx"])).astype(np.int64))
+            x[cell], m[cell] = np.concatenate(list(g["val"])), 1.0
             nn, sx, sxx, sxy = acc[cohort]
             nn += m.T @ m
             sx += x.T @ m
@@ -59,13 +56,13 @@ def _gram_partition(batches):
 
 
 def pairwise_correlation(cells: DataFrame, entity: str = "user_id", variable: str = "variable",
-                         value: str = "score", cohort: str | None = None) -> DataFrame:
+                         value: str = "score", cohort: str | None = None, least: int = 3) -> DataFrame:
     """Pearson r and pair count for every pair of variables, with pairwise deletion of missing cells.
 
     ``cells`` holds at most one non-null value per (cohort, entity, variable).  Values are
     centred on their variable mean first so the sums stay well conditioned.  Returns
-    ``(cohort, var_x, var_y, n, r)`` with ``var_x < var_y``; r is null when n < 3 or a side has
-    no variance.
+    ``(cohort, var_x, var_y, n, r)`` with ``var_x < var_y``; r is null when n < ``least`` or a side
+    has no variance.
     """
     c = cells.select((F.col(cohort).cast("string") if cohort else F.lit("all")).alias(COHORT),
                      F.col(entity).alias("_e"), F.col(variable).cast("string").alias("_v"),
@@ -85,7 +82,7 @@ def pairwise_correlation(cells: DataFrame, entity: str = "user_id", variable: st
     vy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
     cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
     tol = 1e-12
-    r = F.when((n >= 3) & (vx > tol * F.col("sxx")) & (vy > tol * F.col("syy")) & (vx > 0) & (vy > 0),
+    r = F.when((n >= least) & (vx > tol * F.col("sxx")) & (vy > tol * F.col("syy")) & (vx > 0) & (vy > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
     lookup = names.select(COHORT, "_v", "_idx")
     out = (sums.join(F.broadcast(lookup.withColumnRenamed("_v", "a").withColumnRenamed("_idx", "i")), [COHORT, "i"])
@@ -134,12 +131,12 @@ def matrix_health(corr: DataFrame) -> DataFrame:
     return finish(corr, _health, "p int, min_eigenvalue double, positive_definite boolean")
 
 
-def bartlett_stat(r: np.ndarray, n: float) -> tuple[float | None, int, float | None]:
+def bartlett_stat(r: np.ndarray, n: float) -> tuple[float | None, int | None, float | None]:
     p = r.shape[0]
     df = p * (p - 1) // 2
     sign, logdet = np.linalg.slogdet(r)
     if sign <= 0 or not np.isfinite(logdet):
-        return None, df, None
+        return None, None, None
     chisq = -(n - 1 - (2 * p + 5) / 6.0) * logdet
     return float(chisq), df, linalg.chi2_upper(chisq, df)
 
@@ -147,7 +144,7 @@ def bartlett_stat(r: np.ndarray, n: float) -> tuple[float | None, int, float | N
 def _bartlett(names, r, n, has_null):
     p = len(names)
     n_min = int(np.min(n[np.triu_indices(p, 1)])) if p > 1 else None
-    chisq, df, pv = (None, p * (p - 1) // 2, None) if has_null or n_min is None else bartlett_stat(r, n_min)
+    chisq, df, pv = (None, None, None) if has_null or n_min is None else bartlett_stat(r, n_min)
     return pd.DataFrame({"p": [p], "n": [n_min], "chisq": [chisq], "df": [df], "p_value": [pv]})
 
 
@@ -157,15 +154,14 @@ def bartlett_test(corr: DataFrame) -> DataFrame:
 
 
 def kmo_values(r: np.ndarray) -> tuple[np.ndarray, float] | None:
-    try:
-        s = np.linalg.inv(r)
-    except np.linalg.LinAlgError:
-        return None
-    d = np.sqrt(np.diag(s))
-    a = -s / np.outer(d, d)
+    size = np.abs(np.linalg.eigvalsh(r))
+    if size.min() <= size.max() * len(r) * np.finfo(float).eps:
+        return None  # singular to working precision, whatever the determinant's size
+    s = np.linalg.inv(r)
+    d = np.diag(s)
     off = ~np.eye(r.shape[0], dtype=bool)
     r2 = np.where(off, r ** 2, 0.0)
-    a2 = np.where(off, a ** 2, 0.0)
+    a2 = np.where(off, s ** 2 / np.outer(d, d), 0.0)
     per = r2.sum(axis=0) / (r2.sum(axis=0) + a2.sum(axis=0))
     overall = r2.sum() / (r2.sum() + a2.sum())
     return per, float(overall)
@@ -173,7 +169,7 @@ def kmo_values(r: np.ndarray) -> tuple[np.ndarray, float] | None:
 
 def _kmo(names, r, n, has_null):
     res = None if has_null else kmo_values(r)
-    if res is None or (abs(np.linalg.det(r)) < 1e-300):
+    if res is None:
         return pd.DataFrame({"variable": [*names, None], "msa": [None] * (len(names) + 1)})
     per, overall = res
     return pd.DataFrame({"variable": [*names, None], "msa": [*map(float, per), overall]})
@@ -185,8 +181,9 @@ def kmo(corr: DataFrame) -> DataFrame:
 
 
 def dissimilarity(corr: DataFrame) -> DataFrame:
-    """Correlation distance sqrt(1 - r)."""
-    return corr.select(COHORT, "var_x", "var_y", F.sqrt(F.greatest(F.lit(0.0), 1 - F.col("r"))).alias("d"))
+    """Correlation distance sqrt(1 - r); null when r is null."""
+    distance = F.when(F.col("r").isNotNull(), F.sqrt(F.greatest(F.lit(0.0), 1 - F.col("r"))))
+    return corr.select(COHORT, "var_x", "var_y", distance.alias("d"))
 
 
 def cluster_variables(corr: DataFrame, n_clusters: int = 3) -> DataFrame:

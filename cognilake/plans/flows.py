@@ -62,7 +62,7 @@ def _long(df: DataFrame, section: str, variable, item, value) -> DataFrame:
                      item.cast("string").alias("item"), value.cast("double").alias("value"))
 
 
-def structure_report(spark: SparkSession, base: str, n_factors: int = 3, max_k: int = 8,
+def structure_report(spark: SparkSession, base: str, n_factors: int = 3, max_k: int = 20,
                      icc_below: float = 0.5) -> DataFrame:
     """Structure analysis per cohort (whole sample, target school, the rest), as one long table.
 

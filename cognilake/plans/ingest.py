@@ -9,7 +9,7 @@ from cognilake.operators import cohort as C
 from cognilake.operators import plays as P
 from cognilake.operators.clean import completers
 from cognilake.plans import study
-from cognilake.sources.tables import Tables
+from cognilake.sources.tables import Tables, write_stage
 
 
 STAGED_COLUMNS = ["session_id", "user_id", "game_id", "game_name", "game_version", "game_time", "n_trials",
@@ -33,10 +33,20 @@ def ingest_sessions(spark: SparkSession, base: str, out: str | None = None) -> D
     return plays.unionByName(held)
 
 
-def validate_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Validity status of every play under its game's version, device and payload rules."""
+def validate_sessions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validity status of every play under its game's version, device and payload rules.
+
+    All plays are written under ``out`` (default: a new folder under the session's shared folder), one
+    partition per status: valid plays in ``status=ok`` with repaired trials, so scoring need not parse them
+    again, and rejected ones beside them with their reason.  The result is read back from there.
+    """
+    import uuid
+    from cognilake.session import shared_dir
+    out = out or f"{shared_dir(spark).rstrip('/')}/validated-plays-{uuid.uuid4().hex}"
     t = Tables(spark, base)
-    return P.validate_plays(t.game_sessions, t.games)
+    plays = P.validate_plays(t.game_sessions, t.games, keep_trials=True)
+    write_stage(plays, out, ["status"])
+    return spark.read.schema(plays.schema).parquet(out).select("session_id", "game_id", "status", "n_repaired")
 
 
 def explode_trials(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ def nonzero_voxels(spark, base):
 
 def _paradigm_corr(voxel_maps: DataFrame) -> DataFrame:
     cells = E.kept_cells(voxel_maps)
-    corr = M.pairwise_correlation(cells, entity="voxel_num", variable="paradigm", value="value")
+    corr = M.pairwise_correlation(cells, entity="voxel_num", variable="paradigm", value="value", least=2)
     return corr.select(M.COHORT, F.col("var_x").alias("para_x"), F.col("var_y").alias("para_y"), "n", "r")
 
 
@@ -63,7 +63,7 @@ def meta_analysis_report(spark: SparkSession, base: str, n_clusters: int = 3, k:
                                                        F.struct(F.lit("dim2").alias("item"), F.col("dim2").alias("value")),
                                                        F.struct(F.lit("stress").alias("item"),
                                                                 F.col("stress").alias("value")))))
-    counts = M.factor_count(corr, max_k=8).where("is_best").select(
+    counts = M.factor_count(corr, max_k=20).where("is_best").select(
         F.lit("factor_count").alias("section"), F.lit(None).cast("string").alias("paradigm"),
         F.col("criterion").alias("item"), F.col("k").cast("double").alias("value"))
     loads = M.factor_loadings(corr, k).where(F.col("kind") == "loading").select(

@@ -56,16 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def stage_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Compute a small per-group statistics table now and return it as a local relation.
+    """Compute a per-group statistics table now and return it stored.
 
     Used for tables with one row per variable (or per variable and statistic), whose size is
     bounded by the catalog, not by the data.  Later steps join it back to the data; staging it
     keeps their plans linear instead of re-deriving the statistics inside every consumer.
-    Raises if the table is larger than ``max_rows``, so it never pulls data through the driver.
+    Up to ``max_rows`` rows become a local relation; a larger table never passes through the driver
+    but is written to the shared checkpoint folder.
     """
     rows = df.take(max_rows + 1)
     if len(rows) > max_rows:
-        raise ValueError(f"statistics table exceeds {max_rows} rows; it is not a per-group summary")
+        return cut_lineage(df)
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
