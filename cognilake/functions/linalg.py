@@ -11,44 +11,20 @@ import math
 import numpy as np
 
 
-def gammq(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x) (series below a + 1, continued fraction above)."""
-    if x < 0 or a <= 0:
+def chi2_upper(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution with a whole number of degrees of freedom.
+
+    Each two degrees add one positive term to the tail of the first one or two, so the tail is a finite sum.
+    """
+    if x < 0 or df < 1:
         return float("nan")
     if x == 0:
         return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1:
-        ap, total, delta = a, 1.0 / a, 1.0 / a
-        for _ in range(1000):
-            ap += 1
-            delta *= x / ap
-            total += delta
-            if abs(delta) < abs(total) * 1e-15:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - gln)
-    tiny = 1e-300
-    b = x + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 1000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
-def chi2_upper(x: float, df: float) -> float:
-    return gammq(df / 2.0, x / 2.0)
+    half = x / 2.0
+    powers = np.arange(df % 2 / 2.0, df / 2.0)
+    terms = powers * math.log(half) - half - np.array([math.lgamma(k + 1) for k in powers])
+    first = math.erfc(math.sqrt(half)) if df % 2 else 0.0
+    return min(1.0, first + float(np.exp(terms).sum()))
 
 
 def smc(r: np.ndarray) -> np.ndarray:
@@ -79,44 +55,61 @@ def minres(r: np.ndarray, k: int, max_iter: int = 500, tol: float = 1e-9) -> tup
     return loadings, converged
 
 
-def _oblimin(lam: np.ndarray, gamma: float = 0.0) -> tuple[float, np.ndarray]:
-    p, k = lam.shape
-    l2 = lam ** 2
-    n = np.ones((k, k)) - np.eye(k)
-    c = np.eye(p) - gamma / p * np.ones((p, p))
-    x = c @ l2 @ n
-    return float(np.sum(l2 * x) / 4.0), lam * x
-
-
-def oblimin(a: np.ndarray, gamma: float = 0.0, max_iter: int = 1000, eps: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
-    """Oblique rotation by gradient projection (Jennrich 2002); returns pattern loadings and factor correlations."""
-    k = a.shape[1]
-    if k < 2:
-        return a.copy(), np.eye(k)
-    t = np.eye(k)
-    al = 1.0
-    ti = np.linalg.inv(t)
-    lam = a @ ti.T
-    f, gq = _oblimin(lam, gamma)
-    g = -(lam.T @ gq @ ti).T
-    for _ in range(max_iter):
-        gp = g - t @ np.diag(np.sum(t * g, axis=0))
-        s = np.linalg.norm(gp)
-        if s < eps:
+def quartimax(a: np.ndarray, max_sweeps: int = 200, tol: float = 1e-10) -> np.ndarray:
+    """Orthogonal rotation to the largest fourth powers of the loadings, turning factors in pairs."""
+    lam = a.astype(float)
+    for _ in range(max_sweeps):
+        moved = 0.0
+        for i in range(lam.shape[1]):
+            for j in range(i + 1, lam.shape[1]):
+                plane = lam[:, i] + 1j * lam[:, j]
+                turn = np.angle(np.sum(plane ** 4)) / 4.0
+                plane *= np.exp(-1j * turn)
+                lam[:, i], lam[:, j] = plane.real, plane.imag
+                moved = max(moved, abs(turn))
+        if moved < tol:
+            break
+    return lam
+
+
+def _best_mix(first: np.ndarray, second: np.ndarray, others: np.ndarray, phi: float) -> float:
+    """How much of the second factor to add to the first so that squared loadings overlap least.
+
+    The overlap is a polynomial of degree four in that amount, so its minimum is a root of a cubic.
+    """
+    length = np.polynomial.Polynomial([1.0, 2.0 * phi, 1.0])
+    second_after = [np.polynomial.Polynomial([w @ second ** 2, -2.0 * (w @ (first * second)), w @ first ** 2])
+                    for w in (first ** 2, others)]
+    overlap = length * second_after[0] + length * float(others @ first ** 2) + second_after[1]
+    roots = overlap.deriv().roots()
+    real = np.append(roots.real[np.abs(roots.imag) < 1e-9], 0.0)
+    return float(real[np.argmin(overlap(real))])
+
+
+def oblimin(a: np.ndarray, max_sweeps: int = 2000, tol: float = 1e-8) -> tuple[np.ndarray, np.ndarray]:
+    """Direct oblimin rotation with weight zero; returns pattern loadings and factor correlations.
+
+    Factors turn in pairs (Jennrich and Sampson 1966): each turn moves one factor in the plane it spans
+    with another, to the exact minimum there, until no turn changes anything.  The start is the best
+    orthogonal position, as unrotated loadings may lie on a saddle.
+    """
+    lam, phi = quartimax(a), np.eye(a.shape[1])
+    pairs = [(i, j) for i in range(a.shape[1]) for j in range(a.shape[1]) if i != j]
+    for _ in range(max_sweeps):
+        moved = 0.0
+        for i, j in pairs:
+            others = (lam ** 2).sum(axis=1) - lam[:, i] ** 2 - lam[:, j] ** 2
+            mix = _best_mix(lam[:, i], lam[:, j], others, phi[i, j])
+            size = math.sqrt(1.0 + 2.0 * mix * phi[i, j] + mix ** 2)
+            lam[:, j] -= mix * lam[:, i]
+            lam[:, i] *= size
+            turned = (phi[i] + mix * phi[j]) / size
+            phi[i], phi[:, i] = turned, turned
+            phi[i, i] = 1.0
+            moved = max(moved, abs(mix))
+        if moved < tol:
             break
-        al *= 2
-        for _ in range(11):
-            x = t - al * gp
-            tt = x @ np.diag(1 / np.sqrt(np.sum(x ** 2, axis=0)))
-            ti = np.linalg.inv(tt)
-            lam = a @ ti.T
-            ft, gq = _oblimin(lam, gamma)
-            if ft < f - 0.5 * s ** 2 * al:
-                break
-            al /= 2
-        t, f = tt, ft
-        g = -(lam.T @ gq @ ti).T
-    return lam, t.T @ t
+    return lam, phi
 
 
 def orient_factors(lam: np.ndarray, phi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -155,7 +155,7 @@ def flag_iqr(df: DataFrame, by: list[str], value: str, k: float = 1.5, flag: str
     from cognilake.operators.ranking import exact_quantiles
     q = exact_quantiles(df, by, value, {"q1": 0.25, "q3": 0.75}).drop("n")
     iqr = F.col("q3") - F.col("q1")
-    out = df.join(q, by, "left")
+    out = df.join(F.broadcast(q), by, "left")  # one row per group of the catalog
     x = F.col(value)
     return (out.withColumn(flag, F.when(x.isNotNull(), (x < F.col("q1") - k * iqr) | (x > F.col("q3") + k * iqr)))
             .drop("q1", "q3"))

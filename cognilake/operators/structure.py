@@ -198,22 +198,41 @@ def cluster_variables(corr: DataFrame, n_clusters: int = 3) -> DataFrame:
     return finish(corr, fn, "variable string, cluster string, size int")
 
 
-def _complete(r: np.ndarray) -> np.ndarray:
-    """Replace undefined correlations by 0 so a fit can proceed; callers report it."""
-    out = np.where(np.isnan(r), 0.0, r)
-    np.fill_diagonal(out, 1.0)
-    return out
+def _defined(r: np.ndarray) -> np.ndarray:
+    """Places of the variables left when those with the most undefined correlations go, until none is undefined."""
+    kept = np.arange(len(r))
+    while (gaps := np.isnan(r[np.ix_(kept, kept)]).sum(axis=0)).any():
+        kept = np.delete(kept, np.argmax(gaps))
+    return kept
+
+
+def _fit(corr: DataFrame, fn, schema: str, least: int = 3, left_out: dict | None = None) -> DataFrame:
+    """Apply ``fn`` to the variables of each cohort whose correlations are all defined.
+
+    The others, or all if fewer than ``least`` remain, get a row with their name, the values of
+    ``left_out`` and nulls, so that no correlation is made up and no variable disappears.
+    """
+    def run(names, r, n, has_null):
+        kept = _defined(r)
+        kept = kept if len(kept) >= least else kept[:0]
+        columns = [c.split()[0] for c in schema.split(", ")]
+        rest = sorted(set(range(len(names))) - set(kept.tolist()))
+        made = fn([names[i] for i in kept], r[np.ix_(kept, kept)], n[np.ix_(kept, kept)]) if len(kept) else {}
+        named = {"variable": [names[i] for i in rest]} | {c: [v] * len(rest) for c, v in (left_out or {}).items()}
+        return pd.DataFrame({c: pd.Series([*made.get(c, []), *named.get(c, [None] * len(rest))], dtype=object)
+                             for c in columns})
+    return finish(corr, run, schema)
 
 
 def factor_loadings(corr: DataFrame, k: int) -> DataFrame:
     """Minres loadings with oblimin rotation: one row per variable and factor, plus factor correlations.
 
-    ``kind`` is 'loading' (variable, factor, value), 'uniqueness' (variable, value) or
-    'phi' (factor, factor2, value).
+    ``kind`` is 'loading' (variable, factor, value), 'uniqueness' (variable, value),
+    'phi' (factor, factor2, value) or 'left_out' (variable), for variables with undefined correlations.
     """
-    def fn(names, r, n, has_null):
+    def fn(names, r, n):
         kk = max(1, min(k, len(names) - 1))
-        sol = linalg.factor_solution(_complete(r), kk)
+        sol = linalg.factor_solution(r, kk)
         rows = []
         for vi, v in enumerate(names):
             for f in range(kk):
@@ -226,8 +245,8 @@ def factor_loadings(corr: DataFrame, k: int) -> DataFrame:
         out.insert(0, "n_factors", kk)
         out["converged"] = bool(sol["converged"])
         return out
-    return finish(corr, fn, "n_factors int, kind string, variable string, factor int, factor2 int, value double, "
-                            "converged boolean")
+    return _fit(corr, fn, "n_factors int, kind string, variable string, factor int, factor2 int, value double, "
+                          "converged boolean", left_out={"kind": "left_out"})
 
 
 def primary_loadings(loadings: DataFrame) -> DataFrame:
@@ -239,64 +258,69 @@ def primary_loadings(loadings: DataFrame) -> DataFrame:
 
 
 def factor_count(corr: DataFrame, max_k: int = 20) -> DataFrame:
-    """BIC, SABIC, eBIC and Velicer's MAP for 1..max_k factors, with the best count per criterion flagged."""
-    def fn(names, r, n, has_null):
+    """BIC, SABIC, eBIC and Velicer's MAP for 1..max_k factors, with the best count per criterion flagged.
+
+    Variables with undefined correlations are left out and named in rows of criterion 'left_out'.
+    """
+    def fn(names, r, n):
         p = len(names)
-        rr = _complete(r)
         n_obs = int(np.min(n[np.triu_indices(p, 1)])) if p > 1 else 0
         top = max(1, min(max_k, p - 1))
-        maps = linalg.velicer_map(rr, top)
+        maps = linalg.velicer_map(r, top)
         rows = []
         for kk in range(1, top + 1):
-            raw, _ = linalg.minres(rr, kk)
-            st = linalg.fit_statistics(rr, raw, max(n_obs, 2))
+            raw, _ = linalg.minres(r, kk)
+            st = linalg.fit_statistics(r, raw, max(n_obs, 2))
             rows.append({"k": kk, "bic": st["bic"], "sabic": st["sabic"], "ebic": st["ebic"], "map": maps[kk - 1]})
         df = pd.DataFrame(rows)
         long = df.melt(id_vars="k", var_name="criterion", value_name="value")
         best = long.dropna().sort_values(["criterion", "value", "k"]).groupby("criterion").head(1)
         long["is_best"] = long.set_index(["criterion", "k"]).index.isin(best.set_index(["criterion", "k"]).index)
-        return long[["k", "criterion", "value", "is_best"]]
-    return finish(corr, fn, "k int, criterion string, value double, is_best boolean")
+        return long.assign(variable=None)
+    return _fit(corr, fn, "k int, criterion string, value double, is_best boolean, variable string",
+                left_out={"criterion": "left_out", "is_best": False})
 
 
 def bifactor_omega(corr: DataFrame, k: int = 3) -> DataFrame:
-    """Schmid-Leiman general and group loadings; omega hierarchical and total as rows with variable null."""
-    def fn(names, r, n, has_null):
-        rr = _complete(r)
+    """Schmid-Leiman general and group loadings; omega hierarchical and total as rows with variable null.
+
+    Variables with undefined correlations are left out and named in rows of kind 'left_out'.
+    """
+    def fn(names, r, n):
         kk = max(2, min(k, len(names) - 1))
-        sol = linalg.factor_solution(rr, kk)
+        sol = linalg.factor_solution(r, kk)
         lam, phi = sol["loadings"], sol["phi"]
         second, _ = linalg.minres(phi, 1) if kk >= 3 else (np.sqrt(np.abs(phi[0:1, 1:2])).repeat(kk, 0), True)
         gamma = np.clip(second[:, 0] * (1 if second[:, 0].sum() >= 0 else -1), -0.999, 0.999)
         general = lam @ gamma
         group = lam * np.sqrt(1 - gamma ** 2)
         u2 = 1 - general ** 2 - (group ** 2).sum(axis=1)
-        vt = rr.sum()
+        vt = r.sum()
         omega_h = general.sum() ** 2 / vt
         omega_t = 1 - u2.sum() / vt
         rows = [("general", v, None, float(general[i])) for i, v in enumerate(names)]
         rows += [("group", v, f + 1, float(group[i, f])) for i, v in enumerate(names) for f in range(kk)]
         rows += [("omega_h", None, None, float(omega_h)), ("omega_t", None, None, float(omega_t))]
         return pd.DataFrame(rows, columns=["kind", "variable", "factor", "value"])
-    return finish(corr, fn, "kind string, variable string, factor int, value double")
+    return _fit(corr, fn, "kind string, variable string, factor int, value double", left_out={"kind": "left_out"})
 
 
 def variable_map(corr: DataFrame, ndim: int = 2) -> DataFrame:
-    """Two-dimensional ordinal MDS of correlation distance sqrt(1 - r), with Kruskal stress."""
-    def fn(names, r, n, has_null):
-        delta = np.sqrt(np.clip(1 - _complete(r), 0, None))
+    """Two-dimensional ordinal MDS of correlation distance sqrt(1 - r), with Kruskal stress.
+
+    Variables with undefined correlations have no place on the map: their coordinates are null.
+    """
+    def fn(names, r, n):
+        delta = np.sqrt(np.clip(1 - r, 0, None))
         np.fill_diagonal(delta, 0.0)
-        if len(names) < 3:
-            x, stress = np.zeros((len(names), ndim)), float("nan")
-        else:
-            x, stress = linalg.smacof_ordinal(delta, ndim)
+        x, stress = linalg.smacof_ordinal(delta, ndim)
         out = pd.DataFrame({"variable": names})
         for d in range(ndim):
             out[f"dim{d + 1}"] = x[:, d]
         out["stress"] = stress
         return out
     dims = ", ".join(f"dim{d + 1} double" for d in range(ndim))
-    return finish(corr, fn, f"variable string, {dims}, stress double")
+    return _fit(corr, fn, f"variable string, {dims}, stress double")
 
 
 def drop_low_adequacy(cells: DataFrame, msa: DataFrame, below: float = 0.6) -> DataFrame:

@@ -64,16 +64,17 @@ def transform_pool(prepared: DataFrame, rules: list[tuple[str, str]] | None = No
     """Original rows plus transformed rows of variables whose |skew| of test exceeds ``threshold``.
 
     The maximum is taken per variable and occasion; the score is re-oriented after the
-    transform.  ``index_type`` is 'orig' or 'trans'; ``need_trans`` marks skewed variables.
+    transform.  ``index_type`` is 'orig' or 'trans'; ``need_trans`` marks skewed variables that
+    have a rule.  The statistics have one row per variable, so the scores are never shuffled to them.
     """
     rules = rules or DEFAULT_RULES
     rows = prepared.where(F.col("user_id").isNotNull())
     stats = summary_stats(rows.select(*VAR, F.col("test").alias("x")).where("x is not null"))
     need = stats.select(*VAR, (F.abs(F.col("skew")) > threshold).alias("need_trans"))
     maxes = rows.groupBy(*VAR).agg(F.max("test").alias("max_test"), F.max("retest").alias("max_retest"))
-    base = (rows.join(need, VAR, "left").join(maxes, VAR)
-            .withColumn("need_trans", F.coalesce("need_trans", F.lit(False)))
-            .withColumn("form", rule_form(F.col("index_name"), rules)))
+    base = (rows.join(F.broadcast(need), VAR, "left").join(F.broadcast(maxes), VAR)
+            .withColumn("form", rule_form(F.col("index_name"), rules))
+            .withColumn("need_trans", F.coalesce("need_trans", F.lit(False)) & F.col("form").isNotNull()))
     cols = ["user_id", "game_name", "game_name_abbr", "index_name", "dimension", "reversed", "need_trans"]
     orig = base.select(*cols, F.lit("orig").alias("index_type"), "test", "retest")
     trans = base.where("need_trans").select(

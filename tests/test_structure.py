@@ -2,7 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cognilake.operators.structure import pairwise_correlation
+from cognilake.functions.linalg import chi2_upper
+from cognilake.operators.structure import (bartlett_test, bifactor_omega, factor_count, factor_loadings,
+                                           pairwise_correlation, variable_map)
 
 
 def test_pairwise_correlation_matches_pandas_pairwise_deletion(spark):
@@ -25,3 +27,40 @@ def test_pairwise_correlation_matches_pandas_pairwise_deletion(spark):
                 assert row.r is None
             else:
                 assert row.r == pytest.approx(expect.at[x, y])
+
+
+def _correlations(spark, names, r, n=200):
+    rows = [("all", x, y, n, r.get((x, y))) for i, x in enumerate(names) for y in names[i + 1:]]
+    return spark.createDataFrame(rows, "cohort string, var_x string, var_y string, n long, r double")
+
+
+def test_factor_fits_recover_planted_loadings_and_name_variables_left_out(spark):
+    size = {"a": 0.9, "b": 0.8, "c": 0.7, "d": 0.9, "e": 0.8, "f": 0.7}
+    r = {(x, y): size[x] * size[y] * (1.0 if (x in "abc") == (y in "abc") else 0.3) for x in size for y in size}
+    corr = _correlations(spark, [*size, "g"], r)  # g correlates with nothing that is defined
+    rows = factor_loadings(corr, 2).collect()
+    assert [x.variable for x in rows if x.kind == "left_out"] == ["g"]
+    found = {(x.variable, x.factor): x.value for x in rows if x.kind == "loading"}
+    for name, expect in size.items():
+        assert sorted(abs(found[name, f]) for f in (1, 2)) == pytest.approx([0, expect], abs=0.01)
+    assert [abs(x.value) for x in rows if x.kind == "phi" and x.factor < x.factor2] == pytest.approx([0.3], abs=0.01)
+    places = {x.variable: x.dim1 for x in variable_map(corr).collect()}
+    assert places["g"] is None and None not in [places[v] for v in size]
+    best = {x.criterion: x.k for x in factor_count(corr).collect() if x.is_best}
+    assert best["bic"] == 2
+    assert {"omega_h", "omega_t", "left_out"} <= {x.kind for x in bifactor_omega(corr, 2).collect()}
+
+
+def test_fits_without_any_defined_correlation_only_name_the_variables(spark):
+    corr = _correlations(spark, ["a", "b", "c"], {})
+    assert {(x.kind, x.variable, x.value) for x in factor_loadings(corr, 2).collect()} == {("left_out", v, None) for v in "abc"}
+    assert [x.dim1 for x in variable_map(corr).collect()] == [None] * 3
+
+
+def test_sphericity_of_three_variables(spark):
+    row = bartlett_test(_correlations(spark, ["a", "b", "c"], {("a", "b"): 0.56, ("a", "c"): 0.48, ("b", "c"): 0.42}, 100)).first()
+    assert (row.df, row.n) == (3, 100) and row.chisq == pytest.approx(66.308565)
+    # Known upper tails of the chi-square distribution.
+    assert chi2_upper(3.841458820694124, 1) == pytest.approx(0.05)
+    assert chi2_upper(5.991464547107979, 2) == pytest.approx(0.05)
+    assert chi2_upper(7.814727903251179, 3) == pytest.approx(0.05)
