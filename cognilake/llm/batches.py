@@ -92,5 +92,14 @@ def annotate(df: DataFrame, text: str, work: Callable[[], Callable[[pa.Array], l
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, so that its size is known to later joins."""
     path = f"{shared_dir(df.sparkSession)}/stored-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """Like ``stored``, in buckets of ``key``: later joins on it move only their other side, not these rows."""
+    spark, name = df.sparkSession, f"stored_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .saveAsTable(name, format="parquet", path=f"{shared_dir(spark)}/{name}", compression="zstd"))
+    return spark.table(name)

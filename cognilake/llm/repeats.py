@@ -3,8 +3,8 @@
 Equal passages must meet in one shard, though no task sees all texts.  Each window of the passage length
 picks the piece of 32 bytes with the smallest hash inside it, its anchor; equal windows pick equal anchors.
 Neighbouring windows with one anchor form a stretch of text.  Stretches whose anchor occurs once hold no
-repeats and go no further.  Of the others, each different stretch is sent once to the shard of its anchor,
-with the number of its copies.  There induced sorting builds the suffix array, and the common prefixes of
+repeats and go no further.  Where all stretches of an anchor are equal, each of their windows is repeated.
+Of the others, each different stretch is sent once to the shard of its anchor, with the number of its copies.  There induced sorting builds the suffix array, and the common prefixes of
 neighbours, kept in text order, show which windows occur again.  The answers return to the texts, and the
 covered bytes go.
 
@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cognilake.llm.batches import pieces, stored, text_bytes
+from cognilake.llm.batches import pieces, stored, stored_by, text_bytes
 from cognilake.llm.suffixes import common_prefixes, induced_order
 from cognilake.llm.words import RangeHasher
 
@@ -105,11 +106,26 @@ def _lists(begins: np.ndarray, at: np.ndarray, values: dict[str, np.ndarray]) ->
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, list(values)))
 
 
+def _repeated_whole(sent: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """The answer for stretches of which every window is repeated."""
+    at = np.arange(sent.num_rows)
+    length = np.asarray(sent.column("length"))
+    return pa.RecordBatch.from_arrays(
+        [sent.column("stretch"), _lists(at, at, {"first": at, "last": at + length - size}),
+         _lists(at, at[:0], {"window": at[:0], "hash": at[:0]})], ["stretch", "ranges", "windows"])
+
+
 def _repeated_windows(sent: DataFrame, size: int, shard_bytes: int) -> DataFrame:
-    """``(stretch, ranges)`` from rows ``(anchor, stretch, copies, body)``, one per different stretch."""
+    """``(stretch, ranges)`` from rows ``(anchor, stretch, copies, length, body)``, one per different stretch.
+
+    A null body stands for a stretch that is the only one of its anchor.
+    """
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, torn, last = Shard(size), set(), None
         for batch in batches:
+            sole = pc.is_null(batch.column("body"))
+            yield _repeated_whole(batch.filter(sole), size)
+            batch = batch.filter(pc.invert(sole))
             for anchor, stretch, copies, body in zip(*(batch.column(c).to_pylist() for c in ("anchor", "stretch", "copies", "body"))):
                 if shard.bytes >= shard_bytes and (anchor != last or shard.bytes >= 2 * shard_bytes):
                     torn |= {anchor} & {last}
@@ -153,7 +169,7 @@ def remove_repeats(docs: DataFrame, size: int = 200, doc_id: str = "doc_id", tex
     found = long_enough.select("key", "text").mapInArrow(anchors, "anchor long, key long, n long")
     common = found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     lists = found.join(common, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    marked = stored(long_enough.join(lists, "key").select("key", "doc_id", "text", "anchors"))
+    marked = stored_by(long_enough.join(lists, "key").select("key", "doc_id", "text", "anchors"), "key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,10 +191,14 @@ def remove_repeats(docs: DataFrame, size: int = 200, doc_id: str = "doc_id", tex
 
     places = stored(marked.select("key", "text", "anchors").mapInArrow(cut, "anchor long, stretch long, key long, start int, length int"))
     different = places.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "length")).alias("at"))
-    wanted = different.groupBy("at.key").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "at.start", "at.length")).alias("wanted"))
+    same = Window.partitionBy("anchor")
+    different = different.withColumn("alone", F.min("stretch").over(same) == F.max("stretch").over(same))
+    wanted = different.groupBy("at.key").agg(
+        F.collect_list(F.struct("anchor", "stretch", "copies", "at.start", "at.length", "alone")).alias("wanted"))
     texts = marked.select("key", F.encode("text", "UTF-8").alias("bytes"))
     sent = texts.join(wanted, "key").select("bytes", F.explode("wanted").alias("w")).select(
-        "w.anchor", "w.stretch", "w.copies", F.expr("substring(bytes, w.start + 1, w.length)").alias("body"))
+        "w.anchor", "w.stretch", "w.copies", "w.length",
+        F.expr("CASE WHEN NOT w.alone THEN substring(bytes, w.start + 1, w.length) END").alias("body"))
     answers = _repeated_windows(sent, size, shard_bytes).where(F.size("ranges") > 0)
     spans = places.join(answers, "stretch").groupBy("key").agg(F.collect_set(F.struct("start", "ranges")).alias("found"))
 
