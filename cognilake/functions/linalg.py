@@ -237,3 +237,30 @@ def smacof_ordinal(delta: np.ndarray, ndim: int = 2, max_iter: int = 500, tol: f
             break
         stress_old = stress
     return x, float(stress)
+
+
+def one_factor(r: np.ndarray, known: np.ndarray, cycles: int = 20000) -> np.ndarray:
+    """Loadings l in [-1, 1] that minimise the squares of r - l l' over the ``known`` cells.
+
+    With the others fixed, the best value of one loading is a regression through the origin, cut to its
+    bounds.  Starts are the leading eigenvectors and each variable's own correlations, as the sum can have
+    several minima; the best one is kept, with its loadings' sum positive.
+    """
+    values, vectors = np.linalg.eigh(r)
+    starts = [vectors[:, -k] * np.sqrt(max(values[-k], 1e-6)) for k in range(1, min(4, len(r)) + 1)]
+    starts += [np.where(np.arange(len(r)) == i, 1.0, r[i]) for i in range(len(r))]
+    best, least = np.zeros(len(r)), (r[known] ** 2).sum()
+    for start in starts:
+        loads = np.clip(start, -1, 1)
+        for _ in range(cycles):
+            before = loads.copy()
+            for i, row in enumerate(known):
+                weight = (loads[row] ** 2).sum()
+                if weight > 0:
+                    loads[i] = np.clip(r[i, row] @ loads[row] / weight, -1, 1)
+            if np.abs(loads - before).max() < 1e-12:
+                break
+        loss = ((r - np.outer(loads, loads))[known] ** 2).sum()
+        if loss < least:
+            best, least = loads, loss
+    return best if best.sum() >= 0 else -best

@@ -97,6 +97,19 @@ def upsert_curated(current: DataFrame, incoming: DataFrame, games: DataFrame) ->
     return kept.unionByName(fresh.select(*current.columns))
 
 
+def merge_deliveries(current: DataFrame, deliveries: DataFrame, games: DataFrame) -> DataFrame:
+    """Merge numbered deliveries into a curated table that carries ``delivery_no`` (null: the first delivery).
+
+    Each key keeps the whole row of its newest delivery, whatever the order of arrival, so merging a
+    delivery again, late or in parts gives the same table.
+    """
+    fresh = deliveries.withColumn("score", nan_to_null("score")).join(catalog(games), "game_id", "left")
+    values = [c for c in current.columns if c not in CURATED_KEYS]
+    newest = F.max_by(F.struct(*values), F.coalesce("delivery_no", F.lit(0)))
+    return (current.unionByName(fresh.select(*current.columns)).groupBy(*CURATED_KEYS).agg(newest.alias("row"))
+            .select(*CURATED_KEYS, "row.*").select(*current.columns))
+
+
 def orient(score: Column, reversed_flag: Column) -> Column:
     """Negate scores where lower is better: 't' negates, 'f' keeps, anything else gives null."""
     return F.when(reversed_flag == "t", -score).when(reversed_flag == "f", score)

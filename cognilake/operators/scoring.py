@@ -111,6 +111,33 @@ def switch_indices(trials: Column) -> Column:
                    idx("switch_cost_pc", _pc(trials, rep) - _pc(trials, sw)))
 
 
+def _with_costs(indices: Column, prefix: str, hard: str, easy: str) -> Column:
+    """Add what the ``hard`` condition costs against the ``easy`` one, positive when it is worse."""
+    def costs(made: Column) -> Column:
+        def of(name: str) -> Column:
+            return F.get(F.filter(made, lambda s: s["index_name"] == name), 0)["score"]
+        slower = [idx(prefix + name, of(f"{name}_{hard}") - of(f"{name}_{easy}")) for name in ("ies", "lisas")]
+        return F.concat(made, F.array(*slower, idx(prefix + "rcs", of(f"rcs_{easy}") - of(f"rcs_{hard}"))))
+    # As the element of an array, the indices are computed once for all differences.
+    return F.get(F.transform(F.array(indices), costs), 0)
+
+
+def condition_speed_accuracy_indices(trials: Column) -> Column:
+    """``ies_<cond>``, ``rcs_<cond>`` and ``lisas_<cond>`` for every condition present in the play."""
+    def per_cond(c: Column) -> Column:
+        same = F.filter(trials, lambda t: F.coalesce(t["cond"] == c, F.lit(False)))
+        return F.transform(speed_accuracy_indices(same),
+                           lambda s: idx(F.concat(s["index_name"], F.lit("_"), c), s["score"]))
+    return F.flatten(F.transform(_conditions(trials), per_cond))
+
+
+def stop_accuracy_indices(trials: Column) -> Column:
+    """Share correct over all trials, go trials and stop trials."""
+    of_type = lambda kind: lambda t: F.coalesce(t["type"] == kind, F.lit(False))
+    return F.array(idx("pc_all", _pc(trials)), idx("pc_go", _pc(trials, of_type("go"))),
+                   idx("pc_stop", _pc(trials, of_type("stop"))))
+
+
 def detection_indices(trials: Column) -> Column:
     """Signal detection with the log-linear correction (Hautus 1995)."""
     known = F.filter(trials, lambda t: t["acc"].isNotNull())
@@ -248,6 +275,13 @@ SCORERS: dict[str, Scorer] = {
     "score_points": points_indices,
 }
 
+#: Scorer name -> further indices over subsets of the trials.
+SUBSET_SCORERS: dict[str, Scorer] = {
+    "score_condition": lambda t: _with_costs(condition_speed_accuracy_indices(t), "cong_eff_", "inc", "con"),
+    "score_switch": lambda t: _with_costs(condition_speed_accuracy_indices(t), "switch_cost_", "switch", "repeat"),
+    "score_stop_signal": stop_accuracy_indices,
+}
+
 SCORE_KEYS = ["session_id", "user_id", "game_id"]
 
 

@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from cognilake.functions import linalg
 
 COHORT = "cohort"
+#: A matrix counts as positive definite for these tests when its smallest eigenvalue exceeds this.
+POSITIVE = 1e-8
 
 _GRAM_SCHEMA = T.StructType([
     T.StructField(COHORT, T.StringType()), T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
@@ -180,6 +182,41 @@ def kmo(corr: DataFrame) -> DataFrame:
     return finish(corr, _kmo, "variable string, msa double")
 
 
+def factorability(corr: DataFrame) -> DataFrame:
+    """Smallest eigenvalue of each cohort's matrix and, where it is clearly positive, Bartlett's test and adequacy."""
+    columns = ["min_eigenvalue", "chisq", "df", "p_value", "msa", "n_low"]
+
+    def fn(names, r, n, has_null):
+        least = None if has_null else float(np.linalg.eigvalsh(r).min())
+        row = [least, None, None, None, None, None]
+        if least is not None and least > POSITIVE:
+            per, overall = kmo_values(r)
+            row = [least, *bartlett_stat(r, n[np.triu_indices(len(r), 1)].min()), overall, int((per < 0.6).sum())]
+        return pd.DataFrame([row], columns=columns, dtype=object)
+    return finish(corr, fn, "min_eigenvalue double, chisq double, df int, p_value double, msa double, n_low int")
+
+
+def general_loadings(corr: DataFrame, low: float = 0.6) -> DataFrame:
+    """Loadings of one common factor that fit the defined correlations off the diagonal best, by least squares.
+
+    Variables with a sampling adequacy below ``low`` are left out first where the matrix allows to tell.
+    ``n_pairs`` counts a variable's defined correlations; without any, or with fewer than three variables,
+    the loading is null.
+    """
+    def fn(names, r, n, has_null):
+        kept = np.arange(len(r))
+        if not has_null and np.linalg.eigvalsh(r).min() > POSITIVE:
+            kept = np.flatnonzero(kmo_values(r)[0] >= low)
+        r = r[np.ix_(kept, kept)]
+        known = ~np.isnan(r) & ~np.eye(len(r), dtype=bool)
+        pairs = known.sum(axis=1)
+        loads = linalg.one_factor(np.where(known, r, 0.0), known) if len(r) >= 3 else np.full(len(r), np.nan)
+        return pd.DataFrame({"variable": [names[i] for i in kept], "n_pairs": pairs,
+                             "loading": pd.Series([None if k == 0 or np.isnan(v) else float(v)
+                                                   for k, v in zip(pairs, loads)], dtype=object)})
+    return finish(corr, fn, "variable string, n_pairs int, loading double")
+
+
 def dissimilarity(corr: DataFrame) -> DataFrame:
     """Correlation distance sqrt(1 - r); null when r is null."""
     distance = F.when(F.col("r").isNotNull(), F.sqrt(F.greatest(F.lit(0.0), 1 - F.col("r"))))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cognilake.operators import clean as K
-from cognilake.sources.tables import Tables
+from cognilake.session import shared_dir
+from cognilake.sources.tables import Tables, write_stage
 
 
 def clean_indices(spark: SparkSession, base: str) -> DataFrame:
@@ -28,6 +31,24 @@ def curate_index_scores(spark: SparkSession, base: str) -> DataFrame:
     return K.upsert_curated(empty, t.index_scores, t.games)
 
 
+def curate_index_scores_merge(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Store the curated first delivery, merge the later deliveries into it and store the result beside it.
+
+    The tables lie under ``out`` (default: a new folder under the session's shared folder) as ``first`` and
+    ``merged``.  If ``first`` is there already, it is written again with the same rows, so a stopped run
+    can simply be repeated.
+    """
+    out = out or f"{shared_dir(spark).rstrip('/')}/curated-scores-{uuid.uuid4().hex}"
+    t = Tables(spark, base)
+    first = K.curate_scores(t.index_scores, t.games).select(
+        "session_id", "index_name", F.lit(None).cast("int").alias("delivery_no"), "user_id", "game_id", "game_name",
+        "game_name_abbr", "game_time", "score")
+    write_stage(first, f"{out}/first")
+    stored = spark.read.schema(first.schema).parquet(f"{out}/first")
+    write_stage(K.merge_deliveries(stored, t.score_deliveries, t.games), f"{out}/merged")
+    return spark.read.schema(first.schema).parquet(f"{out}/merged")
+
+
 def prepare_indices(spark: SparkSession, base: str) -> DataFrame:
     """Test-retest pairs with their selection rule, target indices only, oriented."""
     t = Tables(spark, base)
@@ -98,6 +119,19 @@ SELECT DISTINCT s.session_id, s.index_name, s.user_id, s.game_id, s.game_name, g
 FROM index_scores s LEFT JOIN games g ON s.game_id = g.game_id
 """
 
+#: Reference SQL: the row of the newest delivery per play and index, else the curated first one.
+CURATE_INDEX_SCORES_MERGE_SQL = """
+WITH a AS (SELECT session_id, index_name, NULL::INTEGER AS delivery_no, user_id, game_id, game_name, game_time, score
+           FROM index_scores
+           UNION ALL SELECT session_id, index_name, delivery_no, user_id, game_id, game_name, game_time, score
+           FROM score_deliveries),
+n AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY session_id, index_name
+                                                 ORDER BY delivery_no DESC NULLS LAST) = 1)
+SELECT n.session_id, n.index_name, n.delivery_no, n.user_id, n.game_id, n.game_name, g.game_name_abbr, n.game_time,
+       CASE WHEN isnan(n.score) THEN NULL ELSE n.score END AS score
+FROM n LEFT JOIN games g ON n.game_id = g.game_id
+"""
+
 #: Reference SQL: every attempt of battery completers, form suffix removed from the abbreviation.
 CLEAN_INDICES_SINGLE_SQL = """
 WITH done AS (

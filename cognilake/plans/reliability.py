@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cognilake.functions.stats import safe_corr
 from cognilake.operators import clean as K
+from cognilake.operators import plays as P
 from cognilake.operators import reliability as R
+from cognilake.operators import scoring as S
 from cognilake.operators import transform as X
 from cognilake.plans.cleaning import CLEAN_INDICES_SQL
+from cognilake.session import cut_lineage
 from cognilake.sources.tables import Tables
 
 
@@ -25,6 +32,54 @@ def test_retest_reliability(spark, base):
     return R.test_retest(_pairs(spark, base))
 
 
+def reliability_without_careless(spark, base):
+    """Test-retest reliability of all pairs, without careless players, and without outliers among the rest.
+
+    A pair is careless when the user's test score in that game does not beat guessing.  Every variable has a
+    row per stage, also when the stage leaves no pair.
+    """
+    t = Tables(spark, base)
+    pairs = cut_lineage(K.pair_attempts(t.index_scores, t.games))
+    game = ["user_id", "game_name", "game_name_abbr"]
+    careless = K.motivation_flags(pairs, t.calibration).where(~F.col("is_motivated")).select(*game).distinct()
+    full = pairs.where(F.col("test").isNotNull() & F.col("retest").isNotNull())
+    motivated = cut_lineage(full.join(careless, game, "left_anti"))
+    inliers = R.robust_distance(motivated).where(~F.coalesce("is_outlier", F.lit(False)))
+    stages = {"all": full, "motivated": motivated, "no_outlier": inliers}
+    staged = reduce(DataFrame.unionByName, [rows.select(*R.VAR, "test", "retest", F.lit(stage).alias("stage"))
+                                            for stage, rows in stages.items()])
+    wanted = full.select(*R.VAR).distinct().withColumn("stage", F.explode(F.array(*map(F.lit, stages))))
+    keys = [*R.VAR, "stage"]
+    return wanted.join(R.icc_agreement(staged, keys), keys, "left").select(
+        *keys, F.coalesce("n_obs", F.lit(0)).alias("n"), "icc", "r")
+
+
+def reliability_by_half(spark, base):
+    """Odd-even reliability per index of the test occasion, beside its test-retest intraclass correlation.
+
+    Every valid play is parsed once and scored on all, odd and even trials.
+    """
+    t = Tables(spark, base)
+    valid = P.validate_plays(t.game_sessions, t.games, keep_trials=True).where(F.col("status") == "ok")
+    keys = ["session_id", "user_id", "game_id", "game_name", "game_time"]
+    trials = F.col("trials")
+    seen = {"full": trials} | {h: P.half_trials(trials, h) for h in ("odd", "even")}
+    parts = F.array(*[F.struct(F.lit(h).alias("half"), part.alias("trials")) for h, part in seen.items()])
+    scored = cut_lineage(valid.select(*keys, "prep_fun_name", F.inline(parts)).where(F.size("trials") > 0)
+                         .select(*keys, "half", F.inline(S.dispatch(F.col("prep_fun_name"), trials))))
+    full, odd, even = (K.pair_attempts(scored.where(F.col("half") == h).drop("half"), t.games)
+                       for h in ("full", "odd", "even"))
+    full = cut_lineage(full)
+    both = odd.select(*K.PAIR_KEYS, F.col("test").alias("odd")).join(
+        even.select(*K.PAIR_KEYS, F.col("test").alias("even")), K.PAIR_KEYS).dropna(subset=["odd", "even"])
+    halves = both.groupBy(*R.VAR).agg(F.count(F.lit(1)).alias("n_half"), safe_corr("odd", "even").alias("r"))
+    r = F.when(F.col("n_half") >= 3, F.col("r"))
+    return (full.select(*R.VAR).distinct().join(halves, R.VAR, "left")
+            .join(R.test_retest(full).select(*R.VAR, "n_obs", "icc"), R.VAR, "left")
+            .select(*R.VAR, F.coalesce("n_half", F.lit(0)).alias("n_half"), r.alias("r_half"),
+                    F.try_divide(2 * r, 1 + r).alias("reliability"), F.coalesce("n_obs", F.lit(0)).alias("n_obs"), "icc"))
+
+
 def unreliable_indices(spark, base):
     return R.unreliable(R.test_retest(_pairs(spark, base)))
 

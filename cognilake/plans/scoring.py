@@ -81,6 +81,14 @@ def score_points(spark, base):
     return _family(spark, base, ["score_points"], S.points_indices)
 
 
+def score_subset_indices(spark, base):
+    """Speed-accuracy indices per condition with their costs, and accuracy on go and stop trials, in one scan."""
+    t = Tables(spark, base)
+    scorers = t.games.where(F.col("prep_fun_name").isin(*S.SUBSET_SCORERS)).select("game_id", "prep_fun_name")
+    plays = P.nonempty_plays(t.game_sessions.join(F.broadcast(scorers), "game_id"), [*S.SCORE_KEYS, "prep_fun_name"])
+    return S.score_plays(plays, S.SUBSET_SCORERS)
+
+
 def _trial_fields_sql(family: str, fields: list[str]) -> str:
     """SQL of numeric trial fields (``v_<field>``) per trial of every parseable play of a scorer family.
 

@@ -5,10 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cognilake.operators import clean as K
+from cognilake.operators import cohort as C
+from cognilake.operators import reliability as R
 from cognilake.operators import structure as M
+from cognilake.operators.describe import iqr_fences
+from cognilake.operators.reliability import VAR
+from cognilake.plans import study
+from cognilake.session import cut_lineage, stage_small
 from cognilake.sources.tables import Tables
 
 
+def prepared_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Oriented test score per user and target index, without scores outside their variable's quartile fences."""
+    t = Tables(spark, base)
+    pairs = cut_lineage(K.pair_attempts(t.index_scores, t.games))
+    tests = pairs.where(F.col("test").isNotNull())
+    fences = stage_small(iqr_fences(tests.withColumn("x", F.col("test"))).select(*VAR, "lower", "upper"))
+    return (K.prepare_pairs(pairs, t.index_rules).dropna(subset=["user_id", "score"])
+            .join(F.broadcast(fences), VAR).where(F.col("test").between(F.col("lower"), F.col("upper")))
+            .groupBy("user_id", *VAR).agg(F.max("score").alias("score"))
+            .withColumn("variable", F.concat_ws(".", *VAR)))
+
+
+def factorability_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the prepared scores suit factor analysis, per cohort, with and without unreliable variables."""
+    t = Tables(spark, base)
+    cells = prepared_cells(spark, base)
+    bad = stage_small(R.unreliable(R.test_retest(K.pair_attempts(t.index_scores, t.games))).select(
+        *VAR, F.lit(True).alias("bad")))
+    parts = C.split_cohorts(t.participants, study.SITE_PHRASE, study.TARGET_SCHOOL).where(
+        F.col("cohort") != "all").select("user_id", F.col("cohort").alias("part"))
+    screens = F.when(F.col("bad"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    cohorts = F.array_compact(F.array(F.lit("all"), F.col("part")))
+    rows = (cells.join(F.broadcast(bad), VAR, "left").join(parts, "user_id", "left")
+            .select("user_id", "variable", "score", F.explode(screens).alias("screened"), cohorts.alias("cohorts"))
+            .select("user_id", "variable", "score", "screened", F.explode("cohorts").alias("cohort")))
+    group = F.concat_ws(" ", "cohort", "screened")
+    rows = cut_lineage(rows.select("user_id", "variable", "score", group.alias("part")))
+    users = rows.groupBy("part", "user_id").agg(F.count(F.lit(1)).alias("k"))
+    size = rows.groupBy("part").agg(F.count_distinct("variable").cast("int").alias("n_vars"))
+    counts = users.join(F.broadcast(size), "part").groupBy("part").agg(
+        F.count(F.lit(1)).alias("n_users"), F.first("n_vars").alias("n_vars"),
+        F.count_if(F.col("k") == F.col("n_vars")).alias("n_complete"))
+    tests = M.factorability(M.pairwise_correlation(rows, cohort="part")).withColumnRenamed(M.COHORT, "part")
+    wanted = spark.range(1).select(F.explode(F.array(*map(F.lit, ["all", "target", "rest"]))).alias("cohort")).select(
+        "cohort", F.explode(F.array(F.lit(False), F.lit(True))).alias("screened")).withColumn("part", group)
+    return wanted.join(counts, "part", "left").join(tests, "part", "left").select(
+        "cohort", "screened", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_users", "n_vars", "n_complete")],
+        "min_eigenvalue", "chisq", "df", "p_value", "msa", "n_low")
+
+
+def general_factor_loadings(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each prepared task index loads on one common factor."""
+    cells = cut_lineage(prepared_cells(spark, base))
+    loads = M.general_loadings(M.pairwise_correlation(cells))
+    return cells.select(*VAR, "variable").distinct().join(loads, "variable").select(*VAR, "n_pairs", "loading")
+
+
 def score_cells(spark: SparkSession, base: str) -> DataFrame:
     """Latest valid score per user and variable (abbreviation.index)."""
     t = Tables(spark, base)

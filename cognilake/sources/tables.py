@@ -27,6 +27,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "progress": _schema(("user_id", _L), ("project_name", _S), ("project_progress", _D)),
     "index_scores": _schema(("user_id", _L), ("session_id", _L), ("game_id", _L), ("game_name", _S),
                             ("game_time", _TS), ("index_name", _S), ("score", _D)),
+    "score_deliveries": _schema(("session_id", _L), ("index_name", _S), ("delivery_no", _I), ("user_id", _L),
+                                ("game_id", _L), ("game_name", _S), ("game_time", _TS), ("score", _D)),
     "platform_scores": _schema(("user_id", _L), ("course_name", _S), ("game_id", _L), ("game_name", _S),
                                ("ability_id", _L), ("game_time", _TS), ("game_score_raw", _D),
                                ("game_score_std", _D)),

@@ -1,12 +1,12 @@
 """Continuous ingest of uploaded plays into the staged play table.
 
 Plays are read as a file stream with the declared ``game_sessions`` schema and staged by the
-same row-local parse as the batch job (``operators.plays.stage_plays``).  Repeated uploads are
-removed by ``dropDuplicates`` on ``session_id``: the streaming state is keyed by session id and
-has no watermark, so a play that arrives days late is still kept and a repeat is still dropped.
-The file sink and the checkpoint together make every micro-batch land exactly once, so a stream
-restarted from its checkpoint neither loses nor repeats plays.  The state grows with the number
-of distinct plays; on a cluster, use the RocksDB state store provider.
+same row-local parse as the batch job (``operators.plays.stage_plays``).  The sink is keyed by
+session id: each micro-batch adds only plays that the table does not hold yet, so a repeat is
+dropped and a late play kept however old it is.  A micro-batch has its own folder, named by the
+stream and the batch number; a batch that runs again after a stop replaces just that folder.  With a
+new checkpoint the stream reads all files again and finds its plays already stored.  No state
+grows with the stream; a batch reads the table's session ids, so large batches pay off.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cognilake.operators.plays import stage_plays
@@ -24,6 +26,11 @@ STAGED_COLUMNS = ["session_id", "user_id", "game_id", "game_name", "game_version
                   "parse_status"]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads folders: a table stored as one file is read from its folder by name."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,23 +40,42 @@ def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return hpath.getParent().toString(), hpath.getName()
 
 
+def _add_new_plays(sink: str):
+    """The batch writer: staged plays whose session id is in no other batch's folder."""
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        fresh = stage_plays(batch)
+        if _exists(spark, sink):
+            held = read_staged(spark, sink, "stream", "batch").where(
+                (F.col("stream") != stream) | (F.col("batch") != number))
+            fresh = fresh.join(held.select("session_id"), "session_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{sink}/stream={stream}/batch={number}")
+    return write
+
+
 def start_stage_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start staging plays from the files under ``source`` into ``sink`` (Parquet, partitioned by game)."""
+                       files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
+    """Start staging plays from the files under ``source`` into the Parquet table ``sink``.
+
+    One stream at a time may write to a sink.
+    """
     reader = spark.readStream.schema(SCHEMAS["game_sessions"]).option("maxFilesPerTrigger", files_per_trigger)
     folder, name = _as_folder(spark, source)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
-    raw = reader.parquet(folder)
-    writer = (stage_plays(raw).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("game_id"))
+    writer = (reader.parquet(folder).writeStream.foreachBatch(_add_new_plays(sink))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    return writer.start()
 
 
-def read_staged(spark: SparkSession, sink: str) -> DataFrame:
-    """The staged play table written by the stream."""
-    return spark.read.parquet(sink).select(*STAGED_COLUMNS)
+def read_staged(spark: SparkSession, sink: str, *more: str) -> DataFrame:
+    """The staged play table written by the stream; ``more`` may name its folder columns."""
+    schema = T.StructType([*[f for f in SCHEMAS["game_sessions"] if f.name in STAGED_COLUMNS],
+                           T.StructField("n_trials", T.IntegerType()), T.StructField("parse_status", T.StringType()),
+                           T.StructField("stream", T.StringType()), T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(sink).select(*STAGED_COLUMNS, *more)
 
 
 def stage_all(spark: SparkSession, source: str, run_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import tempfile
 
 from cognilake.sources.tables import SCHEMAS
-from cognilake.streaming.ingest import stage_all
+from cognilake.streaming.ingest import read_staged, stage_all, start_stage_stream
 
 
 def _plays(spark, rows):
@@ -26,3 +26,12 @@ def test_stream_restart_keeps_late_plays_once(spark):
     assert second.loc[2, "parse_status"] == "empty"
     assert second.loc[4, "parse_status"] == "missing"
     assert second.loc[5, "parse_status"] == "invalid"
+
+
+def test_lost_checkpoint_adds_nothing(spark):
+    src, run = tempfile.mkdtemp(prefix="plays-"), tempfile.mkdtemp(prefix="stage-run-")
+    for sid in (1, 2, 3):
+        _plays(spark, [(sid, 10, "[]"), (sid, 10, "[]")]).coalesce(1).write.mode("append").parquet(src)
+    for checkpoint in ("first", "first", "new"):
+        start_stage_stream(spark, src, f"{run}/table", f"{run}/{checkpoint}", files_per_trigger=1).awaitTermination()
+        assert sorted(r.session_id for r in read_staged(spark, f"{run}/table").collect()) == [1, 2, 3]
