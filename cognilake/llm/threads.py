@@ -69,14 +69,16 @@ def link_replies(messages: DataFrame, thread: str = "conv_id", turn: str = "turn
 
 def reply_order(linked: DataFrame) -> DataFrame:
     """Add each message's ``root``, its ``depth`` below it, and its ``position`` in the thread's reply order."""
-    steps = linked.select("id", "number", F.coalesce("parent", "number").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth"))
-    while True:
-        # Each pass doubles the distance looked back, so long chains take few passes.
-        steps = cut_lineage(steps)
-        above = steps.select("id", F.col("number").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
-        if not steps.join(above, ["id", "root"]).where("more > 0").limit(1).count():
-            break
-        steps = steps.join(above, ["id", "root"]).select("id", "number", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+    first = cut_lineage(linked.select("id", "number", F.coalesce("parent", "number").alias("root"),
+                                      F.col("parent").isNotNull().cast("int").alias("depth"), F.col("parent").isNull().alias("top")))
+    steps, climbing = first.where("top"), first.where("NOT top")
+    while not climbing.isEmpty():
+        # Each pass doubles the distance looked back, and only messages still below their root take part.
+        above = steps.unionAll(climbing).select("id", F.col("number").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"), "top")
+        moved = cut_lineage(climbing.drop("top").join(above, ["id", "root"]).select(
+            "id", "number", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "top"))
+        steps, climbing = steps.unionAll(moved.where("top")), moved.where("NOT top")
+    steps = steps.drop("top")
     order = Window.partitionBy("id").orderBy("root", "depth", "number")
     return linked.join(steps, ["id", "number"]).withColumn("position", F.row_number().over(order))
 
