@@ -4,7 +4,8 @@ Evidence is combined by Bayes' rule.  The text gives a likelihood per language f
 counted over all labelled documents.  The declared language counts as much as it proves right: its
 likelihood comes from how often pages that read like each language declare it.  The prior is that of the
 host, smoothed towards its address suffix, and that towards all rows; a row's own vote is taken out of it.
-Counts per host are grouped in Spark and joined back, so any number of hosts works.
+Counts per host are grouped in Spark and joined back, so any number of hosts works.  Every declared language
+is learned, however rare; a language takes as much memory as it has different triples.
 
 ``und`` stands for text that no known language explains better than chance, or that has no letters.
 Defined results for odd input: null and empty texts are ``und`` with confidence 1; a missing declaration,
@@ -26,8 +27,8 @@ from cognilake.llm.words import lower
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
-#: Share of the labelled texts that a language needs to be learned; at most 1,000 languages can have it.
-LEAST_SHARE = 0.001
+#: Most frequent languages, whose triples are counted in arrays; those of the others are counted by sorting.
+FREQUENT = 64
 #: Weight of a triple: neighbours share letters, so they count less than independent proof would.
 TRIPLE_WEIGHT = 0.3
 #: Rows that the wider prior counts for, at each level.
@@ -51,13 +52,33 @@ def subtag(declared: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(declared, F.lit("")), "^\\s*([A-Za-z]{2,8})", 1))
 
 
+class TripleLogs:
+    """Log-probability of each triple per language, a row at a time; the last row is chance."""
+
+    def __init__(self, languages: int, cells: np.ndarray, counts: np.ndarray):
+        order = np.argsort(cells)
+        self.ends = np.searchsorted(cells[order], np.arange(languages + 1) * BUCKETS)
+        self.buckets, self.counts = (cells[order] % BUCKETS).astype(np.uint16), counts[order].astype(np.float32)
+
+    def __len__(self) -> int:
+        return len(self.ends)
+
+    def __getitem__(self, k: int) -> np.ndarray:
+        if k >= len(self):
+            raise IndexError(k)
+        row = np.full(BUCKETS, 0.1, np.float32)
+        if k < len(self) - 1:
+            own = slice(self.ends[k], self.ends[k + 1])
+            row[self.buckets[own]] += self.counts[own]
+        return np.log(row / row.sum(dtype=np.float64)).astype(np.float32) * np.float32(TRIPLE_WEIGHT)
+
+
 class TripleModel:
-    """Log-probability of each triple per language; the last row is chance."""
+    """Scores texts by their triples, given as counts per cell: a language's number times ``BUCKETS`` plus the bucket."""
 
-    def __init__(self, languages: list[str], counts: np.ndarray):
+    def __init__(self, languages: list[str], cells: np.ndarray, counts: np.ndarray):
         self.languages = [*languages, UNKNOWN]
-        smoothed = np.vstack([counts + 0.1, np.ones((1, BUCKETS))])
-        self.logs = (np.log(smoothed / smoothed.sum(1, keepdims=True)) * TRIPLE_WEIGHT).astype(np.float32)
+        self.logs = TripleLogs(len(languages), cells, counts)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihood (text, language) and number of letters of each text."""
@@ -78,40 +99,46 @@ class TripleModel:
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> TripleModel:
     """Count letter triples per language over all labelled texts."""
-    rows = labelled.select(subtag(F.col(language)).alias("language"), F.col(text).alias("text")).where("language <> ''")
-    found = {r.language: r["count"] for r in rows.groupBy("language").count().orderBy(F.desc("count")).limit(1000).collect()}
-    languages = sorted(k for k, n in found.items() if n >= LEAST_SHARE * sum(found.values()))
+    rows = labelled.select(subtag(F.col(language)).alias("language"), F.col(text).alias("text")) \
+        .where(~F.col("language").isin("", UNKNOWN))
+    languages = [r.language for r in rows.groupBy("language").count().orderBy(F.desc("count"), "language").collect()]
+    code = {name: k for k, name in enumerate(languages)}
+
+    def cells(places: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k in range(0, len(places), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(x[k:k + (1 << 16)], pa.int64()) for x in (places, counts)], ["cell", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages) + 1) * BUCKETS, np.int64)
+        total = np.zeros(min(len(languages), FREQUENT) * BUCKETS, np.int64)
         for batch in batches:
             for piece in pieces(batch, "text"):
                 data, offsets = text_bytes(piece.column("text"))
-                own = np.array([code.get(x, len(languages)) for x in piece.column("language").to_pylist()], np.int64)
+                own = np.array([code[x] for x in piece.column("language").to_pylist()], np.int64)
                 bucket, real = triples(data)
-                total += np.bincount((bucket + np.repeat(own, np.diff(offsets)) * BUCKETS)[real], minlength=len(total))
-        some = np.flatnonzero(total[:len(languages) * BUCKETS])
-        for k in range(0, len(some), 1 << 16):
-            part = some[k:k + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["cell", "n"])
+                found = (bucket + np.repeat(own, np.diff(offsets)) * BUCKETS)[real]
+                frequent = found < len(total)
+                total += np.bincount(found[frequent], minlength=len(total))
+                yield from cells(*np.unique(found[~frequent], return_counts=True))
+        some = np.flatnonzero(total)
+        yield from cells(some, total[some])
 
-    code = {name: k for k, name in enumerate(languages)}
-    counts = np.zeros(len(languages) * BUCKETS)
-    if languages:
-        cells = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return TripleModel(languages, counts.reshape(-1, BUCKETS))
+    if not languages:
+        return TripleModel([], np.zeros(0, np.int64), np.zeros(0))
+    counted = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return TripleModel(languages, counted["cell"].to_numpy(), counted["n"].to_numpy())
 
 
-def _votes(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """How many rows of each key read like each language."""
-    return rows.groupBy(key).agg(F.array(*(F.sum(F.element_at("votes", k + 1)) for k in range(size))).alias("votes"))
+def _votes(rows: DataFrame, key: str) -> DataFrame:
+    """How many rows of each key read like each language, as a map from the languages that occur."""
+    return rows.groupBy(key, "best").agg(F.sum("count").alias("n")) \
+        .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("votes"))
 
 
-def _blend(votes: Column, prior: Column) -> Column:
-    """Share of each language among the votes, with the wider prior as ``PRIOR_ROWS`` further votes."""
-    total = F.aggregate(votes, F.lit(0.0), lambda a, x: a + x) + PRIOR_ROWS
-    return F.zip_with(votes, prior, lambda v, p: (v + p * PRIOR_ROWS) / total)
+def _blend(votes: Column, prior: Column, own: Column) -> Column:
+    """Share of each language among the votes but one for ``own``, with the wider prior as ``PRIOR_ROWS`` further votes."""
+    total = F.aggregate(F.map_values(votes), F.lit(0.0), lambda a, x: a + x) - F.when(own >= 0, 1).otherwise(0) + PRIOR_ROWS
+    given = lambda k: F.coalesce(F.try_element_at(votes, k), F.lit(0)) - F.when(k == own, 1).otherwise(0)
+    return F.transform(prior, lambda p, k: (given(k) + p * PRIOR_ROWS) / total)
 
 
 def identify(df: DataFrame, model: TripleModel, text: str, declared: Column, host: Column, suffix: Column,
@@ -132,8 +159,8 @@ def identify(df: DataFrame, model: TripleModel, text: str, declared: Column, hos
         return judge
 
     fields = T.StructType([T.StructField("scores", T.ArrayType(T.DoubleType())), T.StructField("best", T.IntegerType())])
-    place = {name: F.lit(k) for k, name in enumerate([*names[:-1], "", UNKNOWN])}
-    said = F.coalesce(*(F.when(subtag(declared) == name, k) for name, k in place.items()), F.lit(size))
+    place = F.create_map(*(F.lit(x) for k, name in enumerate([*names[:-1], "", UNKNOWN]) for x in (name, k)))
+    said = F.coalesce(F.try_element_at(place, subtag(declared)), F.lit(size))
     packed = df.select(F.struct(*keep).alias("row"), F.col(text).alias("text"), said.alias("said"),
                        F.coalesce(host, F.lit("")).alias("host"), F.coalesce(suffix, F.lit("")).alias("suffix"))
     judged = annotate(packed, "text", work, fields, "seen", keep=["row", "said", "host", "suffix"])
@@ -141,23 +168,20 @@ def identify(df: DataFrame, model: TripleModel, text: str, declared: Column, hos
     small = packed.select("text", "said", "host", "suffix")
     counted = stored(annotate(small, "text", work, fields, "seen", keep=["said", "host", "suffix"])
                      .groupBy("said", "host", "suffix", F.col("seen.best").alias("best")).count())
-    votes = counted.withColumn("votes", F.array(*(F.when(F.col("best") == k, F.col("count")).otherwise(0).cast("double")
-                                                  for k in range(size))))
     matrix = np.zeros((size + 1, size))
-    for r in votes.groupBy("said", "best").agg(F.sum("count").alias("n")).collect():
+    for r in counted.groupBy("said", "best").agg(F.sum("count").alias("n")).collect():
         matrix[r.said, r.best] = r.n
     overall = (matrix.sum(0) + 1) / (matrix.sum() + size)
     usual = (matrix.sum(1, keepdims=True) + 1) / (matrix.sum() + size + 1)
     trust = np.log((matrix + PRIOR_ROWS * usual) / (matrix.sum(0) + PRIOR_ROWS))
-    table = lambda values: F.array(*(F.lit(float(v)) for v in values))
-    suffixes = _votes(votes, "suffix", size).select("suffix", _blend(F.col("votes"), table(overall)).alias("wide"))
-    hosts = stored(_votes(votes, "host", size).join(votes.groupBy("host").agg(F.min("suffix").alias("suffix")), "host")
-                   .join(suffixes, "suffix").select("host", "votes", "wide"))
-    others = F.transform("votes", lambda v, k: F.when(k == F.col("seen.best"), v - 1).otherwise(v))
-    prior = _blend(others, F.col("wide"))
-    proof = F.element_at(F.array(*(table(row) for row in trust)), F.col("said") + 1)
-    joined = judged.join(hosts, "host").select("row", "seen", F.zip_with(
-        F.zip_with("seen.scores", prior, lambda s, p: s + F.log(p)), proof, lambda s, q: s + q).alias("total"))
+    # Tables with a row per declaration or suffix are joined: written into the query they would outgrow it.
+    proofs = df.sparkSession.createDataFrame(pa.table({"said": pa.array(range(size + 1), pa.int32()), "proof": pa.array(list(trust))}))
+    widest = F.array(*(F.lit(float(v)) for v in overall))
+    suffixes = stored(_votes(counted, "suffix").select("suffix", _blend(F.col("votes"), widest, F.lit(-1)).alias("wide")))
+    hosts = stored(_votes(counted, "host").join(counted.groupBy("host").agg(F.min("suffix").alias("suffix")), "host"))
+    prior = _blend(F.col("votes"), F.col("wide"), F.col("seen.best"))
+    joined = judged.drop("suffix").join(hosts, "host").join(suffixes, "suffix").join(F.broadcast(proofs), "said") \
+        .select("row", "seen", F.zip_with(F.zip_with("seen.scores", prior, lambda s, p: s + F.log(p)), "proof", lambda s, q: s + q).alias("total"))
     best = F.array_max("total")
     number = F.array_position("total", best).cast("int")
     return joined.select("row.*", F.struct(

@@ -58,6 +58,21 @@ def test_filter_keeps_clean_documents(spark, documents):
     assert kept.count() == documents.where("length(regexp_replace(text, '[^A-Za-z]', '')) > 0").count()
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up documents: two of 3,000 are Georgian, and 150 languages have one document each, in letters of their own.
+    georgian = "სიმღერა ისმის სახლში და ბავშვები ბაღში თამაშობენ"
+    rows = [(i, "the song is in a house with the children and it was there", "en", "web") for i in range(3000)]
+    rows += [(3000 + i, georgian, "ka", "web") for i in range(2)] + [(3002, georgian, "und", "web")]
+    own = {f"q{chr(97 + k // 26)}{chr(97 + k % 26)}": "".join(chr(0x4E00 + 40 * k + j % 37) for j in range(60)) for k in range(150)}
+    rows += [(4000 + k, text, name, "web") for k, (name, text) in enumerate(own.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    model = language.train(docs)
+    assert set(model.languages) == {"en", "ka", "und", *own} and model.languages.count("und") == 1
+    found = language.identify(docs.where("doc_id >= 2999"), model, "text", F.col("lang"), F.col("source"), F.lit(""), ["doc_id", "lang"])
+    assert all(r.language_id.language == ("ka" if r.doc_id == 3002 else r.lang) for r in found.collect())
+    assert language.keep_identified(docs).count() == len(rows)
+
+
 def test_empty_and_unlabelled_tables(spark, model, documents):
     empty = documents.limit(0)
     assert language.keep_identified(empty).count() == 0
