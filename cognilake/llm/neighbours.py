@@ -2,8 +2,9 @@
 
 Vectors are cut in two halves, each quantised with its own codebook; a pair of centroids is a cell.  Each
 query walks the cells in the order of the summed distance of its halves to the two centroids, with a heap,
-until the cells hold the share of all entries asked for.  The entries of those cells are then ranked by
-exact cosine on the original vectors.
+until the cells hold the share asked for both of all entries and of all different vectors, so a large group of
+copies does not end the walk early.  The entries of those cells are then ranked by exact cosine on the original
+vectors.
 
 Entries and queries meet in blocks of bounded size: small cells share a block, a large one is split over
 several, and many queries are dealt over several groups.  Each block returns its best entries per query.
@@ -29,7 +30,7 @@ from cognilake.session import cut_lineage
 
 #: Vectors that the codebooks are fitted to, centroids per half, and rows per block of entries or queries.
 SAMPLE, CENTROIDS, BLOCK = 20_000, 32, 4096
-#: Share of the entries whose cells a query visits; higher finds more true neighbours and costs more.
+#: Share of the entries, and of the different vectors, whose cells a query visits; higher finds more true neighbours and costs more.
 VISITED = 0.6
 #: Scores computed at once.
 SCORES = 1 << 21
@@ -43,6 +44,12 @@ def usable(vectors: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[good], values[good]
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """A number per vector that is the same for vectors that point the same way."""
+    unit = np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * 1e6).astype(np.int64)
+    return (unit * np.random.default_rng(1).integers(-1 << 63, (1 << 63) - 1, unit.shape[1])).sum(1)
+
+
 def cosines(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """Cosine of each query with each entry, summed in the same order for every pair, so copies score alike."""
     total = np.zeros((len(queries), len(entries)))
@@ -84,17 +91,18 @@ class MultiIndex:
         left, right = (self.distances(p, b).argmin(1) for p, b in zip(self.halves(vectors), self.books))
         return left * len(self.books[1]) + right
 
-    def walk(self, vector: np.ndarray, counts: np.ndarray, wanted: float) -> list[int]:
-        """Cells in order of summed distance until they hold ``wanted`` entries."""
+    def walk(self, vector: np.ndarray, counts: np.ndarray, share: float) -> list[int]:
+        """Cells in order of summed distance until they hold ``share`` of each row of ``counts`` (kind, cell)."""
         left, right = (self.distances(p, b)[0] for p, b in zip(self.halves(vector[None]), self.books))
         rows, columns = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
-        heap, visited, held = [(left[rows[0]] + right[columns[0]], 0, 0)], [], 0
-        while heap and held < wanted:
+        heap, visited = [(left[rows[0]] + right[columns[0]], 0, 0)], []
+        held, wanted = np.zeros(len(counts), np.int64), share * counts.sum(1)
+        while heap and (held < wanted).any():
             _, i, j = heapq.heappop(heap)
             cell = int(rows[i]) * len(right) + int(columns[j])
-            if counts[cell]:
+            if counts[0, cell]:
                 visited.append(cell)
-                held += counts[cell]
+                held += counts[:, cell]
             # Each pair is pushed once: down the first column, and to the right in every row.
             if j == 0 and i + 1 < len(rows):
                 heapq.heappush(heap, (left[rows[i + 1]] + right[columns[0]], i + 1, 0))
@@ -174,14 +182,17 @@ def nearest(table: DataFrame, is_query: Column, neighbours: int = 5, vec_id: str
         for batch in batches:
             good, values = usable(batch.column("vector"), dims)
             kept = batch.take(pa.array(good))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(own.cells(values), pa.int32())], ["id", "vector", "asks", "cell"])
-
-    entries = cut_lineage(rows.mapInArrow(place, "id long, vector array<double>, asks boolean, cell int"))
-    counts, asking = np.zeros(centroids**2, np.int64), 0
-    for r in entries.groupBy("cell").agg(F.count("*").alias("n"), F.count_if("asks").alias("asks")).collect():
-        counts[r.cell], asking = r.n, asking + r.asks
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(own.cells(values), pa.int32()),
+                                              pa.array(directions(values))], ["id", "vector", "asks", "cell", "direction"])
+
+    placed = cut_lineage(rows.mapInArrow(place, "id long, vector array<double>, asks boolean, cell int, direction long"))
+    counts, different, asking = np.zeros(centroids**2, np.int64), np.zeros(centroids**2, np.int64), 0
+    ways = placed.groupBy("cell", "direction").agg(F.count("*").alias("n"), F.count_if("asks").alias("asks"))
+    for r in ways.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("ways"), F.sum("asks").alias("asks")).collect():
+        counts[r.cell], different[r.cell], asking = r.n, r.ways, asking + r.asks
+    entries = placed.drop("direction")
     layout, groups = Layout(counts, block), asking // block + 1
-    planned = share(table.sparkSession, (index, layout, counts))
+    planned = share(table.sparkSession, (index, layout, np.stack([counts, different])))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, own, _ = planned()
@@ -196,7 +207,7 @@ def nearest(table: DataFrame, is_query: Column, neighbours: int = 5, vec_id: str
             if len(batch):
                 values = np.asarray(batch.column("vector").flatten()).reshape(len(batch), -1)
                 to = [(row, b, c) for row, v in enumerate(values)
-                      for b, c in blocks.blocks(own.walk(v, held, visited * held.sum())).items()]
+                      for b, c in blocks.blocks(own.walk(v, held, visited)).items()]
                 row, at, cells = zip(*to)
                 kept = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([kept.column("id"), kept.column("vector"), pa.array(at, pa.int64()),

@@ -44,6 +44,19 @@ def test_recall_on_real_vectors(spark, data_dir):
     assert hits >= 0.9 * sum(map(len, true.values()))
 
 
+def test_many_copies_do_not_end_the_search_early(spark):
+    # A third of the rows are copies, in two lengths, of a vector that every query lies close to.
+    draw = np.random.default_rng(4)
+    others = draw.normal(size=(1200, 8))
+    rows = [*others.tolist(), *([x * (1 + i % 2) for x in others[0].tolist()] for i in range(600))]
+    rows += (others[0] + draw.normal(size=(20, 8)) / 4).tolist()
+    table = spark.createDataFrame([(i, v, 1, "") for i, v in enumerate(rows)], TABLE)
+    # With more neighbours asked for than there are copies, the result shows how many other vectors were ranked.
+    found = found_by_query(neighbours.nearest(table, F.col("vec_id") >= 1800, neighbours=len(rows)))
+    seen = [sum(j < 1200 or j >= 1800 for _, j in found[i]) for i in range(1800, 1820)]
+    assert min(seen) >= neighbours.VISITED * 1219 - 1, seen
+
+
 def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 1, ""), (1, [0.0, 1.0], 1, ""), (2, None, 1, "")], TABLE)
     assert found_by_query(neighbours.nearest(table, F.col("vec_id") == 0)) == {0: [(-0.0, 1)]}
