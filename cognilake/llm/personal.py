@@ -2,10 +2,10 @@
 
 Fixed patterns find the plain forms.  A character-level tagger, trained on labelled lines that this module
 writes, adds forms that the patterns miss, such as national phone numbers or addresses with spaces.  It
-reads overlapping windows of the whole text.  A span that a window cuts off is left to the next window;
-what the windows report is reconciled over the text: equal spans merge and of overlapping ones the longest
-stays.  Pattern matches always stay.  Every span must hold an at sign or at least four digits, so windows
-without either need no decoding.
+reads overlapping windows of the whole text.  Each character has its tag from the window in which it lies most
+central, and spans are read from the tags of the whole text, so no window cuts one off.  Pattern matches always
+stay.  Every span must hold an at sign or at least four digits, so only windows with either, and those beside
+an at sign, need decoding.
 
 Defined results for odd input: null and empty texts have no spans; positions count code points.
 """
@@ -33,10 +33,12 @@ _PATTERNS = {"ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}"), "card": re.c
              "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]")}
 _DIGITS = re.compile("[0-9]")
 
-#: Characters per window, and how far the next window starts from the last.
-WINDOW, STRIDE = 64, 32
+#: Characters per window of the training lines.
+WINDOW = 64
+#: Characters per window that is read, and how far the next one starts from the last.
+READ, STRIDE = 256, 128
 #: Windows decoded at once.
-WINDOWS = 4096
+WINDOWS = 1024
 
 
 def _luhn(digits: list[str]) -> bool:
@@ -149,30 +151,41 @@ def trained_tagger(lines: int = 400, steps: int = 450) -> Tagger:
 
 
 def tag_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, str]]]:
-    """Spans that the tagger finds in each text, reconciled over its windows."""
-    windows, places, found = [], [], [set() for _ in texts]
+    """Spans that the tagger finds in each text, read from the joined tags of its windows."""
+    windows, places, joined = [], [], [np.zeros(len(text), np.int8) for text in texts]
     for number, text in enumerate(texts):
         codes = symbols(text)
-        count = max(0, -(-(len(codes) - WINDOW) // STRIDE)) + 1
-        padded = np.zeros((count - 1) * STRIDE + WINDOW, np.int64)
+        count = max(0, -(-(len(codes) - READ) // STRIDE)) + 1
+        padded = np.zeros((count - 1) * STRIDE + READ, np.int64)
         padded[:len(codes)] = codes
-        view = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
-        worth = np.flatnonzero((view == 64).any(1) | ((view == 48).sum(1) > 3))
+        view = np.lib.stride_tricks.sliding_window_view(padded, READ)[::STRIDE]
+        signs = np.pad((view == 64).any(1), 1)
+        worth = np.flatnonzero(signs[:-2] | signs[1:-1] | signs[2:] | ((view == 48).sum(1) > 3))
         windows.append(view[worth])
-        places += [(number, int(w) * STRIDE) for w in worth]
-    stacked = np.concatenate(windows) if places else np.zeros((0, WINDOW), np.int64)
+        near = np.diff(worth, prepend=-2, append=count + 1) == 1
+        places += zip([number] * len(worth), (worth * STRIDE).tolist(), near[:-1].tolist(), near[1:].tolist())
+    stacked, edge = np.concatenate(windows) if places else np.zeros((0, READ), np.int64), (READ - STRIDE) // 2
     for k in range(0, len(places), WINDOWS):
-        tags = tagger.decode(stacked[k:k + WINDOWS])
-        for window, row in zip(*(x.tolist() for x in np.nonzero((tags > 0) & (tags % 2 == 1)))):
-            (number, first), inner = places[k + window], tags[window, row] + 1
-            end = row + 1
-            while end < WINDOW and tags[window, end] == inner:
-                end += 1
-            text, kind = texts[number], KINDS[(inner - 1) // 2]
-            whole = (row > 0 or first == 0) and (end < WINDOW or first + WINDOW >= len(text))
-            if whole and holds(kind, text[first + row:first + end]):
-                found[number].add((first + row, min(first + end, len(text)), kind))
-    return [without_overlap(spans, []) for spans in found]
+        for (number, first, before, after), tags in zip(places[k:k + WINDOWS], tagger.decode(stacked[k:k + WINDOWS])):
+            # Half of what two windows share comes from each.
+            start, end = edge * before, READ - edge * after
+            own = joined[number][first + start:first + end]
+            own[:] = tags[start:start + len(own)]
+    return [_read_tags(text, tags) for text, tags in zip(texts, joined)]
+
+
+def _read_tags(text: str, tags: np.ndarray) -> list[tuple[int, int, str]]:
+    """Spans of a text with a tag per character: an odd tag opens a span, the next even one goes on with it."""
+    spans, starts = [], np.flatnonzero(tags % 2 == 1)
+    changes = np.append(np.flatnonzero(np.diff(tags)) + 1, len(tags))
+    for start in starts.tolist():
+        end, inner = start + 1, tags[start] + 1
+        if end < len(tags) and tags[end] == inner:
+            end = int(changes[np.searchsorted(changes, end, side="right")])
+        kind = KINDS[(inner - 1) // 2]
+        if holds(kind, text[start:end]):
+            spans.append((start, end, kind))
+    return spans
 
 
 def without_overlap(spans: set, fixed: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:

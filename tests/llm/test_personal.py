@@ -61,5 +61,14 @@ def test_added_span_is_found_once_across_windows():
         assert [text[a:b] for a, b, _ in added] == ["(386) 555-3733"], shift
 
 
+def test_long_addresses_are_found_at_every_place():
+    tagger = personal.trained_tagger()
+    # Made-up addresses of 40 and 71 characters, with spaces that the patterns do not know.
+    for address in ("maria.lopez @ garden-flowers.example.net", "benedict.oscar.hartmann.silva @ letters.department.university-north.org"):
+        texts = ["nan eto " * 40 + "x" * shift + f" write to {address}, then " + "tion ano " * 40 for shift in range(personal.STRIDE)]
+        added = personal.find_spans(pa.array(texts), tagger)[1]
+        assert [[t[a:b] for a, b, _ in spans] for t, spans in zip(texts, added)] == [[address]] * len(texts)
+
+
 def test_empty_table(spark):
     assert personal.find_personal_data(spark.createDataFrame([], DOCS), name="found").count() == 0
