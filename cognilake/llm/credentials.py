@@ -35,9 +35,14 @@ _CANDIDATE = re.compile(f"(?<![{_KEY_LETTERS}])[{_KEY_LETTERS}]{{{WINDOW},}}")
 #: Character classes with the entropy in bits that windows of random strings of the class exceed.
 CLASSES = [(re.compile(f"[{letters}]{{{WINDOW},}}"), bits) for letters, bits in
            [("0-9a-f", 2.9), ("0-9A-F", 2.9), ("0-9a-z", 3.5), ("0-9A-Z", 3.5), (_KEY_LETTERS, 3.75)]]
+#: Letters written like words: in one case, or capitals that open words, with a short acronym at either end.  A long
+#: run in one case with five consonant sounds in a row is none; an h is often mute.
+_WORD = (f"(?!(?=[A-Z]?[a-z]{{{WINDOW}}}|[A-Z]{{{WINDOW}}})[A-Za-z]*?(?i:(?>sch|[cpst]h|ck|pf|[bcdfgjklmnpqrstvwxz]){{5}}))"
+         "(?:[a-z]+|[A-Z]+|(?:[A-Z]{2,5}|[a-z]+)?(?:[A-Z][a-z]{2,})+(?:[A-Z]{2,5})?|[A-Z][a-z])")
+_PART = f"(?>(?:{_WORD}|[0-9]{{1,8}})(?![A-Za-z0-9]))"
 #: Harmless forms: words and short numbers joined by signs, UUIDs, and fillers.
-ALLOWED = (re.compile(r"(?:[A-Za-z]+|[0-9]{1,8})(?:[-_/=+]+(?:[A-Za-z]+|[0-9]{1,8}))*[-_/=+]*"),
-           re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"), re.compile(r"(?i).*(?:example|placeholder|x{6}).*"))
+ALLOWED = (re.compile(f"{_PART}(?:[-_/=+]++{_PART})*+[-_/=+]*"),
+           re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"), re.compile(r"(?i).*(?:example|placeholder|x{6}|abcdefgh).*"))
 
 _HEX_BYTE, _KEY_BYTE = np.zeros(256, bool), np.zeros(256, bool)
 _HEX_BYTE[[*range(48, 58), *range(97, 103)]] = True
@@ -55,7 +60,8 @@ def in_order(spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-_TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
+#: A window holds one character more for a moment, while the next one enters.
+_TERM = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 2))]
 
 
 def random_stretches(text: str, least: float) -> list[tuple[int, int]]:
@@ -96,13 +102,12 @@ def entropy_spans(text: str, allowed: tuple[re.Pattern, ...] = ALLOWED) -> list[
 
 
 def _worth_reading(texts: pa.Array) -> np.ndarray:
-    """Rows with a secret's name, 16 hexadecimal characters in a row, or a candidate with a digit."""
+    """Rows with a secret's name, 16 hexadecimal characters in a row, or a candidate."""
     data, offsets = text_bytes(texts)
     named = np.asarray(pc.fill_null(pc.match_substring_regex(texts, _NAMES), False).to_numpy(zero_copy_only=False), bool)
-    digits = np.concatenate([[0], np.cumsum((data >= 48) & (data < 58))])
-    for inside, least, number in ((_HEX_BYTE, 16, 0), (_KEY_BYTE, WINDOW, 1)):
+    for inside, least in ((_HEX_BYTE, 16), (_KEY_BYTE, WINDOW)):
         starts, ends, rows = split_words(data, offsets, inside)
-        named[rows[(ends - starts >= least) & (digits[ends] - digits[starts] >= number)]] = True
+        named[rows[ends - starts >= least]] = True
     return np.flatnonzero(named)
 
 
