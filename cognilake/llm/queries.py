@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cognilake.llm import credentials, decontaminate, language, likelihood, neighbours, personal, repeats, sentencepieces, simhash
+from cognilake.llm import credentials, decontaminate, language, likelihood, neighbours, packing, personal, repeats, sentencepieces, simhash
+from cognilake.llm.batches import annotate
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -91,3 +97,20 @@ def text_likelihood(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes that occur elsewhere too."""
     return repeats.remove_repeats(read(spark, base, "documents"), size=200).drop("kept")
+
+
+def _ids_crc32(lists: pa.Array) -> list:
+    """Checksum of each list of token ids as unsigned 32-bit numbers, lowest byte first."""
+    ids, edges = lists.flatten().to_numpy().astype("<u4"), [0, *lists.value_lengths().to_numpy().cumsum().tolist()]
+    return [pa.array([zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())]
+
+
+def packed_documents(spark: SparkSession, base: str, tokenizer: str | None = None, length: int = 2048) -> DataFrame:
+    """Where every document's tokens stand when all documents are packed into sequences of at most ``length`` tokens."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read(spark, base, "documents"), tokenizer, length, keep=["doc_id"])
+    pieces = pieces.select("doc_id", "token_piece.*").withColumn("length", F.size("ids").cast("long"))
+    digest = T.StructType([T.StructField("crc32", T.LongType())])
+    rows = annotate(pieces, "ids", lambda: _ids_crc32, digest, "ids_digest", keep=["doc_id", "piece", "start", "length"])
+    packed = packing.pack(rows, "length", tokens=length)
+    return packed.select("doc_id", "piece", "start", "length", F.col("ids_digest.crc32").alias("ids_crc32"), "packed.*")
