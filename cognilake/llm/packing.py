@@ -15,11 +15,14 @@ capacity by itself has a sequence of its own; a null length counts as 0; equal r
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,35 +30,68 @@ from pyspark.sql import types as T
 from cognilake.llm.batches import annotate, free_name, share, stored, text_bytes
 from cognilake.llm.words import SPACED, split_words
 
-#: Pieces packed together in one task.
-GROUP = 50_000
+#: Pieces packed together in one task, and words that a tokenizer keeps before it starts anew.
+GROUP, KNOWN = 50_000, 1_000_000
+#: Words of one run of letters and at most one punctuation mark, which is a part of its own.
+PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[,.;:!?]?$"
 
 
-def word_ids(tokenizer: str, end: int) -> Callable[[pa.Array], list]:
-    """Function from texts to their token ids and the end token, for tokenizers that drop white space.
+class WordTokenizer:
+    """Token ids of texts, for tokenizers that drop white space.
 
-    Such a tokenizer treats each word by itself, so every different word of a batch is tokenised once.
+    Such a tokenizer treats each word by itself, so a word is tokenised once and then looked up.
     """
-    from tokenizers import Tokenizer
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-    model = Tokenizer.from_str(tokenizer)
 
-    def encode(texts: pa.Array) -> list:
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
+        self.model = Tokenizer.from_str(tokenizer)
+        # Where words end in a token of their own kind, many can be tokenised in one go.
+        mark = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.model.get_vocab_size(), bool)
+        self.last[[i for word, i in self.model.get_vocab().items() if mark and word.endswith(mark)]] = True
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Places of the different ``words`` in ``self.ids``."""
+        if len(self.words) > KNOWN:
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        plain = pc.match_substring_regex(new, PLAIN) if self.last.any() else pa.array(np.zeros(len(new), bool))
+        simple, others = new.filter(plain), new.filter(pc.invert(plain))
+        listed = simple.to_pylist()
+        coded = self._encode([" ".join(listed[k:k + 256]) for k in range(0, len(listed), 256)])
+        ids = np.fromiter(chain.from_iterable(coded), np.int32)
+        parts = np.cumsum(1 + np.asarray(pc.match_substring_regex(simple, "[,.;:!?]$"), np.int64))
+        edges = np.concatenate([[0], np.flatnonzero(self.last[ids])[parts - 1] + 1])
+        self.words = pa.concat_arrays([self.words, simple, others])
+        self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids)),
+                                     pa.array(self._encode(others.to_pylist()), self.ids.type)])
+        return pc.index_in(words, self.words)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [coded.ids for coded in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array, end: int) -> list:
+        """The ids of each text and the token ``end``."""
         data, offsets = text_bytes(texts)
         starts, ends, row = split_words(data, offsets, SPACED)
-        places = np.concatenate([[0], np.cumsum(ends - starts)])
-        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data[SPACED[data]].tobytes()))
-        coded = words.dictionary_encode()
-        known = [w.ids for w in model.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        ids = pa.array([*known, [end]], pa.list_(pa.int32()))
+        places = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data[SPACED[data]].tobytes())).dictionary_encode()
+        ids = self.look_up(words.dictionary).take(words.indices)
         # The end token stands after the last word of each text.
-        after = np.searchsorted(row, np.arange(len(texts)), side="right")
-        order = np.insert(np.asarray(coded.indices, np.int64), after, len(known))
-        size = np.concatenate([[0], np.cumsum(np.array([*map(len, known), 1], np.int64)[order])])
+        known, after = pa.concat_arrays([self.ids, pa.array([[end]], self.ids.type)]), np.searchsorted(row, np.arange(len(texts)), side="right")
+        order = np.insert(np.asarray(ids, np.int64), after, len(self.ids))
+        found = known.take(pa.array(order))
+        size = np.concatenate([[0], np.cumsum(found.value_lengths())])
         edges = np.concatenate([[0], size[after + np.arange(len(texts)) + 1]])
-        return [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), ids.take(pa.array(order)).flatten())]
+        return [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), found.flatten())]
 
-    return encode
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(tokenizer: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which keeps its known words from task to task."""
+    return WordTokenizer(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -67,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0, tex
         model = share(docs.sparkSession, file.read())
     fields = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))])
     name, kept = free_name(docs, "token_piece"), docs.columns if keep is None else keep
-    coded = annotate(docs, text, lambda: word_ids(model(), end), fields, name, keep)
+    coded = annotate(docs, text, lambda: partial(worker_tokenizer(model()).encode, end=end), fields, name, keep)
     ids = F.col(name)["ids"]
     cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(ids) - 1) / length).cast("int")), lambda i: F.struct(
         i.alias("piece"), (i * length).cast("long").alias("start"), F.slice(ids, i * length + 1, length).alias("ids")))

@@ -52,9 +52,20 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_words_are_forgotten_when_there_are_too_many(tokenizer, monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "KNOWN", 3)
+    with open(tokenizer, encoding="utf-8") as file:
+        words, model = packing.WordTokenizer(file.read()), Tokenizer.from_file(tokenizer)
+    for texts in (["one two", "", "two three four"], ["five"], ["one five two"], [None]):
+        expected = [[*model.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+        assert words.encode(packing.pa.array(texts, "string"), 7)[0].to_pylist() == expected
+        assert len(words.words) <= 5
+
+
 def test_pieces_and_sequences(spark, tokenizer):
     from tokenizers import Tokenizer
-    texts = ["", None, " \t\n", "It's 12 o'clock, naïve CAFÉ Σίσυφος é ́x", "<|endoftext|> a<|endoftext|>b", "word " * 70, "x" * 300, "same", "same"]
+    texts = ["", None, " \t\n", "It's 12 o'clock, naïve CAFÉ Σίσυφος é ́x", "<|endoftext|> a<|endoftext|>b", "word " * 70, "Ends. here, (not) here;; été! don't; a, b ß? ×× É́.", "x" * 300, "same", "same"]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id int, text string, packed string, ROW int")
     pieces = packing.token_pieces(docs, tokenizer, length=32).selectExpr("*", "size(token_piece.ids) AS length")
     result = packing.pack(pieces, "length", tokens=32, group=4)
