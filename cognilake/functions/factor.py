@@ -1,132 +1,121 @@
-"""One-factor model fitted by full-information maximum likelihood from missingness-pattern statistics.
-
-Users who observe the same subset of a variable set form a pattern.  The FIML likelihood and
-the EM expectations are linear or quadratic in each user's observed values, so per pattern it is
-enough to know the count ``n``, the sums ``S`` and the cross-products ``SS`` of the observed
-values.  These statistics are built by Spark; this module only iterates on them, so a fit costs
-the same for a hundred users or a hundred million.
-
-Model: x = nu + lambda f + e, f ~ N(0, 1), e ~ N(0, diag(psi)).  With Sigma = diag(psi) +
-lambda lambda', the Sherman-Morrison identity gives, for the observed part o of a user,
-E[f | x_o] = c w'(x_o - nu_o) and Var[f | x_o] = c, where w = lambda_o / psi_o and
-c = 1 / (1 + sum(lambda_o^2 / psi_o)).  Everything below is vectorised over patterns.
+"""One-factor models with missing cells, fitted by full-information maximum likelihood from sums over users.
+
+Model: x = nu + lambda f + e, f ~ N(0, 1), e ~ N(0, diag(psi)).  For a user with observed variables o, the factor
+has mean m = sum(lambda (x - nu) / psi) / a and variance 1 / a given the data, with a = 1 + sum(lambda^2 / psi), both over o.
+The EM update of a variable is the regression of its values on the factor, which needs six sums over the users who
+have it.  ``expect`` computes those that depend on the parameters for any block of users, so blocks
+can be added up wherever they lie; ``fit`` iterates on the sums alone.
+
+All models are handled at once as matrices with a row per model and a column per variable of the pool.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
 _LOG_2PI = math.log(2 * math.pi)
+#: Columns of ``expect`` for a whole model: sums of the factor's mean and second moment, and the likelihood's data term.
+MODEL_SUMS = 3
+
+
+def totals(x: np.ndarray, seen: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums that no parameter changes: count, sum and sum of squares per variable; users with any variable per model."""
+    return np.stack([seen.sum(0), x.sum(0), (x * x).sum(0)]), (seen @ members.T > 0).sum(0).astype(float)
 
 
-class _Batch:
-    """Pattern statistics of B models with the same variable count, padded to a common pattern count.
+def expect(x: np.ndarray, seen: np.ndarray, members: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Sums over a block of users, (models, 3 p + ``MODEL_SUMS``).
 
-    Padding patterns have n = 0 and no observed variable, so they add nothing to any sum.
+    ``x`` holds 0 and ``seen`` 0.0 where a cell is missing.  Per variable, over the users who have it: the factor's mean, its
+    second moment, and its mean times the value.
     """
+    nu, lam, psi = np.split(theta, 3, axis=1)
+    weight = members * lam / psi
+    a = 1.0 + seen @ (weight * lam).T
+    raw = x @ weight.T - seen @ (weight * nu).T
+    mean = raw / a
+    second = mean * mean + 1.0 / a
+    some = seen @ members.T > 0
+    whole = [np.where(some, mean, 0.0).sum(0), np.where(some, second, 0.0).sum(0), (np.log(a) - raw * mean).sum(0)]
+    return np.concatenate([mean.T @ seen, second.T @ seen, mean.T @ x, np.stack(whole, axis=1)], axis=1)
 
-    def __init__(self, n, mask, s, ss):
-        self.n = n.astype(float)
-        self.mask = mask.astype(float)
-        self.miss = 1.0 - self.mask
-        self.s, self.ss = s, ss
-        self.total = self.n.sum(1)
-        self.ss_diag = np.einsum("bgjj->bgj", ss)
-        self.k_obs = self.mask.sum(2)
-
-    def step(self, nu, lam, psi, floor):
-        """One EM step for every model; returns new (nu, lam, psi) and the log-likelihood at the old ones."""
-        n, mask, miss, s, ss = self.n, self.mask, self.miss, self.s, self.ss
-        nu_, lam_, psi_ = nu[:, None, :], lam[:, None, :], psi[:, None, :]
-        num = mask * nu_
-        w = mask * (lam_ / psi_)
-        c = 1.0 / (1.0 + (w * lam_).sum(2))
-        ss_w = np.einsum("bgij,bgj->bgi", ss, w)
-        s_w = (s * w).sum(2)
-        nu_w = (num * w).sum(2)
-        # w' SSc w with SSc = SS - s nu' - nu s' + n nu nu' (observed block)
-        wsw = (ss_w * w).sum(2) - 2 * s_w * nu_w + n * nu_w ** 2
-        sc_diag = self.ss_diag - 2 * s * num + n[..., None] * num ** 2
-        logdet = (mask * np.log(psi_)).sum(2) - np.log(c)
-        quad = (sc_diag / psi_).sum(2) - c * wsw
-        ll = -0.5 * (n * (self.k_obs * _LOG_2PI + logdet) + quad).sum(1)
-        sum_b = c * (s_w - n * nu_w)
-        sum_b2 = c ** 2 * wsw + n * c
-        xb = c[..., None] * (ss_w - s * nu_w[..., None])
-        t_f, t_ff = sum_b.sum(1)[:, None], sum_b2.sum(1)[:, None]
-        sb, sb2, nn = sum_b[..., None], sum_b2[..., None], n[..., None]
-        t_x = s.sum(1) + (miss * (nn * nu_ + lam_ * sb)).sum(1)
-        t_xf = xb.sum(1) + (miss * (nu_ * sb + lam_ * sb2)).sum(1)
-        t_xx = self.ss_diag.sum(1) + (miss * (nn * nu_ ** 2 + 2 * nu_ * lam_ * sb + lam_ ** 2 * sb2
-                                              + nn * psi_)).sum(1)
-        total = self.total[:, None]
-        det = total * t_ff - t_f ** 2
-        nu1 = (t_ff * t_x - t_f * t_xf) / det
-        lam1 = (total * t_xf - t_f * t_x) / det
-        psi1 = np.maximum((t_xx - nu1 * t_x - lam1 * t_xf) / total, floor)
-        return nu1, lam1, psi1, ll
-
-
-def one_factor_fiml_batch(n: np.ndarray, mask: np.ndarray, s: np.ndarray, ss: np.ndarray,
-                          max_iter: int = 200, tol: float = 1e-5) -> dict:
-    """EM for B one-factor models with missing cells at once, accelerated by SQUAREM (Varadhan & Roland 2008).
-
-    Shapes: ``n`` (B, G) users per pattern, ``mask`` (B, G, k) observed flags, ``s`` (B, G, k)
-    sums of observed values (0 where missing), ``ss`` (B, G, k, k) cross-products (0 outside the
-    observed block).  Each model iterates on its own and stops when no parameter moves by more
-    than ``tol`` in a cycle; a stopped model is frozen while the others go on, so every result is
-    the one the model would get alone.  Returns arrays: loadings (each oriented to a positive
-    sum), intercepts, uniquenesses (B, k), and log-likelihood, cycles and convergence flags (B,).
+
+def _update(members, cells, users, floor, theta, sums):
+    """One EM step with a free factor scale, which is then taken into the loadings (Liu, Rubin & Wu 1998).
+
+    Returns the new parameters and the log-likelihood at the old ones.
     """
-    batch = _Batch(n, mask, s, ss)
-    b, k = mask.shape[0], mask.shape[2]
-    n_obs = (batch.mask * batch.n[..., None]).sum(1)
-    mean = np.divide(s.sum(1), n_obs, out=np.zeros((b, k)), where=n_obs > 0)
-    second = np.divide(batch.ss_diag.sum(1), n_obs, out=np.ones((b, k)), where=n_obs > 0)
-    var = np.maximum(second - mean ** 2, 1e-6)
+    p = members.shape[1]
+    n, sx, sxx = cells
+    f, ff, xf = sums[:, :p], sums[:, p:2 * p], sums[:, 2 * p:3 * p]
+    nu, psi = theta[:, :p], theta[:, 2 * p:]
+    squares = sxx - 2 * nu * sx + n * nu**2
+    loglik = -0.5 * ((members * (n * (_LOG_2PI + np.log(psi)) + squares / psi)).sum(1) + sums[:, 3 * p + 2])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        lam1 = (n * xf - sx * f) / (n * ff - f**2)
+        nu1 = (sx - lam1 * f) / n
+        psi1 = np.maximum((sxx - nu1 * sx - lam1 * xf) / n, floor)
+        mean = sums[:, 3 * p] / users
+        scale = np.sqrt(np.maximum(sums[:, 3 * p + 1] / users - mean**2, 1e-12))
+        made = [nu1 + lam1 * mean[:, None], lam1 * scale[:, None], psi1]
+    usable = members & (n > 0) & np.isfinite(lam1)
+    return np.concatenate([np.where(usable, new, old) for new, old in zip(made, np.split(theta, 3, axis=1))], axis=1), loglik
+
+
+def fit(members: np.ndarray, cells: np.ndarray, users: np.ndarray, sums_at: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        max_iter: int = 200, tol: float = 1e-5) -> dict:
+    """Fit every model by EM, accelerated by SQUAREM (Varadhan & Roland 2008).
+
+    ``members`` (models, variables) tells each model's variables, ``cells`` and ``users`` are ``totals`` over all users, and
+    ``sums_at(models, theta)`` gives ``expect`` over all users for some of the models.  Each model stops when
+    no parameter moves by more than ``tol`` in a step, or after ``max_iter`` cycles.  Loadings have a positive sum.
+    """
+    b, p = members.shape
+    n = np.maximum(cells[0], 1)
+    mean = cells[1] / n
+    var = np.maximum(cells[2] / n - mean**2, 1e-6)
     floor = 1e-4 * var
-    theta = np.concatenate([mean, np.sqrt(0.5 * var), 0.5 * var], axis=1)
-    lower = np.concatenate([np.full((b, 2 * k), -np.inf), floor], axis=1)
+    row = np.concatenate([mean, np.sqrt(0.5 * var), 0.5 * var])
+    theta = np.where(np.tile(members, 3), row, np.repeat([0.0, 0.0, 1.0], p))
+    lower = np.concatenate([np.full(2 * p, -np.inf), floor])
+    done, cycles, loglik = np.zeros(b, bool), np.zeros(b, np.int64), np.full(b, np.nan)
 
-    def em(t):
-        nu1, lam1, psi1, ll = batch.step(t[:, :k], t[:, k:2 * k], t[:, 2 * k:], floor)
-        return np.concatenate([nu1, lam1, psi1], axis=1), ll
+    def step(models, at):
+        return _update(members[models], cells, users[models], floor, at, sums_at(models, at))
 
-    done = np.zeros(b, dtype=bool)
-    cycles = np.zeros(b, dtype=np.int64)
     for _ in range(max_iter):
-        active = ~done
-        if not active.any():
+        active = np.flatnonzero(~done)
+        if not len(active):
             break
         cycles[active] += 1
-        t1, _ = em(theta)
-        t2, ll1 = em(t1)
-        r = t1 - theta
-        v = t2 - t1 - r
-        now_done = active & (np.abs(r).max(1) < tol)
-        nv = np.sqrt((v * v).sum(1))
-        alpha = np.where(nv > 0, -np.sqrt((r * r).sum(1)) / np.where(nv > 0, nv, 1.0), -1.0)
-        alpha = np.minimum(alpha, -1.0)[:, None]
-        jump = np.maximum(theta - 2 * alpha * r + alpha ** 2 * v, lower)
-        t3, ll_jump = em(jump)
-        better = np.isfinite(ll_jump) & (ll_jump >= ll1)
-        nxt = np.where(better[:, None], t3, t2)
-        nxt = np.where(now_done[:, None], t1, nxt)
-        theta = np.where(active[:, None], nxt, theta)
-        done |= now_done
-    _, ll = em(theta)
-    nu, lam, psi = theta[:, :k], theta[:, k:2 * k], theta[:, 2 * k:]
+        start = theta[active]
+        one, loglik[active] = step(active, start)
+        r = one - start
+        still = np.abs(r).max(1) < tol
+        theta[active], done[active[still]] = one, True
+        active, start, one, r = active[~still], start[~still], one[~still], r[~still]
+        if not len(active):
+            break
+        two, before = step(active, one)
+        v = two - one - r
+        size = np.sqrt((v * v).sum(1))
+        alpha = np.minimum(-np.sqrt((r * r).sum(1)) / np.where(size > 0, size, 1.0), -1.0)[:, None]
+        jump = np.where(np.tile(members[active], 3), np.maximum(start - 2 * alpha * r + alpha**2 * v, lower), two)
+        three, reached = step(active, jump)
+        better = np.isfinite(reached) & (reached >= before)
+        theta[active] = np.where(better[:, None], three, two)
+        loglik[active] = np.where(better, reached, before)
+    nu, lam, psi = np.split(theta, 3, axis=1)
     lam = np.where(lam.sum(1, keepdims=True) < 0, -lam, lam)
-    return {"loading": lam, "intercept": nu, "uniqueness": psi, "loglik": ll, "iterations": cycles,
-            "converged": done}
+    return {"loading": lam, "intercept": nu, "uniqueness": psi, "loglik": loglik, "iterations": cycles, "converged": done,
+            "users": users, "known": members & (cells[0] > 0), "at_bound": members & (psi <= floor)}
 
 
-def one_factor_fiml(n: np.ndarray, mask: np.ndarray, s: np.ndarray, ss: np.ndarray,
-                    max_iter: int = 200, tol: float = 1e-5) -> dict:
-    """One model: ``n`` (G,), ``mask`` (G, k), ``s`` (G, k), ``ss`` (G, k, k); see ``one_factor_fiml_batch``."""
-    res = one_factor_fiml_batch(n[None], mask[None], s[None], ss[None], max_iter=max_iter, tol=tol)
-    return {"loading": res["loading"][0], "intercept": res["intercept"][0], "uniqueness": res["uniqueness"][0],
-            "loglik": float(res["loglik"][0]), "iterations": int(res["iterations"][0]),
-            "converged": bool(res["converged"][0])}
+def scores(x: np.ndarray, seen: np.ndarray, members: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Regression factor score of each user on each model, and the number of its variables that the user has."""
+    nu, lam, psi = np.split(theta, 3, axis=1)
+    weight = members * lam / psi
+    return (x @ weight.T - seen @ (weight * nu).T) / (1.0 + seen @ (weight * lam).T), seen @ members.T

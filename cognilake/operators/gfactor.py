@@ -7,25 +7,26 @@ two halves' scores (agreement) and each score with the criterion (validity).  A
 of the data, with each variable shuffled across the users who have it, gives the no-structure
 baseline.
 
-Scale: every step is a Spark aggregate or join keyed by user or by variable set.  The fits run
-on missingness-pattern sufficient statistics (see ``cognilake.functions.factor``), folded per
-user partition and summed per set and pattern, so no set ever gathers its users in one task.
-The variable-set table is bounded by the variable catalog (sets x set size), not by the data,
-and is the only thing broadcast or shipped with the Python functions.
+Scale: every step is a Spark aggregate or join keyed by user or by variable set.  The fits iterate on sums over
+users (see ``cognilake.functions.factor``), which every partition adds up for its own users, so no set ever gathers its
+users in one task.  The variable sets and their parameters are bounded by the variable catalog (sets x set size), not by the
+data; only they pass through the driver.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cognilake.functions.factor import one_factor_fiml_batch
+from cognilake.functions import factor
 from cognilake.functions.stats import safe_corr
 from cognilake.operators.ranking import positions
-from cognilake.session import stage_small
+from cognilake.session import cut_lineage
 
 #: Abbreviation of the reasoning task held out as the criterion.
 CRITERION_TASK = "MatLogic"
@@ -98,185 +99,201 @@ def permute_within_variables(z: DataFrame, seed: int = 1) -> DataFrame:
     return by_hash.join(by_user, ["game_index", "i"]).select("user_id", "game_index", "z")
 
 
-_STATS_SCHEMA = T.StructType([
-    T.StructField("set_id", T.IntegerType()), T.StructField("pattern", T.BinaryType()),
-    T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),
-    T.StructField("ss", T.ArrayType(T.DoubleType())),
-])
-
-
-def _fold_patterns(set_cols: list[np.ndarray], width: int, flush_at: int = 200_000):
-    """Per partition of user vectors: n, sums and cross-products per (set, missingness pattern)."""
-
-    def fold(batches):
-        acc: dict[tuple[int, bytes], list] = {}
-
-        def emit():
-            rows = [(sid, pat, n, s.tolist(), ss.ravel().tolist()) for (sid, pat), (n, s, ss) in acc.items()]
-            acc.clear()
-            return pd.DataFrame(rows, columns=["set_id", "pattern", "n", "s", "ss"])
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.array([np.asarray(v, dtype=float) for v in pdf["vec"]]).reshape(len(pdf), width)
-            for sid, cols in enumerate(set_cols):
-                sub = x[:, cols]
-                seen = ~np.isnan(sub)
-                vals = np.where(seen, sub, 0.0)
-                patterns, codes = np.unique(np.packbits(seen, axis=1), axis=0, return_inverse=True)
-                for code, pattern in enumerate(patterns):
-                    if not pattern.any():
-                        continue
-                    rows = vals[codes.ravel() == code]
-                    key = (sid, pattern.tobytes())
-                    part = acc.get(key)
-                    if part is None:
-                        acc[key] = [len(rows), rows.sum(0), rows.T @ rows]
-                    else:
-                        part[0] += len(rows)
-                        part[1] += rows.sum(0)
-                        part[2] += rows.T @ rows
-            if len(acc) > flush_at:
-                yield emit()
-        if acc:
-            yield emit()
-
-    return fold
-
-
-def _sum_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Add up one set's per-partition partial statistics pattern by pattern.
-
-    A set's partial rows number at most (fold partitions x patterns), each k + k^2 values.
+#: Users up to which fits run on a broadcast copy of their vectors, models fitted together there, and users per matrix.
+LOCAL_USERS, MODELS, BATCH = 20_000, 50, 2048
+
+
+def user_vectors(z: DataFrame, names: list[str]) -> DataFrame:
+    """``(user_id, vec)``: each user's values in the order of ``names``, NaN where one is missing."""
+    index = z.sparkSession.createDataFrame([(v, i) for i, v in enumerate(names)], "game_index string, _pos int")
+    cells = z.where(F.col("z").isNotNull()).join(F.broadcast(index), "game_index")
+    own = cells.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("_pos", "z"))).alias("_m"))
+    return own.select("user_id", F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)),
+                                             lambda i: F.coalesce(F.col("_m")[i], F.lit(float("nan")))).alias("vec"))
+
+
+def _matrix(vectors: pa.Array, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values with 0 for missing cells, and 1 where a cell is there."""
+    x = np.asarray(vectors.flatten()).reshape(len(vectors), p)
+    seen = ~np.isnan(x)
+    return np.where(seen, x, 0.0), seen.astype(float)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], p: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for first in range(0, len(batch), BATCH):
+            yield _matrix(batch.column("vec").slice(first, BATCH), p)
+
+
+def _summed(users: DataFrame, work: Callable[[np.ndarray, np.ndarray], np.ndarray], p: int) -> DataFrame:
+    """``(cell, value)``: ``work`` (a matrix) added up over all users.
+
+    Each partition adds its users up first; then the partitions' cells are summed by their place in the matrix.
+    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for block in _blocks(batches, p):
+            made = work(*block)
+            total = made if total is None else total + made
+        if total is not None:
+            cell = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(total.ravel()[cell])], ["cell", "value"])
+
+    return users.select("vec").mapInArrow(fold, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+
+
+def _dense(sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    found, out = sums.toArrow(), np.zeros(shape)
+    out.ravel()[found["cell"].to_numpy()] = found["value"].to_numpy()
+    return out
+
+
+def fit_members(users: DataFrame, members: np.ndarray, max_iter: int = 200, local_users: int = LOCAL_USERS) -> dict:
+    """Fit one model per row of ``members`` (models, variables) to ``user_vectors``; see ``factor.fit``.
+
+    Up to ``local_users`` users are sent to all tasks, and each task fits some of the models.  With more, users stay
+    where they are: every EM step sends out the parameters and adds up sums per model and variable in Spark, so no task's
+    memory depends on the number of users.
     """
-    pdf = pdf.assign(pattern=pdf["pattern"].map(bytes)).sort_values("pattern", kind="stable")
-    codes = pdf["pattern"].map(bytes).to_numpy()
-    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-    s = np.add.reduceat(np.stack(pdf["s"].map(np.asarray)), starts, axis=0)
-    ss = np.add.reduceat(np.stack(pdf["ss"].map(np.asarray)), starts, axis=0)
-    return pd.DataFrame({"set_id": pdf["set_id"].iloc[0], "pattern": codes[starts],
-                         "n": np.add.reduceat(pdf["n"].to_numpy(dtype=np.int64), starts),
-                         "s": list(s), "ss": list(ss)})
-
-
-_FIT_SCHEMA = ("set_id int, pos int, loading double, intercept double, uniqueness double, n_users long, "
-               "n_patterns int, loglik double, iterations int, converged boolean")
-
-
-def _fit_batch(sizes: dict[int, int], max_iter: int):
-    """Fit every set of one batch (sets of equal size) together; see ``one_factor_fiml_batch``."""
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        groups = list(pdf.groupby("set_id", sort=True))
-        k = sizes[int(groups[0][0])]
-        b, g_max = len(groups), max(len(g) for _, g in groups)
-        n = np.zeros((b, g_max))
-        mask = np.zeros((b, g_max, k), dtype=bool)
-        s = np.zeros((b, g_max, k))
-        ss = np.zeros((b, g_max, k, k))
-        for i, (_, g) in enumerate(groups):
-            rows = len(g)
-            packed = np.frombuffer(b"".join(map(bytes, g["pattern"])), np.uint8).reshape(rows, -1)
-            mask[i, :rows] = np.unpackbits(packed, axis=1, count=k)
-            n[i, :rows] = g["n"].to_numpy(dtype=float)
-            s[i, :rows] = np.stack(g["s"].map(np.asarray)).reshape(rows, k)
-            ss[i, :rows] = np.stack(g["ss"].map(np.asarray)).reshape(rows, k, k)
-        res = one_factor_fiml_batch(n, mask, s, ss, max_iter=max_iter)
-        out = []
-        for i, (sid, g) in enumerate(groups):
-            out.append(pd.DataFrame({
-                "set_id": int(sid), "pos": np.arange(k, dtype=np.int32), "loading": res["loading"][i],
-                "intercept": res["intercept"][i], "uniqueness": res["uniqueness"][i],
-                "n_users": int(n[i].sum()), "n_patterns": len(g), "loglik": float(res["loglik"][i]),
-                "iterations": int(res["iterations"][i]), "converged": bool(res["converged"][i])}))
-        return pd.concat(out, ignore_index=True)
-
-    return fit
-
-
-def fit_sets(z: DataFrame, sets: DataFrame, max_iter: int = 200, batch_size: int = 25) -> DataFrame:
-    """One-factor FIML fit per variable set: loading, intercept and uniqueness per set and variable.
-
-    ``z``: ``(user_id, game_index, z)``; ``sets``: ``sample_sets`` output.  Users are grouped into
-    one vector over the pooled variables (a user has one row per variable, so the group is
-    small); each partition folds its users into per-(set, pattern) statistics, which are summed
-    per set and pattern and fitted in batches of equal-size sets (one vectorised EM per batch).
+    spark, p = users.sparkSession, members.shape[1]
+    if users.count() <= local_users:
+        x, seen = _matrix(users.select("vec").toArrow()["vec"].combine_chunks(), p)
+        sent = spark.sparkContext.broadcast((x, seen, members))
+
+        def fit_some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            x, seen, members = sent.value
+            for batch in batches:
+                for first in batch.column("id").to_pylist():
+                    own = members[first:first + MODELS]
+                    made = factor.fit(own, *factor.totals(x, seen, own), lambda at, theta: factor.expect(x, seen, own[at], theta), max_iter)
+                    yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([pickle.dumps(made)])], ["first", "fits"])
+
+        parts = spark.range(0, len(members), MODELS, -(-len(members) // MODELS)).mapInArrow(fit_some, "first long, fits binary").collect()
+        made = [pickle.loads(r.fits) for r in sorted(parts)]
+        return {name: np.concatenate([m[name] for m in made]) for name in made[0]}
+
+    fixed = _dense(_summed(users, lambda x, seen: _pad(*factor.totals(x, seen, members)), p), (4, max(p, len(members))))
+
+    def sums_at(models: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        sent = spark.sparkContext.broadcast((members[models], theta))
+        try:
+            return _dense(_summed(users, lambda x, seen: factor.expect(x, seen, *sent.value), p), (len(models), 3 * p + factor.MODEL_SUMS))
+        finally:
+            sent.unpersist()
+
+    return factor.fit(members, fixed[:3, :p], fixed[3, :len(members)], sums_at, max_iter)
+
+
+def _pad(cells: np.ndarray, users: np.ndarray) -> np.ndarray:
+    """Both of ``factor.totals`` in one matrix."""
+    out = np.zeros((4, max(cells.shape[1], len(users))))
+    out[:3, :cells.shape[1]], out[3, :len(users)] = cells, users
+    return out
+
+
+def fit_sets(z: DataFrame, sets: DataFrame, max_iter: int = 200, local_users: int = LOCAL_USERS) -> DataFrame:
+    """One-factor fit per variable set: loading, intercept and uniqueness per set and variable.
+
+    ``z``: ``(user_id, game_index, z)``; ``sets``: ``sample_sets`` output, whose size the variable catalog bounds.
+    Variables of a set that no user has keep a null loading.
+    """
+    rows = sets.select(*SET_KEYS, "num_vars", "variable").toPandas()
+    schema = ("idx_size int, idx_rsmp int, id_pairs int, num_vars int, variable string, loading double, intercept double, "
+              "uniqueness double, at_bound boolean, n_users long, loglik double, iterations int, converged boolean")
+    if rows.empty:
+        return z.sparkSession.createDataFrame([], schema)
+    rows["model"] = rows.groupby(SET_KEYS).ngroup()
+    names, place = np.unique(rows["variable"].to_numpy(str), return_inverse=True)
+    members = np.zeros((rows["model"].max() + 1, len(names)), bool)
+    members[rows["model"], place] = True
+    users = cut_lineage(user_vectors(z, names.tolist()))
+    fits = fit_members(users, members, max_iter, local_users)
+    cell = (rows["model"].to_numpy(), place)
+    known = fits["known"][cell]
+    for name in ("loading", "intercept", "uniqueness"):
+        rows[name] = np.where(known, fits[name][cell], np.nan)
+    rows["at_bound"] = known & fits["at_bound"][cell]
+    for name in ("users", "loglik", "iterations", "converged"):
+        rows[name] = fits[name][cell[0]]
+    return z.sparkSession.createDataFrame(pa.Table.from_pandas(rows.drop(columns="model").rename(columns={"users": "n_users"}), preserve_index=False)).select(
+        *[F.col(f.split()[0]).cast(f.split()[1]) for f in schema.split(", ")])
+
+
+def fit_quality(fits: DataFrame) -> DataFrame:
+    """Fits, share converged and share of uniquenesses at the lower bound of the estimation, per set size."""
+    models = fits.groupBy("num_vars", *SET_KEYS).agg(F.first("converged").alias("converged"), F.count("loading").alias("n"),
+                                                     F.count_if("at_bound").alias("low"))
+    return models.groupBy("idx_size", "num_vars").agg(
+        F.count(F.lit(1)).alias("n_fits"), F.avg(F.col("converged").cast("double")).alias("share_converged"),
+        F.try_divide(F.sum("low").cast("double"), F.sum("n")).alias("share_at_bound"))
+
+
+def paired_scores(z: DataFrame, fits: DataFrame, criterion: DataFrame | None = None) -> DataFrame:
+    """Factor scores of every user on both halves of each draw: ``(idx_size, idx_rsmp, user_id, n1, g1, n2, g2, criterion)``.
+
+    A score uses the variables that the user has and is null without any.  Users are scored where they lie, by matrix products
+    with the fitted sets, and their ``criterion`` score is attached before, so that nothing is shuffled per user and set.
     """
     spark = z.sparkSession
-    sets = stage_small(sets.select(*SET_KEYS, "num_vars", "variable"))
-    set_ids = stage_small(sets.select(*SET_KEYS).distinct()
-                          .withColumn("set_id", F.row_number().over(Window.orderBy(*SET_KEYS)) - 1))
-    members = sets.join(set_ids, SET_KEYS).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("set_id").orderBy("variable")) - 1)
-    members = stage_small(members)
-    names = sorted({r.variable for r in members.select("variable").distinct().collect()})
-    where = {v: i for i, v in enumerate(names)}
-    by_set: dict[int, list[tuple[int, str]]] = {}
-    for r in members.select("set_id", "pos", "variable").collect():
-        by_set.setdefault(r.set_id, []).append((r.pos, r.variable))
-    set_cols = [np.array([where[v] for _, v in sorted(by_set[i])], dtype=np.int64) for i in range(len(by_set))]
-    sizes = {i: len(c) for i, c in enumerate(set_cols)}
-    # Sets of one size are fitted together, in batches of at most ``batch_size`` sets.
-    keys = {r.set_id: (r.num_vars, r.id_pairs, r.idx_rsmp) for r in members.select(
-        "set_id", "num_vars", "id_pairs", "idx_rsmp").distinct().collect()}
-    order = sorted(sizes, key=lambda sid: keys[sid])
-    batch_of, current, last_size, fill = {}, -1, None, 0
-    for sid in order:
-        if sizes[sid] != last_size or fill == batch_size:
-            current, last_size, fill = current + 1, sizes[sid], 0
-        batch_of[sid] = current
-        fill += 1
-
-    index = spark.createDataFrame([(v, i) for v, i in where.items()], "game_index string, _pos int")
-    cells = z.where(F.col("z").isNotNull()).join(F.broadcast(index), "game_index")
-    vectors = cells.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("_pos", "z"))).alias("_m"))
-    vectors = vectors.select(F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)),
-                                         lambda i: F.coalesce(F.col("_m")[i], F.lit(float("nan")))).alias("vec"))
-    partial = vectors.mapInPandas(_fold_patterns(set_cols, len(names)), _STATS_SCHEMA)
-    stats = partial.groupBy("set_id").applyInPandas(_sum_partials, _STATS_SCHEMA)
-    batches = spark.createDataFrame([(sid, batch_of[sid]) for sid in sizes], "set_id int, _batch int")
-    fits = (stats.join(F.broadcast(batches), "set_id").groupBy("_batch")
-            .applyInPandas(_fit_batch(sizes, max_iter), _FIT_SCHEMA))
-    return (fits.join(F.broadcast(members.select("set_id", "pos", *SET_KEYS, "num_vars", "variable")),
-                      ["set_id", "pos"])
-            .select(*SET_KEYS, "num_vars", "variable", "loading", "intercept", "uniqueness", "n_users",
-                    "n_patterns", "loglik", "iterations", "converged"))
+    schema = "idx_size int, idx_rsmp int, user_id long, n1 long, g1 double, n2 long, g2 double, criterion double"
+    rows = fits.where("loading IS NOT NULL").select(*SET_KEYS, "variable", "loading", "intercept", "uniqueness").toPandas()
+    if rows.empty:
+        return spark.createDataFrame([], schema)
+    rows["draw"] = rows.groupby(SET_KEYS[:2]).ngroup()
+    names, place = np.unique(rows["variable"].to_numpy(str), return_inverse=True)
+    draws = rows.drop_duplicates("draw").sort_values("draw")[SET_KEYS[:2]].to_numpy(np.int32)
+    p = len(names)
+    members, theta = np.zeros((2 * len(draws), p), bool), np.repeat([[0.0, 0.0, 1.0]], p, axis=1).repeat(2 * len(draws), axis=0)
+    model = 2 * rows["draw"].to_numpy() + rows["id_pairs"].to_numpy() - 1
+    members[model, place] = True
+    for k, name in enumerate(("intercept", "loading", "uniqueness")):
+        theta[model, k * p + place] = rows[name]
+    sent = spark.sparkContext.broadcast((members, theta, draws))
+    users = user_vectors(z, names.tolist())
+    own = users.withColumn("criterion", F.lit(None).cast("double")) if criterion is None else users.join(criterion, "user_id", "left")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, theta, draws = sent.value
+        step = max(1, 100_000 // len(draws))
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                part = batch.slice(first, step)
+                g, n = factor.scores(*_matrix(part.column("vec"), p), members, theta)
+                halves = []
+                for half in (0, 1):
+                    count = n[:, half::2].ravel().astype(np.int64)
+                    halves += [pa.array(count), pa.array(g[:, half::2].ravel(), mask=count == 0)]
+                row, draw = np.repeat(np.arange(len(part)), len(draws)), np.tile(draws, (len(part), 1))
+                yield pa.RecordBatch.from_arrays([pa.array(draw[:, 0]), pa.array(draw[:, 1]), part.column("user_id").take(pa.array(row)), *halves,
+                                                  part.column("criterion").take(pa.array(row))],
+                                                 ["idx_size", "idx_rsmp", "user_id", "n1", "g1", "n2", "g2", "criterion"])
+
+    return own.select("user_id", "vec", "criterion").mapInArrow(score, schema)
 
 
 def factor_scores(z: DataFrame, fits: DataFrame) -> DataFrame:
-    """Regression factor score per user and fitted set from the user's observed variables only.
-
-    With Sigma = diag(psi) + lambda lambda', lambda' Sigma_oo^-1 (x_o - nu_o) reduces to
-    sum(lambda/psi (x - nu)) / (1 + sum(lambda^2/psi)) over the observed variables, so scores are
-    plain grouped sums.  ``z`` is hash-partitioned by user first; the fitted-set table (bounded by
-    the variable catalog) is broadcast, and the grouping by (set, user) reuses the user partitioning.
-    """
-    params = fits.select(*SET_KEYS, F.col("variable").alias("game_index"), "loading", "intercept", "uniqueness")
-    cells = z.where(F.col("z").isNotNull()).repartition("user_id")
-    j = cells.join(F.broadcast(params), "game_index")
-    a = F.col("loading") / F.col("uniqueness")
-    agg = j.groupBy("user_id", *SET_KEYS).agg(
-        F.sum(a * (F.col("z") - F.col("intercept"))).alias("_num"),
-        F.sum(a * F.col("loading")).alias("_den"), F.count(F.lit(1)).alias("n_observed"))
-    return agg.select(*SET_KEYS, "user_id", "n_observed", (F.col("_num") / (1 + F.col("_den"))).alias("g"))
+    """Regression factor score per user and fitted set, from the user's observed variables only."""
+    half = lambda k: F.struct(F.lit(k).alias("id_pairs"), F.col(f"n{k}").alias("n_observed"), F.col(f"g{k}").alias("g"))
+    return (paired_scores(z, fits).select("idx_size", "idx_rsmp", "user_id", F.inline(F.array(half(1), half(2))))
+            .where(F.col("g").isNotNull()).select(*SET_KEYS, "user_id", "n_observed", "g"))
 
 
-def half_agreement(scores: DataFrame) -> DataFrame:
+def half_agreement(pairs: DataFrame) -> DataFrame:
     """Correlation across users of the two halves' scores per set size and replicate (users scored on both)."""
-    wide = scores.groupBy("idx_size", "idx_rsmp", "user_id").agg(
-        F.max(F.when(F.col("id_pairs") == 1, F.col("g"))).alias("g1"),
-        F.max(F.when(F.col("id_pairs") == 2, F.col("g"))).alias("g2"))
-    both = wide.where(F.col("g1").isNotNull() & F.col("g2").isNotNull())
-    return both.groupBy("idx_size", "idx_rsmp").agg(F.count(F.lit(1)).alias("n_users"),
-                                                    safe_corr("g1", "g2").alias("r"))
+    both = pairs.where(F.col("g1").isNotNull() & F.col("g2").isNotNull())
+    return both.groupBy("idx_size", "idx_rsmp").agg(F.count(F.lit(1)).alias("n_users"), safe_corr("g1", "g2").alias("r"))
+
+
+def criterion_scores(held: DataFrame) -> DataFrame:
+    """``(user_id, criterion)`` of the held-out task."""
+    return held.where((F.col("role") == "criterion") & F.col("score_adj").isNotNull()).select("user_id", F.col("score_adj").alias("criterion"))
 
 
-def criterion_validity(scores: DataFrame, criterion: DataFrame) -> DataFrame:
+def criterion_validity(pairs: DataFrame) -> DataFrame:
     """Correlation across users of each fitted set's score with the held-out criterion score."""
-    crit = criterion.where(F.col("score_adj").isNotNull()).select("user_id", F.col("score_adj").alias("criterion"))
-    j = scores.join(crit, "user_id")
-    return j.groupBy(*SET_KEYS).agg(F.count(F.lit(1)).alias("n_users"), safe_corr("g", "criterion").alias("r"))
+    half = lambda k: F.struct(F.lit(k).alias("id_pairs"), F.col(f"g{k}").alias("g"))
+    rows = pairs.where("criterion IS NOT NULL").select("idx_size", "idx_rsmp", "criterion", F.inline(F.array(half(1), half(2))))
+    return rows.where(F.col("g").isNotNull()).groupBy(*SET_KEYS).agg(F.count(F.lit(1)).alias("n_users"), safe_corr("g", "criterion").alias("r"))
 
 
 def study_summary(agreement: DataFrame, null_agreement: DataFrame, validity: DataFrame) -> DataFrame:

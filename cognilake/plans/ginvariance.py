@@ -56,21 +56,20 @@ def predict_g_score(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
 def g_agreement(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
     """Half-to-half correlation of general-factor scores per set size and replicate."""
     z = _pool_z(spark, base)
-    return G.half_agreement(G.factor_scores(z, G.fit_sets(z, _sets(z, seed))))
+    return G.half_agreement(G.paired_scores(z, G.fit_sets(z, _sets(z, seed))))
 
 
 def g_criterion_validity(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
     """Correlation of each fitted set's score with the held-out criterion task."""
     held = _holdout(spark, base)
     z = G.standardize(held.where(F.col("role") == "pool"))
-    scores = G.factor_scores(z, G.fit_sets(z, _sets(z, seed)))
-    return G.criterion_validity(scores, held.where(F.col("role") == "criterion"))
+    return G.criterion_validity(G.paired_scores(z, G.fit_sets(z, _sets(z, seed)), G.criterion_scores(held)))
 
 
 def g_null_baseline(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
     """Half-to-half agreement on data with every variable permuted across the users who have it."""
     z = G.permute_within_variables(_pool_z(spark, base), seed=seed)
-    return G.half_agreement(G.factor_scores(z, G.fit_sets(z, _sets(z, seed))))
+    return G.half_agreement(G.paired_scores(z, G.fit_sets(z, _sets(z, seed))))
 
 
 def g_invariance_study(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
@@ -78,8 +77,13 @@ def g_invariance_study(spark: SparkSession, base: str, seed: int = 1) -> DataFra
     held = _holdout(spark, base)
     z = G.standardize(held.where(F.col("role") == "pool"))
     sets = _sets(z, seed)
-    scores = G.factor_scores(z, G.fit_sets(z, sets))
+    scores = G.paired_scores(z, G.fit_sets(z, sets), G.criterion_scores(held))
     noise = G.permute_within_variables(z, seed=seed)
-    null_scores = G.factor_scores(noise, G.fit_sets(noise, sets))
-    return G.study_summary(G.half_agreement(scores), G.half_agreement(null_scores),
-                           G.criterion_validity(scores, held.where(F.col("role") == "criterion")))
+    null_scores = G.paired_scores(noise, G.fit_sets(noise, sets))
+    return G.study_summary(G.half_agreement(scores), G.half_agreement(null_scores), G.criterion_validity(scores))
+
+
+def g_fit_quality(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
+    """Per set size: share of fits that converged, and of uniquenesses at their lower bound, where the model explains all of a variable."""
+    z = _pool_z(spark, base)
+    return G.fit_quality(G.fit_sets(z, _sets(z, seed)))

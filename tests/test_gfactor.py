@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cognilake.functions.factor import one_factor_fiml
+from cognilake.functions import factor
 from cognilake.operators import gfactor as G
 
 
@@ -49,24 +49,21 @@ def _synthetic(n_users=150, k=6, seed=5):
     return x, seen, names, rows
 
 
-def test_fit_and_scores_match_direct_computation(spark):
+@pytest.mark.parametrize("local_users", [1000, 0])
+def test_fit_and_scores_match_direct_computation(spark, local_users):
     x, seen, names, rows = _synthetic()
     z = spark.createDataFrame(rows, "user_id long, game_index string, z double")
     sets = spark.createDataFrame(
         [(1, 3, 1, 1, v) for v in names[:3]] + [(1, 3, 1, 2, v) for v in names[3:]],
         "idx_size int, num_vars int, idx_rsmp int, id_pairs int, variable string")
-    fits = G.fit_sets(z, sets).toPandas()
-    scores = G.factor_scores(z, G.fit_sets(z, sets)).toPandas()
+    found = G.fit_sets(z.repartition(3), sets, local_users=local_users)
+    fits, scores = found.toPandas(), G.factor_scores(z, found).toPandas()
     for pair, cols in ((1, [0, 1, 2]), (2, [3, 4, 5])):
         sub, o = x[:, cols], seen[:, cols]
         keep = o.any(1)
-        codes = o[keep] @ (1 << np.arange(3))
-        stats = []
-        for c in np.unique(codes):
-            r = np.where(o[keep][codes == c], sub[keep][codes == c], 0.0)
-            stats.append((len(r), o[keep][codes == c][0], r.sum(0), r.T @ r))
-        res = one_factor_fiml(np.array([s[0] for s in stats]), np.array([s[1] for s in stats]),
-                              np.array([s[2] for s in stats]), np.array([s[3] for s in stats]))
+        values, there, members = np.where(o, sub, 0.0), o.astype(float), np.ones((1, 3), bool)
+        res = factor.fit(members, *factor.totals(values, there, members), lambda at, theta: factor.expect(values, there, members[at], theta))
+        res = {name: v[0] for name, v in res.items()}
         got = fits[fits.id_pairs == pair].sort_values("variable")
         assert got.loading.to_numpy() == pytest.approx(res["loading"], rel=1e-6)
         assert got.uniqueness.to_numpy() == pytest.approx(res["uniqueness"], rel=1e-6)
@@ -92,15 +89,29 @@ def test_permutation_keeps_each_variables_values_and_users(spark):
     assert (merged.z_x != merged.z_y).mean() > 0.5
 
 
-def test_half_agreement_is_pearson_over_users_with_both(spark):
+def test_half_agreement_and_validity_are_pearson_over_users_with_both(spark):
     rng = np.random.default_rng(1)
-    rows = []
-    for u in range(30):
-        rows.append((1, 1, 1, u, 1, float(rng.normal())))
-        if u % 7:
-            rows.append((1, 1, 2, u, 1, float(rng.normal())))
-    df = spark.createDataFrame(rows, "idx_size int, idx_rsmp int, id_pairs int, user_id long, n_observed long, g double")
+    rows = [(1, 1, u, *([float(v) if u % m else None for v, m in zip(rng.normal(size=3), (5, 7, 3))])) for u in range(30)]
+    df = spark.createDataFrame(rows, "idx_size int, idx_rsmp int, user_id long, g1 double, g2 double, criterion double")
+    p = pd.DataFrame(rows, columns=df.columns)
     got = G.half_agreement(df).collect()[0]
-    p = pd.DataFrame(rows, columns=["s", "r", "pair", "u", "n", "g"]).pivot(index="u", columns="pair", values="g").dropna()
-    assert got.n_users == len(p)
-    assert got.r == pytest.approx(np.corrcoef(p[1], p[2])[0, 1])
+    both = p.dropna(subset=["g1", "g2"])
+    assert got.n_users == len(both) < 30
+    assert got.r == pytest.approx(np.corrcoef(both.g1, both.g2)[0, 1])
+    for r in G.criterion_validity(df).collect():
+        both = p.dropna(subset=[f"g{r.id_pairs}", "criterion"])
+        assert r.n_users == len(both)
+        assert r.r == pytest.approx(np.corrcoef(both[f"g{r.id_pairs}"], both.criterion)[0, 1])
+
+
+def test_scores_of_users_without_a_half_and_criterion(spark):
+    z = spark.createDataFrame([(u, v, float(np.sin(u * k))) for u in range(20) for k, v in enumerate("abcdef", 1) if u or k > 3],
+                              "user_id long, game_index string, z double")
+    sets = spark.createDataFrame([(1, 3, 1, 1 + k // 3, v) for k, v in enumerate("abcdef")],
+                                 "idx_size int, num_vars int, idx_rsmp int, id_pairs int, variable string")
+    fits = G.fit_sets(z, sets)
+    rows = {r.user_id: r for r in G.paired_scores(z, fits, spark.createDataFrame([(0, 2.5)], "user_id long, criterion double")).collect()}
+    assert len(rows) == 20 and (rows[0].g1, rows[0].n1, rows[0].n2, rows[0].criterion) == (None, 0, 3, 2.5)
+    assert rows[1].criterion is None and rows[1].n1 == 3
+    quality = G.fit_quality(fits).collect()
+    assert [(r.num_vars, r.n_fits) for r in quality] == [(3, 2)] and 0 <= quality[0].share_at_bound <= 1
