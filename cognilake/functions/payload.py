@@ -22,16 +22,26 @@ TRIAL_FIELDS: list[tuple[str, str]] = [
 PAYLOAD_TYPE = "array<map<string,string>>"
 
 
-def parse_payload(col: str | Column = "game_data") -> Column:
-    """Parse the payload text; null when it is null, not valid JSON, or not an array of objects.
+def payload_array(col: str | Column = "game_data") -> Column:
+    """Array with the parsed payload as its only element; that is null when the text is null, not valid JSON, or
+    not an array of objects.
 
-    The text is read as the only element of an outer array, as the parser would overlook text after it.
+    The text is read as the first element of an outer array and a marker follows as the second, as the parser would overlook
+    text or brackets after it.  Explode the array to parse each row once, however often later steps name the result.
     """
     text = F.col(col) if isinstance(col, str) else col
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    outer = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{PAYLOAD_TYPE}>", strict)
-    parsed = F.when(F.size(outer) == 1, F.get(outer, 0))
-    return F.when(F.forall(parsed, lambda m: m.isNotNull()), parsed)
+    outer = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"end":""}]]')), f"array<{PAYLOAD_TYPE}>", strict)
+
+    def checked(found: Column) -> Column:
+        trials, whole = F.get(found, 0), (F.size(found) == 2) & (F.size(F.get(found, 1)) == 1)
+        return F.when(whole & F.forall(trials, lambda m: m.isNotNull()), trials)
+    return F.transform(F.array(outer), checked)
+
+
+def parse_payload(col: str | Column = "game_data") -> Column:
+    """The parsed payload; null when the text is null, not valid JSON, or not an array of objects."""
+    return F.get(payload_array(col), 0)
 
 
 def parse_status(text: Column, parsed: Column) -> Column:
@@ -42,16 +52,6 @@ def parse_status(text: Column, parsed: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def field(m: Column, key: str) -> Column:
-    """Value of ``key`` in one trial map, matching the key without regard to case."""
-    return F.get(F.map_values(F.map_filter(m, lambda k, v: F.lower(k) == F.lit(key))), 0)
-
-
-def has_key(m: Column, key: str) -> Column:
-    """Whether a trial map carries ``key`` (any case), whatever its value."""
-    return F.exists(F.map_keys(m), lambda k: F.lower(k) == F.lit(key))
-
-
 def _typed(text: Column, dtype: str) -> Column:
     if dtype == "string":
         return text
@@ -61,12 +61,20 @@ def _typed(text: Column, dtype: str) -> Column:
     return number
 
 
-def typed_trials(parsed: Column) -> Column:
-    """``array<struct<trial_no, rt, acc, ...>>`` with one element per trial, in play order."""
+def typed_trials(parsed: Column, fields: list[str] | None = None) -> Column:
+    """``array<struct<trial_no, rt, acc, ...>>`` with one element per trial, in play order.
+
+    Of keys that differ only in case, the first counts.  ``fields`` limits the fields read.
+    """
+    wanted = [f for f in TRIAL_FIELDS if fields is None or f[0] in fields]
+
     def one(m: Column, i: Column) -> Column:
-        cols = [(i + 1).alias("trial_no")]
-        cols += [_typed(field(m, name), dtype).alias(name) for name, dtype in TRIAL_FIELDS]
-        return F.struct(*cols)
+        # As the element of an array, the lower-cased keys are made once for all fields.
+        keys = F.array(F.transform(F.map_keys(m), F.lower))
+        read = lambda k: F.struct((i + 1).alias("trial_no"), *[
+            _typed(F.get(F.map_values(m), F.nullif(F.array_position(k, name), F.lit(0)).cast("int") - 1), dtype).alias(name)
+            for name, dtype in wanted])
+        return F.get(F.transform(keys, read), 0)
     return F.transform(parsed, one)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cognilake.functions.payload import parse_payload, parse_status, trial_keys, typed_trials
+from cognilake.functions.payload import parse_status, payload_array, trial_keys, typed_trials
 
 PLAY_COLUMNS = ["session_id", "user_id", "game_id", "game_name", "game_version", "game_time"]
 
@@ -20,29 +20,29 @@ PLAY_COLUMNS = ["session_id", "user_id", "game_id", "game_name", "game_version",
 def _parsed(raw: DataFrame, keep: list[str]) -> DataFrame:
     """The kept columns, the payload text and its parse (``_parsed``), parsed once per row.
 
-    Later projections reference ``_parsed`` several times; as a column of its own it is not
+    Later projections reference ``_parsed`` several times; exploded from an array of one element, it is not
     re-evaluated for each reference.
     """
     return raw.select(*[F.col(c) for c in dict.fromkeys([*keep, "game_data"])],
-                      parse_payload("game_data").alias("_parsed"))
+                      F.explode(payload_array("game_data")).alias("_parsed"))
 
 
-def with_trials(raw: DataFrame, keep: list[str] | None = None, keys: bool = False) -> DataFrame:
+def with_trials(raw: DataFrame, keep: list[str] | None = None, keys: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Row-local parse: adds ``parse_status``, ``trials`` (typed, null unless parseable) and optionally ``keys``."""
     keep = keep or PLAY_COLUMNS
     staged = _parsed(raw, keep)
     parsed = F.col("_parsed")
     cols = [F.col(c) for c in keep]
     cols += [parse_status(F.col("game_data"), parsed).alias("parse_status"),
-             typed_trials(parsed).alias("trials")]
+             typed_trials(parsed, fields).alias("trials")]
     if keys:
         cols.append(trial_keys(parsed).alias("keys"))
     return staged.select(*cols)
 
 
-def nonempty_plays(raw: DataFrame, keep: list[str] | None = None, keys: bool = False) -> DataFrame:
+def nonempty_plays(raw: DataFrame, keep: list[str] | None = None, keys: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Plays whose payload is a non-empty JSON array of objects (not yet deduplicated)."""
-    return with_trials(raw, keep, keys).where(F.col("parse_status") == "ok").drop("parse_status")
+    return with_trials(raw, keep, keys, fields).where(F.col("parse_status") == "ok").drop("parse_status")
 
 
 def stage_plays(raw: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def write_staged_plays(staged: DataFrame, folder: str) -> None:
 
 def explode_trials(raw: DataFrame) -> DataFrame:
     """One typed row per trial of every parseable play, with its 1-based position."""
-    plays = nonempty_plays(raw, keep=["session_id"]).dropDuplicates(["session_id"])
-    return plays.select("session_id", F.inline("trials")).select(
-        "session_id", "trial_no", "rt", "acc", "resp", "cresp", "device", "cond", "type")
+    fields = ["rt", "acc", "resp", "cresp", "device", "cond", "type"]
+    plays = nonempty_plays(raw, keep=["session_id"], fields=fields).dropDuplicates(["session_id"])
+    return plays.select("session_id", F.inline("trials")).select("session_id", "trial_no", *fields)
 
 
 def _pc(trials: Column) -> Column:
@@ -89,7 +89,7 @@ def half_trials(trials: Column, half: str) -> Column:
 
 def split_halves(raw: DataFrame) -> DataFrame:
     """Odd and even halves of each play with their size and share correct (``split_half_trials``)."""
-    plays = nonempty_plays(raw, keep=["session_id"])
+    plays = nonempty_plays(raw, keep=["session_id"], fields=["acc"])
     halves = F.array(*[
         F.struct(F.lit(h).alias("half"), F.size(half_trials(F.col("trials"), h)).alias("n_trials"),
                  _pc(half_trials(F.col("trials"), h)).alias("pc"))
