@@ -10,6 +10,8 @@ published approximations:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import math
 
 from pyspark.sql import Column
@@ -18,6 +20,11 @@ from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- array statistics
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def arr_sum(a: Column) -> Column:
     """Sum of a numeric array (0 for an empty array)."""
     return F.aggregate(a, F.lit(0.0), lambda s, x: s + x)

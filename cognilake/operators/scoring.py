@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cognilake.functions.stats import arr_mean, arr_sd, arr_sum, normal_quantile, normal_upper, ratio
+from cognilake.functions.stats import arr_mean, arr_sd, arr_sum, normal_quantile, normal_upper, once, ratio
 
 Scorer = Callable[[Column], Column]
 
@@ -61,8 +61,7 @@ def accuracy_indices(trials: Column) -> Column:
 
 def speed_indices(trials: Column) -> Column:
     """``mrt`` and ``rtsd`` (sample SD) of correct response times."""
-    rts = _values(trials, _correct, "rt")
-    return F.array(idx("mrt", arr_mean(rts)), idx("rtsd", arr_sd(rts)))
+    return once(_values(trials, _correct, "rt"), lambda rts: F.array(idx("mrt", arr_mean(rts)), idx("rtsd", arr_sd(rts))))
 
 
 def speed_accuracy_indices(trials: Column) -> Column:
@@ -118,8 +117,7 @@ def _with_costs(indices: Column, prefix: str, hard: str, easy: str) -> Column:
             return F.get(F.filter(made, lambda s: s["index_name"] == name), 0)["score"]
         slower = [idx(prefix + name, of(f"{name}_{hard}") - of(f"{name}_{easy}")) for name in ("ies", "lisas")]
         return F.concat(made, F.array(*slower, idx(prefix + "rcs", of(f"rcs_{easy}") - of(f"rcs_{hard}"))))
-    # As the element of an array, the indices are computed once for all differences.
-    return F.get(F.transform(F.array(indices), costs), 0)
+    return once(indices, costs)
 
 
 def condition_speed_accuracy_indices(trials: Column) -> Column:
@@ -140,30 +138,33 @@ def stop_accuracy_indices(trials: Column) -> Column:
 
 def detection_indices(trials: Column) -> Column:
     """Signal detection with the log-linear correction (Hautus 1995)."""
-    known = F.filter(trials, lambda t: t["acc"].isNotNull())
     signal = lambda t: F.coalesce(t["type"] == "target", F.lit(False))
     noise = lambda t: F.coalesce(t["type"].isin("nontarget", "lure"), F.lit(False))
-    n_signal, n_noise = _count(known, signal), _count(known, noise)
-    hits = _count(known, lambda t: signal(t) & (t["acc"] == 1))
-    false_alarms = _count(known, lambda t: noise(t) & (t["acc"] != 1))
-    z_hit = normal_quantile((hits + 0.5) / (n_signal + 1))
-    z_fa = normal_quantile((false_alarms + 0.5) / (n_noise + 1))
-    return F.array(idx("dprime", z_hit - z_fa), idx("bias", -(z_hit + z_fa) / 2),
-                   idx("commissions", false_alarms), idx("omissions", n_signal - hits))
+    counts = once(F.filter(trials, lambda t: t["acc"].isNotNull()), lambda known: F.struct(
+        _count(known, signal).alias("signals"), _count(known, lambda t: signal(t) & (t["acc"] == 1)).alias("hits"),
+        _count(known, noise).alias("noises"), _count(known, lambda t: noise(t) & (t["acc"] != 1)).alias("alarms")))
+
+    def of(n: Column) -> Column:
+        z = lambda count, total: once((n[count] + 0.5) / (n[total] + 1), normal_quantile)
+        return once(F.struct(z("hits", "signals").alias("hit"), z("alarms", "noises").alias("alarm")), lambda q: F.array(
+            idx("dprime", q["hit"] - q["alarm"]), idx("bias", -(q["hit"] + q["alarm"]) / 2),
+            idx("commissions", n["alarms"]), idx("omissions", n["signals"] - n["hits"])))
+    return once(counts, of)
 
 
 def span_indices(trials: Column) -> Column:
     """Longest fully passed level and partial-/all-or-nothing credit (Conway et al. 2005)."""
-    usable = F.filter(trials, lambda t: t["level"].isNotNull() & t["acc"].isNotNull())
-    levels = F.array_distinct(F.transform(usable, lambda t: t["level"]))
-    shares = F.transform(levels, lambda lv: F.struct(
-        lv.alias("level"),
-        ratio(_count(usable, lambda t: (t["level"] == lv) & (t["acc"] == 1)),
-              _count(usable, lambda t: t["level"] == lv)).alias("share")))
-    passed = F.filter(shares, lambda s: s["share"] == 1)
-    return F.array(idx("max_span", F.array_max(F.transform(passed, lambda s: s["level"]))),
-                   idx("mean_span_pcu", arr_mean(F.transform(shares, lambda s: s["share"]))),
-                   idx("mean_span_anu", ratio(F.size(passed), F.size(shares))))
+    def per_level(usable: Column) -> Column:
+        return F.transform(F.array_distinct(F.transform(usable, lambda t: t["level"])), lambda lv: F.struct(
+            lv.alias("level"), ratio(_count(usable, lambda t: (t["level"] == lv) & (t["acc"] == 1)),
+                                     _count(usable, lambda t: t["level"] == lv)).alias("share")))
+
+    def of(shares: Column) -> Column:
+        passed = F.filter(shares, lambda s: s["share"] == 1)
+        return F.array(idx("max_span", F.array_max(F.transform(passed, lambda s: s["level"]))),
+                       idx("mean_span_pcu", arr_mean(F.transform(shares, lambda s: s["share"]))),
+                       idx("mean_span_anu", ratio(F.size(passed), F.size(shares))))
+    return once(once(F.filter(trials, lambda t: t["level"].isNotNull() & t["acc"].isNotNull()), per_level), of)
 
 
 def stop_signal_indices(trials: Column) -> Column:
@@ -183,15 +184,12 @@ def stop_signal_indices(trials: Column) -> Column:
 
 def staircase_indices(trials: Column, last_block: int = 10) -> Column:
     """Mean level at reversals and over the last block of an adaptive staircase (Levitt 1971)."""
-    levels = F.transform(F.filter(trials, lambda t: t["level"].isNotNull()), lambda t: t["level"])
-    n = F.size(levels)
-    flagged = F.transform(levels, lambda x, i: F.struct(
-        x.alias("level"),
-        ((i > 0) & (i < n - 1) & ((x - F.get(levels, i - 1)) * (F.get(levels, i + 1) - x) < 0)).alias("rev")))
-    reversals = F.transform(F.filter(flagged, lambda s: s["rev"]), lambda s: s["level"])
-    tail = F.slice(levels, F.greatest(n - (last_block - 1), F.lit(1)), last_block)
-    return F.array(idx("thresh_peak_valley", arr_mean(reversals)),
-                   idx("thresh_last_block", arr_mean(tail)))
+    def of(levels: Column) -> Column:
+        n = F.size(levels)
+        turns = lambda x, i: (i > 0) & (i < n - 1) & ((x - F.get(levels, i - 1)) * (F.get(levels, i + 1) - x) < 0)
+        tail = F.slice(levels, F.greatest(n - (last_block - 1), F.lit(1)), last_block)
+        return F.array(idx("thresh_peak_valley", arr_mean(F.filter(levels, turns))), idx("thresh_last_block", arr_mean(tail)))
+    return once(_values(trials, _true, "level"), of)
 
 
 def error_indices(trials: Column) -> Column:
@@ -226,28 +224,31 @@ def capacity_indices(trials: Column) -> Column:
                    _count(trials, lambda t: kind(t, "same")))
         return F.struct(F.concat(F.lit("k"), s.cast("string")).alias("index_name"),
                         (s * (hit - fa)).cast("double").alias("score"))
-    per_size = F.transform(sizes, k_of)
-    k_mean = arr_mean(F.transform(F.filter(per_size, lambda r: r["score"].isNotNull()), lambda r: r["score"]))
-    return F.concat(per_size, F.array(idx("k", k_mean)))
+    def with_mean(per_size: Column) -> Column:
+        known = F.filter(F.transform(per_size, lambda r: r["score"]), lambda k: k.isNotNull())
+        return F.concat(per_size, F.array(idx("k", arr_mean(known))))
+    return once(F.transform(sizes, k_of), with_mean)
 
 
 def weber_indices(trials: Column, grid_steps: int = 100) -> Column:
     """Weber fraction by maximum likelihood over w = 0.01 .. 1.00 (Halberda et al. 2008), and ``pc``."""
-    usable = F.filter(trials, lambda t: t["a"].isNotNull() & t["b"].isNotNull() & (t["a"] != t["b"])
-                      & F.coalesce(t["acc"].isin(0, 1, -1), F.lit(False)))
-
-    def loglik(k: Column) -> Column:
-        w = k / float(grid_steps)
-
-        def add(s: Column, t: Column) -> Column:
-            x = F.abs(t["a"] - t["b"]) / (w * F.sqrt(t["a"] * t["a"] + t["b"] * t["b"]))
-            q = normal_upper(x)
-            return s + F.when(t["acc"] == 1, F.log1p(-q)).otherwise(F.ln(F.greatest(q, F.lit(1e-300))))
-        return F.struct(F.aggregate(usable, F.lit(0.0), add).alias("ll"), (-k).alias("neg_k"))
-
-    best = F.array_max(F.transform(F.sequence(F.lit(1), F.lit(grid_steps)), loglik))
-    w_hat = F.when(F.size(usable) > 0, -best["neg_k"] / float(grid_steps))
-    return F.array(idx("w", w_hat), idx("pc", ratio(_count(usable, _correct), F.size(usable))))
+    def of(usable: Column) -> Column:
+        ratios = F.transform(usable, lambda t: F.struct(
+            (F.abs(t["a"] - t["b"]) / F.sqrt(t["a"] * t["a"] + t["b"] * t["b"])).alias("x"), t["acc"].alias("acc")))
+
+        def loglik(ratios: Column) -> Callable[[Column], Column]:
+            def at(k: Column) -> Column:
+                def add(s: Column, t: Column) -> Column:
+                    return s + once(once(t["x"] * float(grid_steps) / k, normal_upper), lambda q: F.when(t["acc"] == 1, F.log1p(-q)).otherwise(
+                        F.ln(F.greatest(q, F.lit(1e-300)))))
+                return F.struct(F.aggregate(ratios, F.lit(0.0), add).alias("ll"), (-k).alias("neg_k"))
+            return at
+
+        best = once(ratios, lambda r: F.array_max(F.transform(F.sequence(F.lit(1), F.lit(grid_steps)), loglik(r))))
+        w_hat = F.when(F.size(usable) > 0, -best["neg_k"] / float(grid_steps))
+        return F.array(idx("w", w_hat), idx("pc", ratio(_count(usable, _correct), F.size(usable))))
+    return once(F.filter(trials, lambda t: t["a"].isNotNull() & t["b"].isNotNull() & (t["a"] != t["b"])
+                         & F.coalesce(t["acc"].isin(0, 1, -1), F.lit(False))), of)
 
 
 def points_indices(trials: Column) -> Column:
