@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cognilake.functions.stats import binomial_cutoff
 
 #: Battery projects: five courses named with a letter A to E.
-BATTERY_PROJECTS = r"^测评课程[A-E]$"
+BATTERY_PROJECTS = r"\A测评课程[A-E]\z"
 #: Parallel forms of one game carry an abbreviation ending in A or B.
 FORM_SUFFIX = r"[AB]$"
 PAIR_KEYS = ["user_id", "game_name", "game_name_abbr", "index_name"]
@@ -188,7 +188,7 @@ def calibrated(calibration: DataFrame, level: float = 0.95) -> DataFrame:
     cal = calibration.where(F.col("num_trials").isNotNull() & F.col("chance").isNotNull())
     cutoff = binomial_cutoff(F.col("num_trials"), F.col("chance"), level)
     return cal.select("game_name", "num_trials", "chance", "target_index", cutoff.alias("cutoff"),
-                      (cutoff / F.col("num_trials")).alias("cutoff_share"))
+                      F.try_divide(cutoff.cast("double"), F.col("num_trials").cast("double")).alias("cutoff_share"))
 
 
 def motivation_flags(pairs: DataFrame, calibration: DataFrame, level: float = 0.95) -> DataFrame:
@@ -196,7 +196,7 @@ def motivation_flags(pairs: DataFrame, calibration: DataFrame, level: float = 0.
     cal = F.broadcast(calibrated(calibration, level).withColumnRenamed("target_index", "index_name"))
     j = pairs.join(cal, ["game_name", "index_name"]).dropna(subset=["test", "retest", "num_trials", "chance"])
     motivated = F.when(F.col("index_name").startswith("nc"), F.col("test") > F.col("cutoff")).otherwise(
-        F.col("test") > F.col("cutoff") / F.col("num_trials"))
+        F.col("test") > F.col("cutoff_share"))
     return j.select("user_id", "game_name", "game_name_abbr", "index_name", motivated.alias("is_motivated"))
 
 

@@ -9,6 +9,8 @@ which keeps the large payload text out of every shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,10 +158,13 @@ def _payload_ok(check: Column, trials: Column, keys: Column) -> Column:
             .otherwise(F.lit(True)))
 
 
-def validate_plays(raw: DataFrame, games: DataFrame, keep_trials: bool = False) -> DataFrame:
+def validate_plays(raw: DataFrame, games: DataFrame, keep_trials: bool = False,
+                   predicates: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Status of every distinct play under its game's version, device and payload rules.
 
-    ``status`` is the first failing check ('unparsed', 'version', 'device', 'payload') or 'ok'.
+    ``status`` is the first failing check ('unparsed', 'version', 'device', 'payload') or 'ok'.  ``predicates`` adds
+    checks of the caller's own after these: each maps a play's trial array to whether it passes (null fails), and its
+    key is the status of plays that do not.
     ``n_repaired`` counts trials whose accuracy changes under the catalog's repair rule.  The
     highest major version per game has a row per catalog game and is broadcast, so plays stay where
     they are.  With ``keep_trials`` the repaired typed trials,
@@ -179,8 +184,10 @@ def validate_plays(raw: DataFrame, games: DataFrame, keep_trials: bool = False)
     status = (F.when(F.col("parse_status") != "ok", F.lit("unparsed"))
               .when(~version_ok, F.lit("version"))
               .when(device_bad, F.lit("device"))
-              .when(~_payload_ok(F.col("payload_check"), trials, keys), F.lit("payload"))
-              .otherwise(F.lit("ok")))
+              .when(~_payload_ok(F.col("payload_check"), trials, keys), F.lit("payload")))
+    for name, passes in (predicates or {}).items():
+        status = status.when(~F.coalesce(passes(trials), F.lit(False)), F.lit(name))
+    status = status.otherwise(F.lit("ok"))
     repair = F.col("game_time") < F.col("acc_fix_before")
     changed = F.filter(trials, lambda t: ~(t["acc"].eqNullSafe(repaired_acc(t))))
     n_repaired = F.when(repair & trials.isNotNull(), F.size(changed)).cast("int")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -283,6 +284,22 @@ SUBSET_SCORERS: dict[str, Scorer] = {
     "score_stop_signal": stop_accuracy_indices,
 }
 
+def python_scorer(function: Callable[[pd.DataFrame], dict[str, float | None]]) -> Scorer:
+    """A scorer for indices that array functions cannot state: ``function`` maps a play's trials to named scores.
+
+    Each play is scored in the Arrow batch that it is in, so trials are not shuffled.  Plays of games with another scorer
+    reach Python as nulls.
+    """
+    @F.pandas_udf("array<struct<index_name string, score double>>")
+    def score(plays: pd.Series) -> pd.Series:
+        return plays.map(lambda trials: None if trials is None else [
+            {"index_name": name, "score": value} for name, value in function(pd.DataFrame(list(trials))).items()])
+
+    score_play = lambda trials: score(trials)
+    score_play.in_python = True
+    return score_play
+
+
 SCORE_KEYS = ["session_id", "user_id", "game_id"]
 
 
@@ -291,8 +308,10 @@ def dispatch(scorer_col: Column, trials: Column, scorers: dict[str, Scorer] | No
     scorers = scorers or SCORERS
     expr = None
     for name, fn in scorers.items():
-        expr = (F.when(scorer_col == name, fn(trials)) if expr is None
-                else expr.when(scorer_col == name, fn(trials)))
+        # Spark runs Python on every row, whatever branch it stands in.
+        own = F.when(scorer_col == name, trials) if getattr(fn, "in_python", False) else trials
+        expr = (F.when(scorer_col == name, fn(own)) if expr is None
+                else expr.when(scorer_col == name, fn(own)))
     return expr
 
 

@@ -58,11 +58,12 @@ def _gram_partition(batches):
 
 
 def pairwise_correlation(cells: DataFrame, entity: str = "user_id", variable: str = "variable",
-                         value: str = "score", cohort: str | None = None, least: int = 3) -> DataFrame:
+                         value: str = "score", cohort: str | None = None, least: int = 3, complete: bool = False) -> DataFrame:
     """Pearson r and pair count for every pair of variables, with pairwise deletion of missing cells.
 
     ``cells`` holds at most one non-null value per (cohort, entity, variable).  Values are
-    centred on their variable mean first so the sums stay well conditioned.  Returns
+    centred on their variable mean first so the sums stay well conditioned.  With ``complete``, only entities
+    that have every variable of their cohort count.  Returns
     ``(cohort, var_x, var_y, n, r)`` with ``var_x < var_y``; r is null when n < ``least`` or a side
     has no variance.
     """
@@ -77,6 +78,8 @@ def pairwise_correlation(cells: DataFrame, entity: str = "user_id", variable: st
         COHORT, "_e", "_idx", "p", (F.col("_x") - F.col("_mean")).alias("_x"))
     vectors = centred.groupBy(COHORT, "_e").agg(
         F.first("p").alias("p"), F.collect_list("_idx").alias("idx"), F.collect_list("_x").alias("val"))
+    if complete:
+        vectors = vectors.where(F.size("idx") == F.col("p"))
     partial = vectors.select(COHORT, "p", "idx", "val").mapInPandas(_gram_partition, _GRAM_SCHEMA)
     sums = partial.groupBy(COHORT, "i", "j").agg(*[F.sum(k).alias(k) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n")
@@ -311,9 +314,8 @@ def factor_count(corr: DataFrame, max_k: int = 20) -> DataFrame:
             rows.append({"k": kk, "bic": st["bic"], "sabic": st["sabic"], "ebic": st["ebic"], "map": maps[kk - 1]})
         df = pd.DataFrame(rows)
         long = df.melt(id_vars="k", var_name="criterion", value_name="value")
-        best = long.dropna().sort_values(["criterion", "value", "k"]).groupby("criterion").head(1)
-        long["is_best"] = long.set_index(["criterion", "k"]).index.isin(best.set_index(["criterion", "k"]).index)
-        return long.assign(variable=None)
+        # Every count that reaches its criterion's minimum is a best one.
+        return long.assign(is_best=long["value"] == long.groupby("criterion")["value"].transform("min"), variable=None)
     return _fit(corr, fn, "k int, criterion string, value double, is_best boolean, variable string",
                 left_out={"criterion": "left_out", "is_best": False})
 

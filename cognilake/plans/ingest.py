@@ -33,18 +33,19 @@ def ingest_sessions(spark: SparkSession, base: str, out: str | None = None) -> D
     return plays.unionByName(held)
 
 
-def validate_sessions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def validate_sessions(spark: SparkSession, base: str, out: str | None = None, predicates: dict | None = None) -> DataFrame:
     """Validity status of every play under its game's version, device and payload rules.
 
     All plays are written under ``out`` (default: a new folder under the session's shared folder), one
     partition per status: valid plays in ``status=ok`` with repaired trials, so scoring need not parse them
-    again, and rejected ones beside them with their reason.  The result is read back from there.
+    again, and rejected ones beside them with their reason.  ``predicates`` are further checks of the caller's own, see
+    ``validate_plays``.  The result is read back from there.
     """
     import uuid
     from cognilake.session import shared_dir
     out = out or f"{shared_dir(spark).rstrip('/')}/validated-plays-{uuid.uuid4().hex}"
     t = Tables(spark, base)
-    plays = P.validate_plays(t.game_sessions, t.games, keep_trials=True)
+    plays = P.validate_plays(t.game_sessions, t.games, keep_trials=True, predicates=predicates)
     write_stage(plays, out, ["status"])
     return spark.read.schema(plays.schema).parquet(out).select("session_id", "game_id", "status", "n_repaired")
 

@@ -60,7 +60,11 @@ def general_factor_loadings(spark: SparkSession, base: str) -> DataFrame:
     """How strongly each prepared task index loads on one common factor."""
     cells = cut_lineage(prepared_cells(spark, base))
     loads = M.general_loadings(M.pairwise_correlation(cells))
-    return cells.select(*VAR, "variable").distinct().join(loads, "variable").select(*VAR, "n_pairs", "loading")
+    variables = cells.select(*VAR, "variable").distinct()
+    # A single variable has no correlations, so no loadings either, but it keeps its row.
+    alone = variables.join(variables.agg(F.count(F.lit(1)).alias("n")).where("n = 1"), how="semi").select(
+        *VAR, F.lit(0).alias("n_pairs"), F.lit(None).cast("double").alias("loading"))
+    return variables.join(loads, "variable").select(*VAR, "n_pairs", "loading").unionByName(alone)
 
 
 def score_cells(spark: SparkSession, base: str) -> DataFrame:

@@ -13,10 +13,8 @@ COHORT_RULES = [
     {"field": "grade", "operator": "regexp", "values": [COHORT_GRADE]},
 ]
 #: Courses and projects of the assessment battery.
-BATTERY_COURSES = r"^测评课程[A-E]$"
+BATTERY_COURSES = r"\A测评课程[A-E]\z"
 #: Phrase that marks an assessment site in school names.
 SITE_PHRASE = "(测评点)"
 #: School that forms the target cohort of the structure report.
 TARGET_SCHOOL = "北岭师大附中"
-#: Abbreviation of the held-out criterion task in the general-factor study.
-CRITERION_GAME = "MatLogic"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cognilake.functions.payload import parse_payload
 from cognilake.functions.stats import arr_sd, safe_corr
-from cognilake.operators import describe, gfactor, scoring, structure
+from cognilake.operators import clean, describe, gfactor, scoring, structure
 from cognilake.operators.ranking import positions
 
 TRIALS = "trials array<struct<trial_no: int, rt: double, acc: int, type: string, ssd: double>>"
@@ -34,12 +34,27 @@ def test_stop_signal_without_stops_and_at_whole_positions(spark):
 
 
 @pytest.mark.parametrize("text, size", [('[{"a": 1}]', 1), ('\n [{"a": null}]\n', 1), ('[{"a": 1}] x', None), ("[{'a': 1}]", None),
-                                        ('[{"a": NaN}]', None), ('[{"a": 1}], [{"a": 1}]', None), ("[]", 0), ("[1]", None), ('{"a": 1}', None)])
+                                        ('[{"a": NaN}]', None), ('[{"a": 1}], [{"a": 1}]', None), ('[{"a": 1}]]', None), ('[{"a": 1}]],[[{"end":""}]', None), ("[]", 0), ("[1]", None), ('{"a": 1}', None)])
 def test_only_valid_payloads_parse(spark, text, size):
     parsed = spark.createDataFrame([(text,)], "game_data string").select(parse_payload()).first()[0]
     assert (None if parsed is None else len(parsed)) == size
 
 
+def test_a_calibrated_game_without_trials_has_no_share(spark):
+    rows = spark.createDataFrame([("g", 0, 0.5, "pc"), ("h", 80, 0.5, "pc")], "game_name string, num_trials int, chance double, target_index string")
+    assert [(r.cutoff, r.cutoff_share) for r in clean.calibrated(rows).orderBy("game_name").collect()] == [(0, None), (47, 47 / 80)]
+    pairs = spark.createDataFrame([(1, "g", "G", "pc", 0.5, 0.5)], "user_id long, game_name string, game_name_abbr string, index_name string, test double, retest double")
+    flags = clean.motivation_flags(pairs, rows)
+    assert flags.first().is_motivated is None and clean.motivation_summary(flags).count() == 1
+
+
+def test_course_names_match_exactly(spark):
+    names = [f"测评课程{c}" for c in "ABCDE"]
+    rows = [(u, n + end, 100.0) for u, end in ((1, ""), (2, "\n"), (3, " ")) for n in names]
+    done = clean.completers(spark.createDataFrame(rows, "user_id long, project_name string, project_progress double"))
+    assert [r.user_id for r in done.collect()] == [1]
+
+
 def test_one_pass_deviation_and_constant_correlation(spark):
     values = [1e9 + x for x in (1.0, 2.0, 4.0, 8.0)]
     frame = spark.createDataFrame([(values,), ([3.0],), ([],)], "a array<double>")

@@ -29,6 +29,25 @@ def test_pairwise_correlation_matches_pandas_pairwise_deletion(spark):
                 assert row.r == pytest.approx(expect.at[x, y])
 
 
+def test_correlation_over_complete_rows_is_listwise_deletion(spark):
+    rng = np.random.default_rng(8)
+    wide = pd.DataFrame(rng.normal(size=(60, 4)), columns=list("abcd")).mask(rng.random((60, 4)) < 0.15)
+    cells = [(c, u, v, float(wide.at[u, v])) for c in "xy" for u in range(60) for v in wide if not np.isnan(wide.at[u, v]) and (c == "x" or v != "a")]
+    df = spark.createDataFrame(cells, "part string, user_id long, variable string, score double")
+    for r in pairwise_correlation(df, cohort="part", complete=True).collect():
+        rows = (wide if r.cohort == "x" else wide.drop(columns="a")).dropna()
+        assert r.n == len(rows) < 60 and r.r == pytest.approx(rows.corr().at[r.var_x, r.var_y])
+
+
+def test_factor_counts_that_tie_are_all_best(spark, monkeypatch):
+    monkeypatch.setattr("cognilake.functions.linalg.velicer_map", lambda r, top: [0.5, 0.25, 0.25, 0.5, 0.75][:top])
+    corr = _correlations(spark, list("abcd"), {(x, y): 0.4 for x in "abcd" for y in "abcd"}).toPandas()
+    from cognilake.operators import structure
+    monkeypatch.setattr(structure, "finish", lambda corr, fn, schema: fn(*structure._matrix(corr)))
+    best = factor_count(corr)
+    assert best[(best.criterion == "map") & best.is_best].k.tolist() == [2, 3]
+
+
 def _correlations(spark, names, r, n=200):
     rows = [("all", x, y, n, r.get((x, y))) for i, x in enumerate(names) for y in names[i + 1:]]
     return spark.createDataFrame(rows, "cohort string, var_x string, var_y string, n long, r double")

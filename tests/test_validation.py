@@ -25,6 +25,18 @@ def test_every_rule_rejects_with_its_reason(spark):
     assert found[9].n_repaired == 2 and [t.acc for t in found[9].trials] == [1, 0]
 
 
+def test_own_predicate_rejects_and_quarantines_plays(spark, small_dir, tmp_path):
+    known = {r.session_id: r.status for r in validate_sessions(spark, small_dir, str(tmp_path / "plain")).collect()}
+    enough = {"short": lambda trials: F.size(trials) >= 60, "no_rt": lambda trials: F.exists(trials, lambda t: t["rt"].isNotNull())}
+    out = str(tmp_path / "own")
+    rows = validate_sessions(spark, small_dir, out, predicates=enough).collect()
+    trials = {r.session_id: r.trials for r in spark.read.parquet(out).collect()}
+    for r in rows:
+        own = "short" if len(trials[r.session_id] or []) < 60 else "ok" if any(t.rt is not None for t in trials[r.session_id]) else "no_rt"
+        assert r.status == (own if known[r.session_id] == "ok" else known[r.session_id])
+    assert "status=short" in os.listdir(out)
+
+
 def test_valid_and_rejected_plays_are_written(spark, small_dir, tmp_path):
     out = str(tmp_path / "plays")
     first = validate_sessions(spark, small_dir, out).groupBy("status").count().collect()
