@@ -10,7 +10,7 @@ Entries and queries meet in blocks of bounded size: small cells share a block, a
 several, and many queries are dealt over several groups.  Each block returns its best entries per query.
 
 Defined results for odd input: vectors that are null or zero, hold a null, an infinity or NaN, or have
-another length than most take no part; equal scores are ordered by the smaller id; with fewer candidates
+another length than most take no part; of rows that share an id, one counts; equal scores are ordered by the smaller id; with fewer candidates
 than asked for, all that were found return.
 """
 
@@ -91,13 +91,13 @@ class MultiIndex:
         left, right = (self.distances(p, b).argmin(1) for p, b in zip(self.halves(vectors), self.books))
         return left * len(self.books[1]) + right
 
-    def walk(self, vector: np.ndarray, counts: np.ndarray, share: float) -> list[int]:
-        """Cells in order of summed distance until they hold ``share`` of each row of ``counts`` (kind, cell)."""
+    def walk(self, vector: np.ndarray, counts: np.ndarray, share: float, least: int) -> list[int]:
+        """Cells in order of summed distance until they hold ``share`` of each row of ``counts`` (kind, cell) and ``least`` entries."""
         left, right = (self.distances(p, b)[0] for p, b in zip(self.halves(vector[None]), self.books))
         rows, columns = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
         heap, visited = [(left[rows[0]] + right[columns[0]], 0, 0)], []
         held, wanted = np.zeros(len(counts), np.int64), share * counts.sum(1)
-        while heap and (held < wanted).any():
+        while heap and ((held < wanted).any() or held[0] < least):
             _, i, j = heapq.heappop(heap)
             cell = int(rows[i]) * len(right) + int(columns[j])
             if counts[0, cell]:
@@ -164,8 +164,9 @@ def best_of_block(queries: pa.Table, entries: pa.Table, neighbours: int) -> pa.T
 def nearest(table: DataFrame, is_query: Column, neighbours: int = 5, vec_id: str = "vec_id", vector: str = "embedding",
             visited: float = VISITED, centroids: int = CENTROIDS, block: int = BLOCK) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the nearest rows found for each row that ``is_query`` selects."""
-    rows = table.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
-                        F.coalesce(is_query, F.lit(False)).alias("asks")).where("id IS NOT NULL")
+    rows = table.select(F.col(vec_id).cast("long").alias("id"), F.struct(
+        F.coalesce(is_query, F.lit(False)).alias("asks"), F.col(vector).cast("array<double>").alias("vector")).alias("row"))
+    rows = rows.where("id IS NOT NULL").groupBy("id").agg(F.max("row").alias("row")).select("id", "row.vector", "row.asks")
     sizes = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     nothing = table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if sizes is None:
@@ -207,7 +208,7 @@ def nearest(table: DataFrame, is_query: Column, neighbours: int = 5, vec_id: str
             if len(batch):
                 values = np.asarray(batch.column("vector").flatten()).reshape(len(batch), -1)
                 to = [(row, b, c) for row, v in enumerate(values)
-                      for b, c in blocks.blocks(own.walk(v, held, visited)).items()]
+                      for b, c in blocks.blocks(own.walk(v, held, visited, neighbours + 1)).items()]
                 row, at, cells = zip(*to)
                 kept = batch.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([kept.column("id"), kept.column("vector"), pa.array(at, pa.int64()),

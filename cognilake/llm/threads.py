@@ -2,7 +2,7 @@
 
 Each line's quote level is the number of ``>`` signs before it.  Quoted lines are normalised and hashed, and
 each hash is looked up among the own lines of earlier messages of the thread; the latest one that has it is
-the line's origin.  A message answers the origin of most of its least nested quotes.  Messages then stand
+the line's origin.  Only lines with an origin are quotes; others that start with the sign stay, as in program output.  A message answers the origin of most of its least nested quotes.  Messages then stand
 in reply order: by the message that opened the exchange, the number of replies between, and their turn.
 
 Defined results for odd input: equal rows are one message; a null text is an empty one; a message whose
@@ -26,6 +26,7 @@ from cognilake.session import cut_lineage
 #: Messages in one row of the formatted result; a longer conversation has several rows.
 PART = 256
 _LEVEL = re.compile(r"(?:\s*>)+ ?")
+_PART = T.StructType([T.StructField("text", T.StringType()), T.StructField("quote", T.LongType())])
 _QUOTE = T.StructType([T.StructField("level", T.IntegerType()), T.StructField("line", T.LongType())])
 
 
@@ -35,36 +36,50 @@ def _hash(line: str) -> int | None:
     return xxhash.xxh64_intdigest(words) - 2**63 if any(map(str.isalnum, words)) else None
 
 
-def parse(text: str | None) -> tuple[str, list[int], list[dict]]:
-    """The message without quotes, the hashes of its own lines, and the hash and level of each quoted line."""
-    own, quotes = [], []
+def parse(text: str | None) -> tuple[list[dict], list[int], list[dict]]:
+    """The message in parts, the hashes of its own lines, and the hash and level of each quoted line.
+
+    A part is a run of own lines, or a quoted line (with ``quote``, its hash) and the quoted lines without words after it.
+    """
+    parts, own, quotes = [], set(), []
     for line in (text or "").split("\n"):
         mark = _LEVEL.match(line)
-        if mark:
-            quotes.append({"level": mark[0].count(">"), "line": _hash(line[mark.end():])})
+        found = _hash(line[mark.end():] if mark else line)
+        if mark and found is not None:
+            quotes.append({"level": mark[0].count(">"), "line": found})
+        elif not mark:
+            own.add(found)
+        if parts and (found is None and parts[-1]["quote"] is not None if mark else parts[-1]["quote"] is None):
+            parts[-1]["text"] += "\n" + line
         else:
-            own.append(line)
-    lines = {_hash(line) for line in own} - {None}
-    return "\n".join(own).strip(), sorted(lines), [q for q in quotes if q["line"] is not None]
+            parts.append({"text": line, "quote": found if mark else None})
+    return parts, sorted(own - {None}), quotes
 
 
 def link_replies(messages: DataFrame, thread: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """``(thread, number, parent, role, turn, text)``: messages without quotes and the number of the one each answers."""
     rows = messages.select(F.col(thread).alias("thread"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")).distinct()
     order = Window.partitionBy("thread").orderBy("turn", "role", "text")
-    fields = T.StructType([T.StructField("own", T.StringType()), T.StructField("lines", T.ArrayType(T.LongType())),
+    fields = T.StructType([T.StructField("parts", T.ArrayType(_PART)), T.StructField("lines", T.ArrayType(T.LongType())),
                            T.StructField("quotes", T.ArrayType(_QUOTE))])
     numbered = rows.withColumn("number", F.row_number().over(order)).withColumn("id", F.xxhash64("thread"))
     parsed = cut_lineage(annotate(numbered, "text", lambda: lambda texts: [pa.array(c, k) for c, k in zip(
-        zip(*map(parse, texts.to_pylist())), (pa.string(), pa.list_(pa.int64()), pa.list_(pa.struct([("level", pa.int32()), ("line", pa.int64())]))))],
+        zip(*map(parse, texts.to_pylist())), (pa.list_(pa.struct([("text", pa.string()), ("quote", pa.int64())])), pa.list_(pa.int64()), pa.list_(pa.struct([("level", pa.int32()), ("line", pa.int64())]))))],
         fields, "parsed", keep=["id", "thread", "number", "role", "turn"]).select("id", "thread", "number", "role", "turn", "parsed.*"))
     said = parsed.select("id", "number", F.explode("lines").alias("line"), F.lit(0).alias("level"))
     quoted = parsed.select("id", "number", F.explode("quotes").alias("q")).select("id", "number", F.col("q.line").alias("line"), F.col("q.level").alias("level"))
     earlier = Window.partitionBy("id", "line").orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
-    origins = said.unionAll(quoted).withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("number"))).over(earlier))
-    votes = origins.where("level > 0 AND origin IS NOT NULL").groupBy("id", "number", "level", "origin").count()
-    parents = votes.groupBy("id", "number").agg(F.max_by("origin", F.struct(-F.col("level"), "count", "origin")).alias("parent"))
-    return parsed.join(parents, ["id", "number"], "left").select("id", "thread", "number", "parent", "role", "turn", F.col("own").alias("text"))
+    # A line that only ever stood behind quote marks was first said by the message that has it first.
+    first = F.min("number").over(Window.partitionBy("id", "line"))
+    origins = said.unionAll(quoted).withColumn("origin", F.coalesce(
+        F.max(F.when(F.col("level") == 0, F.col("number"))).over(earlier), F.when(first < F.col("number"), first)))
+    votes = origins.where("level > 0 AND origin IS NOT NULL").groupBy("id", "number", "level", "origin").agg(
+        F.count("*").alias("count"), F.collect_set("line").alias("lines"))
+    parents = votes.groupBy("id", "number").agg(F.max_by("origin", F.struct(-F.col("level"), "count", "origin")).alias("parent"),
+                                                F.flatten(F.collect_list("lines")).alias("known"))
+    own = F.filter("parts", lambda p: p["quote"].isNull() | ~F.array_contains(F.coalesce("known", F.array().cast("array<long>")), p["quote"]))
+    text = F.regexp_replace(F.array_join(F.transform(own, lambda p: p["text"]), "\n"), r"\A\s+|\s+\z", "")
+    return parsed.join(parents, ["id", "number"], "left").select("id", "thread", "number", "parent", "role", "turn", text.alias("text"))
 
 
 def reply_order(linked: DataFrame) -> DataFrame:

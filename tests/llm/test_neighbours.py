@@ -57,6 +57,15 @@ def test_many_copies_do_not_end_the_search_early(spark):
     assert min(seen) >= neighbours.VISITED * 1219 - 1, seen
 
 
+def test_small_tables_return_all_candidates(spark):
+    draw = np.random.default_rng(6)
+    for n in (2, 5, 6, 7, 10):
+        rows = [(i, draw.normal(size=4).tolist()) for i in range(n)]
+        table = spark.createDataFrame([(i, v, 1, "") for i, v in [*rows, *rows[:2]]], TABLE)  # two rows stand there twice
+        found = found_by_query(neighbours.nearest(table, F.lit(True)))
+        assert {i: len(f) for i, f in found.items()} == {i: min(n - 1, 5) for i in range(n)}
+
+
 def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 1, ""), (1, [0.0, 1.0], 1, ""), (2, None, 1, "")], TABLE)
     assert found_by_query(neighbours.nearest(table, F.col("vec_id") == 0)) == {0: [(-0.0, 1)]}

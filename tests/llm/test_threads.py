@@ -9,8 +9,9 @@ def build(spark, rows, **options):
 
 
 def test_parse_levels_and_lines():
-    own, lines, quotes = threads.parse("> > Old  line\n>> old LINE\n>new\n--\nanswer > 3\n\n> ")
-    assert own == "--\nanswer > 3" and len(lines) == 1
+    parts, lines, quotes = threads.parse("> > Old  line\n>> old LINE\n>\n>new\n--\nanswer > 3\n\n> ")
+    assert [p["text"] for p in parts] == ["> > Old  line", ">> old LINE\n>", ">new", "--\nanswer > 3\n", "> "] and len(lines) == 1
+    assert [p["quote"] is None for p in parts] == [False, False, False, True, True]
     assert [q["level"] for q in quotes] == [2, 2, 1] and quotes[0]["line"] == quotes[1]["line"]
 
 
@@ -20,7 +21,7 @@ def test_replies_follow_their_quotes(spark):
             (7, 4, "bot", "> what is new\nnothing"), (7, 5, "user", "other topic"), (7, 6, "bot", "> never said\nhm"), (7, 6, "bot", "> never said\nhm")]
     found = build(spark, rows)[7, 0]
     assert [(m.number, m.parent, m.depth, m.text) for m in found.messages] == [
-        (1, None, 0, "how are you\nwhat is new"), (2, 1, 1, "fine"), (4, 1, 1, "nothing"), (3, 2, 2, "good"), (5, None, 0, "other topic"), (6, None, 0, "hm")]
+        (1, None, 0, "how are you\nwhat is new"), (2, 1, 1, "fine"), (4, 1, 1, "nothing"), (3, 2, 2, "good"), (5, None, 0, "other topic"), (6, None, 0, "> never said\nhm")]
     assert found.chat.startswith("<|user|>\nhow are you\nwhat is new\n<|end|>\n<|bot|>\nfine\n<|end|>\n")
 
 
@@ -37,3 +38,13 @@ def test_odd_rows(spark):
     assert [(m.number, m.parent) for m in found[None, 0].messages] == [(1, None), (2, 1)]
     assert len(found[3, 0].messages) == 3 and "<|unknown|>" in found[None, 0].chat
     assert build(spark, []) == {}
+
+
+def test_own_lines_that_look_like_quotes_stay(spark):
+    # A made-up exchange with program output.
+    rows = [(1, "user", "How do I add numbers?"), (2, "assistant", "> How do I add numbers?\n>\nLike this:\n>>> sum([1,2])\n3"),
+            (3, "user", "> >>> sum([1,2])\nAnd three?\n>"), (4, "assistant", "> And three?\n> never said\n>>> sum([1,2])\n6")]
+    table = spark.createDataFrame([("t", *r) for r in rows], "conv_id string, turn int, role string, text string")
+    found = {r.number: (r.parent, r.text) for r in threads.link_replies(table).collect()}
+    assert found == {1: (None, "How do I add numbers?"), 2: (1, "Like this:\n>>> sum([1,2])\n3"), 3: (2, "And three?\n>"),
+                     4: (3, "> never said\n6")}
