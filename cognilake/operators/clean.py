@@ -81,6 +81,25 @@ def curate_scores(index_scores: DataFrame, games: DataFrame) -> DataFrame:
             .dropDuplicates(["session_id", "index_name"]))
 
 
+def practice_gains(index_scores: DataFrame) -> DataFrame:
+    """How scores change from a player's first attempt at a game to each later one, per game, index and attempt.
+
+    Attempts are numbered by time.  Missing scores and outliers keep their number but give no gain.  The windows hold one
+    player's attempts at a game.
+    """
+    from cognilake.functions.stats import safe_corr
+    own = Window.partitionBy("user_id", "game_id", "index_name")
+    scores = flag_iqr(distinct_scores(index_scores), ["game_id", "index_name"], "score").withColumn(
+        "score", F.when(~F.col("is_outlier_iqr"), F.col("score")))
+    numbered = scores.withColumn("attempt_no", F.row_number().over(own.orderBy("game_time", "session_id")))
+    first = F.max(F.when(F.col("attempt_no") == 1, F.col("score"))).over(own)
+    gains = numbered.select("game_id", "index_name", "attempt_no", first.alias("first"), (F.col("score") - first).alias("gain"))
+    n = F.count(F.lit(1))
+    return gains.where("attempt_no > 1 AND gain IS NOT NULL").groupBy("game_id", "index_name", "attempt_no").agg(
+        n.alias("n_users"), F.avg("gain").alias("mean_gain"), F.stddev_samp("gain").alias("sd_gain"),
+        F.when(n >= 3, safe_corr("gain", "first")).alias("r_first"))
+
+
 CURATED_KEYS = ["session_id", "index_name"]
 
 

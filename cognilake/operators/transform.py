@@ -19,7 +19,10 @@ FORMS = {
     "neg_log10_max_plus_one_minus": lambda x, mx: -F.log10(mx + 1 - x),
 }
 
-#: Default rules for this battery, first match wins, as (index-name pattern, form):
+#: A rule is (index-name pattern, form), or (index-name pattern, form, pattern of the game's name) where only some games follow it.
+Rule = tuple[str, str] | tuple[str, str, str]
+
+#: Default rules for this battery, first match wins:
 #: times and errors are right-skewed (log), counts are Poisson-like (square root), shares
 #: bounded by 1 pile up at the top (reflected square root).
 DEFAULT_RULES = [
@@ -51,15 +54,18 @@ def apply_form(rule_form: Column, x: Column, mx: Column) -> Column:
     return out.otherwise(x)
 
 
-def rule_form(index_name: Column, rules: list[tuple[str, str]]) -> Column:
-    out = None
-    for pattern, form in rules:
-        out = F.when(index_name.rlike(pattern), F.lit(form)) if out is None else out.when(index_name.rlike(pattern),
-                                                                                          F.lit(form))
-    return out
+def rule_form(game_name: Column, index_name: Column, rules: list[Rule]) -> Column:
+    """Form of the first rule that matches; null without one."""
+    forms = []
+    for pattern, form, *games in rules:
+        matches = index_name.rlike(pattern)
+        for game in games:
+            matches = matches & game_name.rlike(game)
+        forms.append(F.when(matches, F.lit(form)))
+    return F.coalesce(*forms, F.lit(None).cast("string"))
 
 
-def transform_pool(prepared: DataFrame, rules: list[tuple[str, str]] | None = None,
+def transform_pool(prepared: DataFrame, rules: list[Rule] | None = None,
                    threshold: float = 0.5) -> DataFrame:
     """Original rows plus transformed rows of variables whose |skew| of test exceeds ``threshold``.
 
@@ -73,7 +79,7 @@ def transform_pool(prepared: DataFrame, rules: list[tuple[str, str]] | None = No
     need = stats.select(*VAR, (F.abs(F.col("skew")) > threshold).alias("need_trans"))
     maxes = rows.groupBy(*VAR).agg(F.max("test").alias("max_test"), F.max("retest").alias("max_retest"))
     base = (rows.join(F.broadcast(need), VAR, "left").join(F.broadcast(maxes), VAR)
-            .withColumn("form", rule_form(F.col("index_name"), rules))
+            .withColumn("form", rule_form(F.col("game_name"), F.col("index_name"), rules))
             .withColumn("need_trans", F.coalesce("need_trans", F.lit(False)) & F.col("form").isNotNull()))
     cols = ["user_id", "game_name", "game_name_abbr", "index_name", "dimension", "reversed", "need_trans"]
     orig = base.select(*cols, F.lit("orig").alias("index_type"), "test", "retest")

@@ -80,6 +80,11 @@ def reliability_by_half(spark, base):
                     F.try_divide(2 * r, 1 + r).alias("reliability"), F.coalesce("n_obs", F.lit(0)).alias("n_obs"), "icc"))
 
 
+def practice_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Gain from the first attempt at a game to each later one, per game and index."""
+    return K.practice_gains(Tables(spark, base).index_scores)
+
+
 def unreliable_indices(spark, base):
     return R.unreliable(R.test_retest(_pairs(spark, base)))
 
@@ -137,3 +142,20 @@ SELECT game_name_abbr, index_name, n_obs::BIGINT AS n_obs,
        CASE WHEN n_obs >= 2 AND vt > 0 AND vr > 0 THEN c / sqrt(vt * vr) END AS r
 FROM a
 """
+
+#: Reference SQL: gains from a player's first attempt at a game to each later one, without outliers.
+PRACTICE_EFFECTS_SQL = """
+WITH s AS (SELECT DISTINCT user_id, session_id, game_id, game_time, index_name, CASE WHEN isnan(score) THEN NULL ELSE score END AS score
+           FROM index_scores),
+q AS (SELECT game_id, index_name, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.75) AS q3 FROM s GROUP BY 1, 2),
+a AS (SELECT s.user_id, s.game_id, s.index_name,
+             row_number() OVER (PARTITION BY user_id, s.game_id, s.index_name ORDER BY game_time, session_id) AS attempt_no,
+             CASE WHEN score BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) THEN score END AS score
+      FROM s JOIN q ON s.game_id = q.game_id AND s.index_name = q.index_name),
+g AS (SELECT b.game_id, b.index_name, b.attempt_no, b.score - a.score AS gain, a.score AS first
+      FROM a b JOIN a ON a.user_id = b.user_id AND a.game_id = b.game_id AND a.index_name = b.index_name AND a.attempt_no = 1
+      WHERE b.attempt_no > 1 AND b.score IS NOT NULL AND a.score IS NOT NULL)
+SELECT game_id, index_name, attempt_no::INTEGER AS attempt_no, count(*) AS n_users, avg(gain) AS mean_gain, stddev_samp(gain) AS sd_gain,
+       CASE WHEN count(*) >= 3 AND var_samp(gain) > 0 AND var_samp(first) > 0 THEN corr(gain, first) END AS r_first
+FROM g GROUP BY 1, 2, 3
+"""

@@ -7,6 +7,7 @@ Parquet reader can prune columns and push filters into the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _S, _D = T.LongType(), T.StringType(), T.DoubleType()
@@ -70,10 +71,21 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
 
+#: Stands for a quoted empty cell while a rule file is read, to tell it from a blank one.
+_EMPTY = "\u0000empty"
+
+
 def read_rules(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV rule file; blank cells are missing and a leading byte-order mark is ignored."""
-    return (spark.read.option("header", True).option("encoding", "UTF-8").option("nullValue", "")
-            .option("emptyValue", None).schema(schema).csv(path))
+    """Read a headed CSV rule file with its declared schema.
+
+    Blank cells are missing, quoted empty ones are empty text; spaces, quotes and commas inside quotes stay, and a leading
+    byte-order mark is ignored.
+    """
+    rows = (spark.read.options(header=True, encoding="UTF-8", nullValue="", emptyValue=_EMPTY, escape='"', multiLine=True,
+                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST")
+            .schema(schema).csv(path))
+    return rows.select(*[F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name) if f.dataType == _S else F.col(f.name)
+                         for f in schema])
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
