@@ -187,22 +187,38 @@ def complete_linkage(names: list[str], dist: np.ndarray, n_clusters: int) -> dic
     return {names[i]: label for label, members in clusters.items() for i in members}
 
 
-def _isotonic(y: np.ndarray) -> np.ndarray:
-    """Pool-adjacent-violators fit of a non-decreasing sequence."""
-    vals, weights, counts = [], [], []
-    for v in y:
-        vals.append(float(v)); weights.append(1.0); counts.append(1)
-        while len(vals) > 1 and vals[-2] > vals[-1]:
-            w = weights[-2] + weights[-1]
-            v2 = (vals[-2] * weights[-2] + vals[-1] * weights[-1]) / w
-            c = counts[-2] + counts[-1]
-            vals[-2:], weights[-2:], counts[-2:] = [v2], [w], [c]
-    return np.repeat(vals, counts)
-
-
-def smacof_ordinal(delta: np.ndarray, ndim: int = 2, max_iter: int = 500, tol: float = 1e-8,
-                   seed: int = 1) -> tuple[np.ndarray, float]:
-    """Multidimensional scaling with a monotone transformation of dissimilarities (SMACOF, Kruskal stress-1)."""
+def rising_splines(x: np.ndarray, pieces: int = 4, degree: int = 2) -> np.ndarray:
+    """Columns that rise smoothly from 0 to 1 over the range of ``x``, the first being constant 1.
+
+    Their sums with weights of at least 0 are the monotone splines with knots at the quantiles of ``x`` (Ramsay 1988).
+    """
+    if x.min() == x.max():
+        return np.ones((len(x), 1))
+    knots = np.quantile(x, np.linspace(0, 1, pieces + 1))
+    knots = np.concatenate([[knots[0]] * degree, knots, [knots[-1]] * degree])
+    at = np.minimum(np.searchsorted(knots, x, side="right"), np.searchsorted(knots, knots[-1])) - 1
+    bumps = (np.arange(len(knots) - 1) == at[:, None]).astype(float)
+    for k in range(1, degree + 1):
+        width = knots[k:] - knots[:-k]
+        part = np.divide(x[:, None] - knots[:-k], width, out=np.zeros((len(x), len(width))), where=width > 0)
+        bumps = part[:, :-1] * bumps[:, :-1] + np.where(width[1:] > 0, 1 - part[:, 1:], 0) * bumps[:, 1:]
+    return np.cumsum(bumps[:, ::-1], axis=1)[:, ::-1]
+
+
+def _weights(basis: np.ndarray, y: np.ndarray, start: np.ndarray, sweeps: int = 500) -> np.ndarray:
+    """Weights of at least 0 whose sum of ``basis`` columns is closest to ``y``, one weight at a time."""
+    square, right, found = basis.T @ basis, basis.T @ y, start.copy()
+    for _ in range(sweeps):
+        before = found.copy()
+        for j in np.flatnonzero(np.diag(square) > 0):
+            found[j] = max(0.0, found[j] + (right[j] - square[j] @ found) / square[j, j])
+        if np.abs(found - before).max() < 1e-12:
+            break
+    return found
+
+
+def smacof_spline(delta: np.ndarray, ndim: int = 2, max_iter: int = 500, tol: float = 1e-8) -> tuple[np.ndarray, float]:
+    """Multidimensional scaling with a monotone spline of the dissimilarities (SMACOF, Kruskal stress-1)."""
     n = delta.shape[0]
     iu = np.triu_indices(n, 1)
     # classical scaling start
@@ -212,15 +228,15 @@ def smacof_ordinal(delta: np.ndarray, ndim: int = 2, max_iter: int = 500, tol: f
     vals, vecs = np.linalg.eigh(b)
     order = np.argsort(vals)[::-1][:ndim]
     x = vecs[:, order] * np.sqrt(np.clip(vals[order], 1e-9, None))
-    order_d = np.argsort(delta[iu], kind="stable")
+    basis = rising_splines(delta[iu])
+    weights = np.full(basis.shape[1], delta[iu].mean() / basis.shape[1])
     stress_old = np.inf
     stress = np.nan
     for _ in range(max_iter):
         dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
         dv = dist[iu]
-        dhat_sorted = _isotonic(dv[order_d])
-        dhat = np.empty_like(dv)
-        dhat[order_d] = dhat_sorted
+        weights = _weights(basis, dv, weights)
+        dhat = basis @ weights
         scale = math.sqrt(len(dv) / max(np.sum(dhat ** 2), 1e-12))
         dhat *= scale
         stress = math.sqrt(np.sum((dv - dhat) ** 2) / max(np.sum(dv ** 2), 1e-12))

@@ -345,14 +345,14 @@ def bifactor_omega(corr: DataFrame, k: int = 3) -> DataFrame:
 
 
 def variable_map(corr: DataFrame, ndim: int = 2) -> DataFrame:
-    """Two-dimensional ordinal MDS of correlation distance sqrt(1 - r), with Kruskal stress.
+    """Map of correlation distance sqrt(1 - r) by multidimensional scaling with a monotone spline, with Kruskal stress.
 
     Variables with undefined correlations have no place on the map: their coordinates are null.
     """
     def fn(names, r, n):
         delta = np.sqrt(np.clip(1 - r, 0, None))
         np.fill_diagonal(delta, 0.0)
-        x, stress = linalg.smacof_ordinal(delta, ndim)
+        x, stress = linalg.smacof_spline(delta, ndim)
         out = pd.DataFrame({"variable": names})
         for d in range(ndim):
             out[f"dim{d + 1}"] = x[:, d]

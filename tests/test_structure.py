@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cognilake.functions import linalg
 from cognilake.functions.linalg import chi2_upper
 from cognilake.operators.structure import (bartlett_test, bifactor_omega, factor_count, factor_loadings,
                                            pairwise_correlation, variable_map)
@@ -83,3 +84,23 @@ def test_sphericity_of_three_variables(spark):
     assert chi2_upper(3.841458820694124, 1) == pytest.approx(0.05)
     assert chi2_upper(5.991464547107979, 2) == pytest.approx(0.05)
     assert chi2_upper(7.814727903251179, 3) == pytest.approx(0.05)
+
+
+def test_monotone_splines():
+    x = np.sort(np.random.default_rng(2).random(200))
+    basis = linalg.rising_splines(x)
+    assert np.allclose(basis[:, 0], 1) and np.allclose(basis[0, 1:], 0) and np.allclose(basis[-1], 1)
+    assert (np.diff(basis, axis=0) > -1e-12).all() and basis.shape[1] == 6
+    # Any parabola that rises is such a spline.
+    weights = linalg._weights(basis, 0.3 + x + 2 * x**2, np.ones(6), 20_000)
+    assert np.allclose(basis @ weights, 0.3 + x + 2 * x**2, atol=1e-4)
+    assert linalg.rising_splines(np.ones(5)).tolist() == [[1.0]] * 5
+
+
+def test_map_recovers_distances_behind_a_smooth_transform():
+    places = np.random.default_rng(3).normal(size=(15, 2))
+    true = np.sqrt(((places[:, None] - places) ** 2).sum(-1))
+    found, stress = linalg.smacof_spline(true**1.5 + 0.2 * (true > 0))
+    distance = np.sqrt(((found[:, None] - found) ** 2).sum(-1))
+    pairs = np.triu_indices(15, 1)
+    assert stress < 0.02 and np.corrcoef(distance[pairs], true[pairs])[0, 1] > 0.995
