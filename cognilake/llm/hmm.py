@@ -1,81 +1,112 @@
-"""A hidden Markov model over symbols in NumPy: expected counts, re-estimation and exact likelihood."""
+"""A hidden Markov model in NumPy: exact state posteriors, re-estimation and likelihood.
+
+Sequences stand in a row and are cut into equal stretches that advance together.  What each stretch does to
+any state before it is a small matrix; chaining these carries the states over the cuts, so that results equal
+those of a walk from token to token, however long a sequence is.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
-#: Symbols per stretch when counting; scoring always runs over whole sequences.
-STRETCH = 128
+#: Tokens per stretch, and steps after which products are scaled back.
+STRETCH, RESCALE = 256, 8
 
 
-class HiddenMarkov:
-    """States that follow each other and emit symbols; the last symbol ends a sequence."""
+@dataclass
+class Chain:
+    """States that follow each other: probabilities of the first state and of each move ``(from, to)``."""
 
-    def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
-        self.start, self.move, self.emit = start, move, emit  # (state), (from, to), (symbol, state)
+    start: np.ndarray
+    move: np.ndarray
 
     @classmethod
-    def first_guess(cls, states: int, frequency: np.ndarray, seed: int = 1) -> "HiddenMarkov":
-        """States that last and emit all symbols about as often as they occur."""
-        near = frequency[:, None] * np.random.default_rng(seed).uniform(0.5, 1.5, (len(frequency), states))
-        return cls(np.full(states, 1 / states), np.full((states, states), 0.05 / states) + 0.95 * np.eye(states), near / near.sum(0))
-
-    @property
-    def shape(self) -> tuple[int, int]:
-        return self.emit.shape
-
-    def counts(self, symbols: np.ndarray) -> np.ndarray:
-        """Expected starts, moves and emissions over sequences that stand in a row, each closed by the last symbol."""
-        total = np.zeros(len(self.start) + self.move.size + self.emit.size)
-        whole = len(symbols) // STRETCH * STRETCH
-        before = np.concatenate([[True], symbols[:-1] == len(self.emit) - 1]) if len(symbols) else symbols.astype(bool)
-        for a, b, steps in ((0, whole, STRETCH), (whole, len(symbols), len(symbols) - whole)):
-            if a < b:
-                total += self._stretches(symbols[a:b].reshape(-1, steps).T, before[a:b].reshape(-1, steps).T)
-        return total
-
-    def _stretches(self, symbols: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """Expected counts of equal stretches (time, stretch); ``opens`` marks where a sequence begins."""
-        emitted = self.emit[symbols]
-        ahead, scale = np.empty_like(emitted), np.empty(symbols.shape)
-        # A stretch may begin inside a sequence; any state is then as likely as it is overall.
-        state = np.broadcast_to(self.start, emitted.shape[1:])
-        for t in range(len(symbols)):
-            came = np.where(opens[t][:, None], self.start, state @ self.move if t else state) * emitted[t]
-            scale[t] = came.sum(1)
-            ahead[t] = state = came / scale[t][:, None]
-        behind, moves = np.ones_like(state), np.zeros_like(self.move)
-        likely = np.empty_like(ahead)
-        likely[-1] = ahead[-1]
-        for t in range(len(symbols) - 1, 0, -1):
-            later = emitted[t] * behind / scale[t][:, None]
-            inner = ~opens[t]
-            moves += ahead[t - 1][inner].T @ later[inner]
-            behind = np.where(opens[t][:, None], 1.0, later @ self.move.T)
-            likely[t - 1] = ahead[t - 1] * behind
-        flat = symbols.ravel()
-        emits = np.stack([np.bincount(flat, likely[:, :, k].ravel(), len(self.emit)) for k in range(len(self.start))], axis=1)
-        return np.concatenate([likely[opens].sum(0), (moves * self.move).ravel(), emits.ravel()])
-
-    def estimate(self, counts: np.ndarray) -> "HiddenMarkov":
-        """The model that fits the expected counts best, with a little added so that nothing is impossible."""
+    def lasting(cls, states: int) -> "Chain":
+        """States that last for about twenty tokens."""
+        return cls(np.full(states, 1 / states), np.full((states, states), 0.05 / states) + 0.95 * np.eye(states))
+
+    @classmethod
+    def estimate(cls, starts: np.ndarray, moves: np.ndarray) -> "Chain":
+        """The chain that fits expected counts best, with a little added so that nothing is impossible."""
+        starts, moves = starts + 0.1, moves + 0.1
+        return cls(starts / starts.sum(), moves / moves.sum(1, keepdims=True))
+
+    def _cut(self, emitted: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Emissions (time, state, stretch) and opening marks (time, stretch), filled up with one-token sequences."""
+        n = -(-len(opens) // STRETCH)
+        full, marks = np.ones((n * STRETCH, len(self.start)), emitted.dtype), np.ones(n * STRETCH, bool)
+        full[:len(opens)], marks[:len(opens)] = emitted, opens
+        return np.ascontiguousarray(full.reshape(n, STRETCH, -1).transpose(1, 2, 0)), marks.reshape(n, STRETCH).T
+
+    def _effects(self, emitted: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Per stretch, the (scaled) weight of ending in each state (row) after each state before it (column)."""
+        _, states, n = emitted.shape
+        step, start = self.move.T.astype(emitted.dtype), self.start.astype(emitted.dtype)[:, None, None]
+        effect = np.repeat(np.eye(states, dtype=emitted.dtype)[:, :, None], n, axis=2)
+        for t in range(STRETCH):
+            came = (step @ effect.reshape(states, -1)).reshape(effect.shape)
+            new = np.flatnonzero(opens[t])
+            if len(new):
+                came[:, :, new] = start * effect[:, :, new].sum(0)
+            came *= emitted[t][:, None]
+            if t % RESCALE == RESCALE - 1:
+                came /= came.max((0, 1))
+            effect = came
+        return np.ascontiguousarray(effect.transpose(2, 0, 1))
+
+    def _ahead(self, emitted: np.ndarray, opens: np.ndarray, effects: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Scaled forward recursion: states before each stretch, states given the tokens so far, and scales."""
+        before, state = np.empty(emitted.shape[1:], emitted.dtype), self.start
+        for k, effect in enumerate(effects):
+            before[:, k] = state
+            state = effect @ state
+            state = state / state.sum()
+        step, start = self.move.T.astype(emitted.dtype), self.start.astype(emitted.dtype)[:, None]
+        ahead, scale, state = np.empty_like(emitted), np.empty(opens.shape, emitted.dtype), before
+        for t in range(STRETCH):
+            came = step @ state
+            came[:, np.flatnonzero(opens[t])] = start
+            came *= emitted[t]
+            scale[t] = came.sum(0)
+            state = np.divide(came, scale[t], out=ahead[t])
+        return before, ahead, scale
+
+    def log_scales(self, emitted: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each token's probability after those before it; their sum is a sequence's."""
+        if not len(opens):
+            return np.zeros(0)
+        cut = self._cut(emitted, opens)
+        return np.log(self._ahead(*cut, self._effects(*cut))[2].T.ravel()[:len(opens)].astype(float))
+
+    def expected(self, emitted: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts and moves, and each token's probability of every state, given whole sequences.
+
+        ``emitted`` holds the weight of each token in each state (token, state), of about 1 at most; ``opens``
+        marks the first token of a sequence.
+        """
         states = len(self.start)
-        start, move, emit = np.split(counts, [states, states + states**2])
-        start, move, emit = start + 0.1, move.reshape(states, states) + 0.1, emit.reshape(self.emit.shape) + 0.01
-        return HiddenMarkov(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-
-    def log_likelihood(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each whole sequence, by the scaled forward recursion."""
-        sizes = np.diff(offsets)
-        order = np.argsort(-sizes, kind="stable")
-        begins, longest = offsets[:-1][order], int(sizes.max(initial=0))
-        running = np.searchsorted(-sizes[order], -np.arange(longest), side="left")
-        total, state = np.zeros(len(sizes)), None
-        for t, live in enumerate(running.tolist()):
-            came = (self.start if t == 0 else state[:live] @ self.move) * self.emit[symbols[begins[:live] + t]]
-            scale = came.sum(1)
-            state = came / scale[:, None]
-            total[:live] += np.log(scale)
-        out = np.empty(len(sizes))
-        out[order] = total
-        return out
+        if not len(opens):
+            return np.zeros(states), np.zeros((states, states)), np.zeros((0, states))
+        cut, marks = self._cut(emitted, opens)
+        effects = self._effects(cut, marks)
+        before, ahead, scale = self._ahead(cut, marks, effects)
+        behind, later = np.empty_like(before), np.ones(states)
+        for k in range(len(effects) - 1, -1, -1):
+            behind[:, k] = later
+            later = later @ effects[k]
+            later = later / later.max()
+        moves, step = np.zeros((states, states)), self.move.astype(emitted.dtype)
+        for t in range(STRETCH - 1, -1, -1):
+            likely, new = ahead[t] * behind, np.flatnonzero(marks[t])
+            mass = likely.sum(0)
+            behind *= cut[t]
+            behind /= scale[t] * mass
+            behind[:, new] = 0
+            moves += (ahead[t - 1] if t else before) @ behind.T
+            np.divide(likely, mass, out=ahead[t])
+            behind = step @ behind
+            behind[:, new] = 1
+        likely = ahead.transpose(2, 0, 1).reshape(-1, states)[:len(opens)]
+        return likely[opens].sum(0, dtype=float), moves * self.move, likely
