@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cognilake.session import stage_small
+
 
 def label_occurrence(study_terms: DataFrame, term_labels: DataFrame, above: int = 1) -> DataFrame:
     """Summed term counts per study and paradigm, kept when the sum exceeds ``above``.
@@ -24,6 +26,35 @@ def label_support(occurrence: DataFrame, above: int = 16) -> DataFrame:
             .where(F.col("n_studies") > above))
 
 
+def study_overlap(pairs: DataFrame, occurrence: DataFrame) -> DataFrame:
+    """Add to pairs ``(para_x, para_y)`` how many studies each paradigm has, how many both, and their share of all.
+
+    A study names few paradigms of a fixed list, so its own pairs are few; they are counted before they move.
+    """
+    named = occurrence.groupBy("study_id").agg(F.collect_set("meta_name").alias("names"))
+    # A paradigm paired with itself counts its studies.
+    both = (named.select(F.explode("names").alias("x"), "names")
+            .select("x", F.explode(F.filter("names", lambda y: y >= F.col("x"))).alias("y"))
+            .groupBy("x", "y").agg(F.count(F.lit(1)).alias("n")))
+    both = stage_small(both)
+    single = both.where("x = y")
+    found = (pairs.join(single.select(F.col("x").alias("para_x"), F.col("n").alias("n_x")), "para_x", "left")
+             .join(single.select(F.col("x").alias("para_y"), F.col("n").alias("n_y")), "para_y", "left")
+             .join(both.select(F.col("x").alias("para_x"), F.col("y").alias("para_y"), F.col("n").alias("n_shared")), ["para_x", "para_y"], "left")
+             .fillna(0, ["n_x", "n_y", "n_shared"]))
+    either = F.col("n_x") + F.col("n_y") - F.col("n_shared")
+    return found.select("para_x", "para_y", "n_x", "n_y", "n_shared", F.try_divide("n_shared", either).alias("overlap"),
+                        *[c for c in pairs.columns if c not in ("para_x", "para_y")])
+
+
+def beyond_line(df: DataFrame, y: str, x: str, name: str) -> DataFrame:
+    """Add the residual of ``y`` from its least-squares line on ``x``; null without three points or with constant ``x``."""
+    full = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    line = full.select(F.when((F.count(F.lit(1)) >= 3) & (F.min(x) < F.max(x)),
+                              F.struct(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("at_zero")))).scalar()
+    return df.withColumn("_line", line).withColumn(name, F.col(y) - F.col("_line.at_zero") - F.col("_line.slope") * F.col(x)).drop("_line")
+
+
 def _paradigm_list(voxel_maps: DataFrame) -> F.Column:
     """Sorted distinct paradigm names as a scalar subquery (one small value, computed once)."""
     return voxel_maps.select(F.sort_array(F.collect_set("paradigm"))).scalar()

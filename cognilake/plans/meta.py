@@ -45,6 +45,17 @@ def rank_fraction(spark, base):
     return D.rank_fraction(corr, "r").select("para_x", "para_y", "r2", "rank_fraction")
 
 
+def shared_studies(spark: SparkSession, base: str) -> DataFrame:
+    """Whether paradigms have similar brain maps only because their maps come from the same studies.
+
+    ``excess`` is what a pair's correlation has beyond the line fitted on the share of common studies.
+    """
+    t = Tables(spark, base)
+    corr = paradigm_correlation(spark, base).select("para_x", "para_y", F.col("r").alias("r_map"))
+    pairs = stage_small(E.study_overlap(corr, E.label_occurrence(t.study_terms, t.term_labels)))
+    return E.beyond_line(pairs, "r_map", "overlap", "excess")
+
+
 def meta_analysis_report(spark: SparkSession, base: str, n_clusters: int = 3, k: int = 3) -> DataFrame:
     """Well-supported paradigms' maps: clusters, 2-D map, factor-count verdicts and loadings, as one long table.
 

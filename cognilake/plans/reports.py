@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cognilake.operators import clean as K
 from cognilake.operators import cohort as C
 from cognilake.operators import plays as P
+from cognilake.operators.ranking import positions
 from cognilake.plans import study
 from cognilake.plans.cleaning import indices_of_interest
 from cognilake.session import cut_lineage
@@ -65,6 +66,33 @@ def battery_attrition(spark: SparkSession, base: str) -> DataFrame:
     return both.select("game_id", F.inline(rows))
 
 
+def completed_years(born: Column, day: Column) -> Column:
+    """Age on a day; who is born on 29 February turns a year older on 1 March in other years."""
+    month_day = lambda d: F.month(d) * 100 + F.dayofmonth(d)
+    years = F.year(day) - F.year(born) - (month_day(day) < month_day(born)).cast("int")
+    return F.when(born <= day, years)
+
+
+def age_norms(spark: SparkSession, base: str) -> DataFrame:
+    """Percentile of each pupil's latest task scores among pupils of the same age.
+
+    Equal scores share the middle of the places they take.  Places come from range-partitioned rows, so a large
+    age group is not sorted in one task.  Pupils of unknown age keep their rows, without a percentile.
+    """
+    t, key = Tables(spark, base), ["user_id", "game_index"]
+    chosen = indices_of_interest(spark, base).where(~F.col("is_outlier_iqr") & F.col("score_adj").isNotNull())
+    latest = chosen.groupBy(*key).agg(F.max(F.struct("game_time", "session_id", "score_adj")).alias("last")).select(*key, "last.*")
+    born = (t.participants.where(F.col("user_dob") != F.lit(study.UNKNOWN_BIRTHDAY).cast("date"))
+            .groupBy("user_id").agg(F.min("user_dob").alias("born")))
+    # Adding zero turns a negative zero, as reversing leaves it, into the zero it equals.
+    scores = cut_lineage(latest.join(born, "user_id", "left").select(
+        *key, (F.col("score_adj") + F.lit(0.0)).alias("score_adj"), completed_years(F.col("born"), F.to_date("game_time")).alias("age")))
+    group = ["age", "game_index", "score_adj"]
+    places = positions(scores.where("age IS NOT NULL").select(*group), group[:2], "score_adj").groupBy(*group).agg(
+        F.first("n").alias("n_norm"), ((F.min("i") + F.max("i") - 1) / 2).alias("place"))
+    return scores.join(places, group, "left").select(*key, "score_adj", "age", "n_norm", (100 * F.col("place") / F.col("n_norm")).alias("percentile"))
+
+
 #: Reference SQL: user means per ability area, summarised per school.
 ABILITY_REPORT_SQL = """
 WITH s AS (SELECT DISTINCT * FROM platform_scores WHERE game_score_std IS NOT NULL AND NOT isnan(game_score_std)),

@@ -10,6 +10,7 @@ from cognilake.operators import cohort as C
 from cognilake.operators import reliability as R
 from cognilake.operators import structure as M
 from cognilake.operators.describe import iqr_fences
+from cognilake.operators.dimensions import dimension_agreement
 from cognilake.operators.reliability import VAR
 from cognilake.plans import study
 from cognilake.session import cut_lineage, stage_small
@@ -67,6 +68,12 @@ def general_factor_loadings(spark: SparkSession, base: str) -> DataFrame:
     return variables.join(loads, "variable").select(*VAR, "n_pairs", "loading").unionByName(alone)
 
 
+def dimension_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Reliability of each ability dimension's score and its correlation with the other dimensions."""
+    rules = Tables(spark, base).index_rules.where(F.col("check_result").isin("target", "target-alt2"))
+    return dimension_agreement(cut_lineage(prepared_cells(spark, base)), rules.select(F.concat_ws(".", *VAR).alias("variable"), "dimension"))
+
+
 def score_cells(spark: SparkSession, base: str) -> DataFrame:
     """Latest valid score per user and variable (abbreviation.index)."""
     t = Tables(spark, base)

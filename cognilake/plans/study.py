@@ -18,3 +18,6 @@ BATTERY_COURSES = r"\A测评课程[A-E]\z"
 SITE_PHRASE = "(测评点)"
 #: School that forms the target cohort of the structure report.
 TARGET_SCHOOL = "北岭师大附中"
+
+#: Birthday entered for pupils whose own is unknown.
+UNKNOWN_BIRTHDAY = "1900-01-01"
