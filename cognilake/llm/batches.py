@@ -68,9 +68,10 @@ def annotate(df: DataFrame, text: str, work: Callable[[], Callable[[pa.Array], l
     """Return ``df``'s columns ``keep`` (default: all) and a struct column ``name`` computed from ``text``.
 
     ``work`` is called once per task and returns the function that turns a string array into one
-    array per field.  Rows keep their order and number, so no join is needed to attach results.
+    array per field.  Rows keep their order and number, so no join is needed to attach results.  A column
+    that already has the name ``name``, in either case, is replaced.
     """
-    kept = df.columns if keep is None else keep
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() != name.lower()]
     source = df if text in kept else df.select(*kept, text)
     source = source if keep is None else source.select(*dict.fromkeys([*kept, text]))
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(name, fields)])
