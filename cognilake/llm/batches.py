@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from cognilake.session import shared_dir
 
 #: Bytes of text handled at once; a longer text is a piece of its own.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -51,9 +51,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batch: pa.RecordBatch, text: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slice a batch so that each slice holds at most ``limit`` bytes of text (or list items), or one row."""
+    """Slice a batch so that each slice holds at most ``limit`` bytes of text (four for each item of a list), or one row."""
     column = batch.column(text)
-    sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    sizes = pc.multiply(pc.list_value_length(column).cast(pa.int64()), 4) if pa.types.is_list(column.type) else pc.binary_length(column)
     sizes = np.asarray(pc.fill_null(sizes, 0).cast(pa.int64()))
     ends, first = np.cumsum(sizes), 0
     while first < len(sizes):

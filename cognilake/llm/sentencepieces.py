@@ -1,8 +1,8 @@
 """Encode text to SentencePiece ids and back with a Viterbi search over batches of words.
 
 Text is cut wherever no piece of the vocabulary could cross, and each different word is encoded once per
-batch.  Words of equal length advance together: hashes of all their substrings probe the sorted keys of
-the pieces, and at each position the best way to reach it is kept with a pointer back.
+batch.  All new words advance together: a trie finds the pieces that begin at each byte, and at each
+position the best way to reach it is kept with a pointer back.
 
 A unigram model scores a path by the sum of its pieces' scores.  In a BPE model the valid path is the one
 that the merges would give; it is the only one on which each pair of neighbours stays apart when merged on
@@ -27,8 +27,8 @@ from cognilake.llm.batches import annotate, share, text_bytes
 from cognilake.llm.words import RangeHasher
 
 SPACE = "▁"
-#: Substrings probed at once, and slots of the table that remembers judged pairs.
-PROBES, SLOTS = 1 << 21, 1 << 20
+#: Bytes of words searched at once, and slots of the table that remembers judged pairs.
+SEARCHED, SLOTS = 1 << 17, 1 << 20
 #: Words that a task keeps in memory with their ids; beyond that it starts afresh.
 WORDS = 1 << 20
 _CHAR_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
@@ -70,19 +70,38 @@ class Pieces:
             plain = self._merges(plain)
         self.bytes = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([0, *map(len, texts)])
-        ids = np.array(sorted(plain.values()))
-        keys = RangeHasher(self.bytes)(self.ends[ids], self.ends[ids + 1])
-        order = np.argsort(keys)
-        self.keys, self.ids = keys[order], ids[order]
-        self.longest = int((self.ends[ids + 1] - self.ends[ids]).max())
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[(keys >> np.uint64(44)).astype(np.int64)] = True
-        self.memory = [np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)]
+        self._grow({texts[i]: i for i in plain.values()})
+        self._forget()
         self.joined = np.zeros((256, 256), bool)
         for text in plain:
             code = np.frombuffer(text.encode(), np.uint8)
             self.joined[code[:-1], code[1:]] = True
 
+    def _grow(self, pieces: dict[bytes, int]) -> None:
+        """A trie of the pieces.  The branches of each node lie in one array, shifted so that no two share a slot."""
+        nodes, branches = {b"": 0}, []
+        for text in pieces:
+            for k in range(len(text)):
+                if text[:k + 1] not in nodes:
+                    nodes[text[:k + 1]] = len(nodes)
+                    branches.append((nodes[text[:k]], text[k], nodes[text[:k + 1]]))
+        node, code, child = np.array(branches).T
+        self.piece = np.array([pieces.get(text, -1) for text in nodes])
+        self.shift, size = np.zeros(len(nodes), np.int64), 4 * len(branches) + 256
+        self.owner, self.child = np.full(size, -1), np.zeros(size, np.int64)
+        # Nodes with many branches choose first; those that meet others draw again.
+        many, draw = np.bincount(node)[node], np.random.default_rng(1)
+        for n in np.unique(many)[::-1]:
+            left = np.flatnonzero(many == n)
+            while len(left):
+                self.shift[node[left]] = draw.integers(0, size - 255, len(nodes))[node[left]]
+                slot = self.shift[node[left]] + code[left]
+                alone = np.zeros(len(left), bool)
+                alone[np.unique(slot, return_index=True)[1]] = True
+                done = ~np.isin(node[left], node[left][~alone | (self.owner[slot] >= 0)])
+                self.owner[slot[done]], self.child[slot[done]] = node[left[done]], child[left[done]]
+                left = left[~done]
+
     def _merges(self, plain: dict[str, int]) -> dict[str, int]:
         """For each merge, the parts it joins and its turn; pieces that merging never makes are left out."""
         turn = {text: n for n, text in enumerate(sorted((t for t in plain if len(t) > 1), key=lambda t: -self.scores[plain[t]]))}
@@ -147,95 +166,89 @@ class Pieces:
             live = live[~across & (later >= 0)]
         return out
 
-    def _find(self, hasher: RangeHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Piece id of each byte range, or -1."""
-        keys = hasher(starts, ends)
-        found = np.full(keys.shape, -1)
-        maybe = np.nonzero(self.seen[(keys >> np.uint64(44)).astype(np.int64)])
-        keys = keys[maybe]
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found[maybe] = np.where(self.keys[at] == keys, self.ids[at], -1)
-        return found
-
-    def _search(self, data: np.ndarray, hasher: RangeHasher, starts: np.ndarray, size: int) -> np.ndarray:
-        """Best ids of words of ``size`` bytes, one column per word, filled up with -1."""
-        widths = min(size, self.longest)
-        found = np.full((widths + 1, size, len(starts)), -1)
-        for width in range(1, widths + 1):
-            begin = starts + np.arange(size - width + 1)[:, None]
-            found[width, :size - width + 1] = self._find(hasher, begin, begin + width)
-        codes = data[starts + np.arange(size)[:, None]]
-        gain = np.zeros((size, len(starts)))
-        for width in range(1, 5):
-            place, word = np.nonzero(_CHAR_BYTES[codes] == width)
-            alone = found[width, place, word] < 0 if width <= widths else np.ones(len(place), bool)
-            place, word = place[alone], word[alone]
-            for k in range(width):
-                code = self.byte[codes[place + k, word]]
-                found[1, place + k, word] = np.where(code < 0, self.unknown, code)
-            gain[place, word] = self.rare
-        best = np.full((size + 1, len(starts)), -np.inf)
-        best[0] = 0
-        piece, back = np.full((size + 1, len(starts)), -1), np.zeros((size + 1, len(starts)), np.int64)
-        for end in range(1, size + 1):
-            for width in range(min(end, widths), 0, -1):  # of equal ways, the one with the longest last piece
-                ids, begin = found[width, end - width], end - width
-                words = np.flatnonzero((ids >= 0) & (best[begin] > -np.inf))
-                if not len(words):
-                    continue
-                ids = ids[words]
-                if self.unigram:
-                    plain = self.turned(ids)
-                    value = best[begin, words] + np.where(plain, self.scores[ids], gain[begin, words])
-                else:
-                    before = piece[begin, words]
-                    value = np.where((before < 0) | self.apart(np.maximum(before, 0), ids), 0.0, -np.inf)
-                better = value > best[end, words]
-                words = words[better]
-                best[end, words], piece[end, words], back[end, words] = value[better], ids[better], width
-        out, at, every = np.full((size, len(starts)), -1), np.full(len(starts), size), np.arange(len(starts))
-        for row in range(size - 1, -1, -1):
-            live = at > 0
-            if not live.any():
-                break
-            out[row, live] = piece[at, every][live]
-            at = at - np.where(live, back[at, every], 0)
-        return out
+    def _ways(self, codes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """First byte, last byte and id of every piece found in the words, shorter ones first, and its score.
+
+        ``rest`` tells how many bytes of the word are left at each place.
+        """
+        begin, node, width, size = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, _CHAR_BYTES[codes]
+        unknown, found = size > 0, []
+        while len(begin):
+            slot = self.shift[node] + codes[begin + width]
+            on = self.owner[slot] == node
+            begin, node, width = begin[on], self.child[slot[on]], width + 1
+            ids = self.piece[node]
+            some = ids >= 0
+            unknown[begin[some & (size[begin] == width)]] = False
+            found.append((begin[some], begin[some] + width - 1, ids[some], self.scores[ids[some]]))
+            more = rest[begin] > width
+            begin, node = begin[more], node[more]
+        lost = np.flatnonzero(unknown)
+        for k in range(4):
+            at = lost[size[lost] > k] + k
+            ids = self.byte[codes[at]]
+            found.insert(0, (at, at, np.where(ids < 0, self.unknown, ids), np.full(len(at), 0.0 if k else self.rare)))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def _search(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best ids of all words in a row, and how many each word has."""
+        heads, total = np.cumsum(sizes) - sizes, int(sizes.sum())
+        place = np.arange(total) - np.repeat(heads, sizes)
+        begin, end, ids, gain = self._ways(data[np.repeat(starts, sizes) + place], np.repeat(sizes, sizes) - place)
+        # The last slot stands for the place before any word.
+        before = np.where(place[begin] > 0, begin - 1, total)
+        best, piece, back = np.full(total + 1, -np.inf), np.full(total + 1, -1), np.full(total + 1, total)
+        best[total] = 0
+        step = place[end]
+        order = np.argsort(step.astype(np.uint16) if place.max() < 1 << 16 else step, kind="stable")
+        for now in np.split(order, np.cumsum(np.bincount(step))[:-1]):
+            now = now[best[before[now]] > -np.inf]
+            if self.unigram:
+                value = best[before[now]] + gain[now]
+                np.maximum.at(best, end[now], value)
+                now = now[value == best[end[now]]]
+            else:
+                last = piece[before[now]]
+                now = now[(last < 0) | self.apart(np.maximum(last, 0), ids[now])]
+                best[end[now]] = 0
+            # Of equal ways, the one with the longest last piece is written last.
+            piece[end[now]], back[end[now]] = ids[now], before[now]
+        used, at = np.zeros(total, bool), heads + sizes - 1
+        while len(at):
+            used[at] = True
+            at = back[at]
+            at = at[at < total]
+        return piece[:-1][used], np.add.reduceat(used.astype(np.int64), heads)
+
+    def _forget(self) -> None:
+        """Empty the memory of words: the number of the last word seen in each slot, and the words' hashes, ids and where these end."""
+        self.number, self.words = np.zeros(2 * WORDS, np.int32), np.zeros(1, np.uint64)
+        self.word_ids, self.word_ends = np.zeros(0, np.int32), np.zeros(2, np.int64)
 
-    def turned(self, ids: np.ndarray) -> np.ndarray:
-        """Whether each id is a piece of its own right, not a byte or the unknown id."""
-        if not hasattr(self, "own"):
-            self.own = np.zeros(len(self.scores), bool)
-            self.own[self.ids] = True
-        return self.own[ids]
-
-    def _remember(self, keys: np.ndarray, data: np.ndarray, hasher: RangeHasher, starts: np.ndarray,
-                  sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each word stand in memory and how many they are, after encoding the new words."""
-        if len(self.memory[0]) + len(keys) > WORDS:
-            self.memory = [np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)]
-        known, begun, counts, ids = self.memory
-        at = np.searchsorted(known, keys)
-        new = np.flatnonzero(known[np.minimum(at, len(known) - 1)] != keys) if len(known) else np.arange(len(keys))
-        order = new[np.argsort(sizes[new], kind="stable")]
-        flat, total, made = [ids], len(ids), np.zeros((2, len(keys)), np.int64)
-        for same in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if len(order) else []:
-            size = int(sizes[same[0]])
-            step = max(1, PROBES // (size * min(size, self.longest)))
-            for k in range(0, len(same), step):
-                some = same[k:k + step]
-                found = self._search(data, hasher, starts[some], size).T
-                used = found >= 0
-                made[1, some] = used.sum(1)
-                made[0, some] = total + np.cumsum(made[1, some]) - made[1, some]
-                flat.append(found[used])
-                total += len(flat[-1])
-        keys_now = np.concatenate([known, keys[new]])
-        order = np.argsort(keys_now, kind="stable")
-        self.memory = [keys_now[order], np.concatenate([begun, made[0, new]])[order],
-                       np.concatenate([counts, made[1, new]])[order], np.concatenate(flat)]
-        at = np.searchsorted(self.memory[0], keys)
-        return self.memory[1][at], self.memory[2][at]
+    def _recall(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number in memory of each word, after encoding those that are new."""
+        if len(self.words) > WORDS:
+            self._forget()
+        slot = (keys % np.uint64(2 * WORDS)).astype(np.int64)
+        number = self.number[slot]
+        new = np.flatnonzero(self.words[number] != keys)
+        _, first, word = np.unique(keys[new], return_index=True, return_inverse=True)
+        order = np.argsort(sizes[new[first]], kind="stable")
+        some, rank = new[first[order]], np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        number[new] = len(self.words) + rank[word]
+        ends, at, ids, many = np.cumsum(sizes[some]), 0, [self.word_ids], [np.zeros(0, np.int64)]
+        while at < len(some):
+            last = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SEARCHED, side="right")))
+            found, n = self._search(data, starts[some[at:last]], sizes[some[at:last]])
+            ids.append(found.astype(np.int32))
+            many.append(n)
+            at = last
+        self.number[slot[new]] = number[new]
+        self.words = np.concatenate([self.words, keys[some]])
+        self.word_ends = np.concatenate([self.word_ends, len(self.word_ids) + np.cumsum(np.concatenate(many))])
+        self.word_ids = np.concatenate(ids)
+        return number
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text."""
@@ -249,12 +262,11 @@ class Pieces:
             cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, sizes = edges[:-1], np.diff(edges)
-        hasher = RangeHasher(data)
-        keys, first, word = np.unique(hasher(starts, edges[1:]), return_index=True, return_inverse=True)
-        begun, counts = self._remember(keys, data, hasher, starts[first], sizes[first])
-        many = counts[word]
+        number = self._recall(RangeHasher(data)(starts, edges[1:]), data, starts, sizes)
+        begun = self.word_ends[number]
+        many = self.word_ends[number + 1] - begun
         ends = np.concatenate([[0], np.cumsum(many)])
-        ids = self.memory[3][np.arange(ends[-1]) + np.repeat(begun[word] - ends[:-1], many)]
+        ids = self.word_ids[np.arange(ends[-1]) + np.repeat(begun - ends[:-1], many)]
         bounds = ends[np.searchsorted(edges, offsets)]
         if self.byte[0] < 0 and len(ids):
             kept = np.ones(len(ids) + 1, bool)

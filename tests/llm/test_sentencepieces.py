@@ -68,3 +68,21 @@ def test_broken_ids():
     assert own.decode(pa.array([[3 + 0xC3], None], pa.list_(pa.int32()))).to_pylist() == ["�", None]
     with pytest.raises(ValueError):
         own.decode(pa.array([[-1]], pa.list_(pa.int32())))
+
+
+def test_new_words_take_few_steps(model, monkeypatch):
+    """Words of many lengths are searched together, and words seen before not at all."""
+    own, draw, searched = sentencepieces.Pieces(model), random.Random(2), []
+    search = own._search
+    monkeypatch.setattr(own, "_search", lambda data, starts, sizes: searched.append(len(sizes)) or search(data, starts, sizes))
+    texts = pa.array([" ".join("".join(draw.choice("abnhelo") for _ in range(draw.randrange(1, 40))) for _ in range(50)) for _ in range(20)])
+    first = own.encode(texts)
+    assert len(searched) == 1
+    assert own.encode(texts) == first and sum(searched[1:]) < searched[0] / 50  # few words share a slot
+
+
+def test_words_are_found_after_memory_starts_afresh(model, monkeypatch):
+    monkeypatch.setattr(sentencepieces, "WORDS", 4)
+    own, library = sentencepieces.Pieces(model), sentencepiece.SentencePieceProcessor(model_file=model)
+    for _ in range(2):
+        assert [own.encode(pa.array([t])).to_pylist()[0] for t in TEXTS] == library.encode(TEXTS)
