@@ -80,8 +80,9 @@ def induced_order(data: np.ndarray, depth: int) -> np.ndarray:
     text[:-1] = data
     text[:-1] += 1
     change = np.append(np.diff(text), 1)
-    last = np.where(change != 0, np.arange(len(text)), len(text) - 1)
+    last = np.where(change != 0, np.arange(len(text), dtype=np.int32), np.int32(len(text) - 1))
     smaller = change[np.minimum.accumulate(last[::-1])[::-1]] > 0
+    del last, change
     leftmost = np.zeros(len(text), bool)
     leftmost[1:] = smaller[1:] & ~smaller[:-1]
     places = np.flatnonzero(leftmost)
@@ -91,7 +92,7 @@ def induced_order(data: np.ndarray, depth: int) -> np.ndarray:
     order = order[leftmost[order]]
     # Equal substrings get equal names; the one at the very end has a name of its own.
     until = np.append(places[1:] + 1, len(text))
-    number = np.zeros(len(text), np.int64)
+    number = np.zeros(len(text), np.int32)
     number[places] = np.arange(len(places))
     hashes = RangeHasher((text % 256).astype(np.uint8))(places, until)[number[order]]
     names = np.empty(len(places), np.int64)
@@ -101,12 +102,12 @@ def induced_order(data: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """For each suffix, in the order of the text, how many bytes it shares with the one before it in ``order``."""
-    shared, before = np.zeros(len(data), np.int64), np.full(len(data), -1, np.int64)
+    shared, before = np.zeros(len(data), np.int32), np.full(len(data), -1, np.int32)
     before[order[1:]] = order[:-1]
     padded = np.concatenate([data, np.zeros(limit + 8, np.uint8)])
     eight = np.lib.stride_tricks.as_strided(padded, (len(padded) - 7, 8), (1, 1))
     words = np.ascontiguousarray(eight).view("<u8").ravel()
-    live = np.flatnonzero(before >= 0)
+    live = np.flatnonzero(before >= 0).astype(np.int32)
     for done in range(0, limit, 8):
         differ = words[live + done] ^ words[before[live] + done]
         low = differ & (~differ + np.uint64(1))

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -25,6 +26,18 @@ def test_suffix_array_and_common_prefixes(letters):
             assert shared[b] == next((k for k in range(30) if text[a + k:a + k + 1] != text[b + k:b + k + 1] or a + k >= n or b + k >= n), 30)
 
 
+def test_suffix_sort_needs_little_memory():
+    data = np.random.default_rng(5).integers(97, 123, 400_000).astype(np.uint8)
+    tracemalloc.start()
+    order = induced_order(data, 200)
+    sorting = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    common_prefixes(data, order, 200)
+    comparing = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(sorting, comparing) < 60 * len(data)
+
+
 def plain_removal(texts, size):
     texts = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
