@@ -1,8 +1,9 @@
 """Score texts with a hidden Markov language model learned from the corpus.
 
-Latent states follow each other and emit words, each word with its own probability in every state.  Expected
-counts are computed in every partition and added up in Spark (Baum-Welch); the first model comes from a
-bounded sample.  The scaled forward recursion then gives the exact probability of each whole text.
+Latent states follow each other and emit words, each word with its own probability in every state.  The first
+model is fitted to how often frequent words follow each other in all texts.  Then expected counts are computed in
+every partition and added up in Spark (Baum-Welch).  The scaled forward recursion gives the exact probability of
+each whole text.
 
 Word statistics follow the vocabulary, so they are never gathered in one place.  Texts lie in blocks, words in
 shards.  A block sends each shard the expected counts of its words and gets back what the whole corpus knows
@@ -30,9 +31,9 @@ from cognilake.llm.batches import pieces, share, stored_by, text_bytes
 from cognilake.llm.hmm import Chain
 from cognilake.llm.words import SPACED, RangeHasher, lower, split_words
 
-#: Latent states, texts that the first model is fitted to, its most frequent words that it tells apart, and
-#: passes over all training texts.  Only the last pass counts every word; those before it refine the states.
-STATES, SAMPLE, FREQUENT, PASSES = 8, 2000, 1 << 16, 2
+#: Latent states, most frequent words that are told apart while the states are refined, those of them whose
+#: neighbours the first model is fitted to, and Baum-Welch passes over all training texts; the last counts every word.
+STATES, FREQUENT, NEIGHBOURS, PASSES = 8, 1 << 16, 1 << 10, 2
 #: Bytes of text in a block.
 BLOCK_BYTES = 16 << 20
 #: Stands for the end of a text among the word hashes.
@@ -60,17 +61,22 @@ def opening(offsets: np.ndarray) -> np.ndarray:
     return marks
 
 
+def places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Place of each word among the sorted ``known`` ones, or their number."""
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[at] == words, at, len(known))
+
+
 @dataclass
 class FrequentWords:
-    """A model that tells the sample's frequent words apart; all others share the last row of ``emit``."""
+    """A model that tells the frequent words apart; all others share the last row of ``emit``."""
 
     chain: Chain
     words: np.ndarray
     emit: np.ndarray
 
     def symbols(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, len(self.words))
+        return places(self.words, words)
 
     def expected(self, symbols: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # A token's emissions count only relative to each other.
@@ -90,18 +96,70 @@ class FrequentWords:
         return FrequentWords(Chain.estimate(starts, moves.reshape(k, k)), self.words, emits / emits.sum(0))
 
 
-def first_model(texts: pa.Array, states: int, steps: int = 25, seed: int = 1) -> FrequentWords:
-    """Fit the states to a sample of texts."""
-    seen, offsets = tokens(texts)
-    words, n = np.unique(seen, return_counts=True)
-    words = np.sort(words[np.argsort(-n, kind="stable")[:FREQUENT]]) if len(words) else np.array([END], np.uint64)
-    model = FrequentWords(Chain.lasting(states), words, np.zeros((len(words) + 1, states)))
-    symbols = model.symbols(seen)
-    near = (np.bincount(symbols, minlength=len(words) + 1) + 0.1)[:, None] * np.random.default_rng(seed).uniform(0.5, 1.5, model.emit.shape)
-    model.emit = near / near.sum(0)
-    for _ in range(steps if len(seen) else 0):
-        model = model.estimate(model.counts(symbols, opening(offsets)))
-    return model
+def classes(n: np.ndarray, size: int = NEIGHBOURS) -> np.ndarray:
+    """A class for each of the ``size`` most frequent words; the last class is for the others and for unknown words."""
+    top = np.sort(np.argsort(-n, kind="stable")[:size])
+    found = np.full(len(n) + 1, len(top))
+    found[top] = np.arange(len(top))
+    return found
+
+
+def follow_ups(kinds: np.ndarray, opens: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` classes (column) follows each other one, or opens a text (last row)."""
+    before = np.where(opens, size, np.roll(kinds, 1))
+    return np.bincount(before * size + kinds, minlength=(size + 1) * size).reshape(size + 1, size)
+
+
+def first_model(words: np.ndarray, n: np.ndarray, follows: np.ndarray, states: int, steps: int = 100, seed: int = 1) -> FrequentWords:
+    """Fit the states to neighbouring words, given how often each word occurs and each class follows another."""
+    kinds, times, pairs = classes(n, follows.shape[1] - 1), follows.sum(0), follows[:-1]
+    chain = Chain.lasting(states)
+    joint = chain.start[:, None] * chain.move
+    emit = (times + 0.1) * np.random.default_rng(seed).uniform(0.5, 1.5, (states, len(times)))
+    emit /= emit.sum(1, keepdims=True)
+    for _ in range(steps):
+        ratio = pairs / (emit.T @ (joint @ emit))
+        emits = emit * ((joint @ emit) @ ratio.T + (joint.T @ emit) @ ratio) + 0.01
+        joint = joint * (emit @ ratio @ emit.T) + 0.1
+        joint, emit = joint / joint.sum(), emits / emits.sum(1, keepdims=True)
+    # Words of one class share its probability by their numbers.
+    each = np.append(n, times[-1] - n[kinds[:-1] == len(times) - 1].sum()) + 0.1
+    part = each / np.bincount(kinds, each, len(times))[kinds]
+    return FrequentWords(Chain(joint.sum(1), joint / joint.sum(1, keepdims=True)), words, (emit[:, kinds] * part).T)
+
+
+def _started(training: DataFrame, states: int) -> FrequentWords:
+    """The first model, from word and neighbour counts over all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                words, n = np.unique(tokens(piece.column("text"))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    texts = training.select("text")
+    found = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    if not len(words):
+        words, n = np.array([END], np.uint64), np.zeros(1, np.int64)
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    kinds = classes(n)
+    size = int(kinds[-1]) + 1
+    shared = share(training.sparkSession, (words, kinds))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, kinds), total = shared(), np.zeros((size + 1) * size, np.int64)
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                seen, offsets = tokens(piece.column("text"))
+                total += follow_ups(kinds[places(known, seen)], opening(offsets), size).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
+
+    cells = texts.mapInArrow(follow, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    follows = np.zeros((size + 1) * size)
+    follows[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return first_model(words, n, follows.reshape(size + 1, size), states)
 
 
 def _refined(training: DataFrame, model: FrequentWords) -> FrequentWords:
@@ -196,7 +254,7 @@ def _word_statistics(placed: DataFrame, model: FrequentWords, blocks: int) -> Da
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", states: int = STATES,
-                passes: int = PASSES, sample: int = SAMPLE) -> DataFrame:
+                passes: int = PASSES) -> DataFrame:
     """Score every text by a model of those that are not ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``; scores are log10
@@ -207,7 +265,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     blocks = 1 + (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BLOCK_BYTES
     placed = stored_by(rows.withColumn("block", F.monotonically_increasing_id() % blocks), "block")
     training = placed.where("NOT held_out")
-    model = first_model(training.orderBy(F.xxhash64("text")).select("text").limit(sample).toArrow()["text"].combine_chunks(), states)
+    model = _started(training, states)
     for _ in range(passes - 1):
         model = _refined(training, model)
     known = stored_by(_word_statistics(placed, model, blocks), "block")

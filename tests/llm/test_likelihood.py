@@ -56,16 +56,37 @@ def test_long_texts_are_not_cut():
     assert np.allclose(chain.log_scales(emitted, opens), np.log(scale))
 
 
+def first_model(words, opens, states, steps):
+    known, n = np.unique(words, return_counts=True)
+    kinds = likelihood.classes(n)
+    follows = likelihood.follow_ups(kinds[likelihood.places(known, words)], opens, kinds[-1] + 1)
+    return likelihood.first_model(known, n, follows, states, steps)
+
+
 def test_each_pass_raises_the_likelihood():
     texts = pa.array(["a a b b c"] * 30 + ["c b c b a a"] * 20)
     words, offsets = likelihood.tokens(texts)
-    scores = []
-    for steps in range(6):
-        model = likelihood.first_model(texts, 3, steps)
+    model, scores = first_model(words, likelihood.opening(offsets), 3, steps=0), []
+    for _ in range(6):
         scores.append(model.chain.log_scales(model.emit[model.symbols(words)], likelihood.opening(offsets)).sum())
+        model = model.estimate(model.counts(model.symbols(words), likelihood.opening(offsets)))
     assert scores == sorted(scores) and scores[-1] > scores[0]
 
 
+def test_neighbours_tell_the_states_apart():
+    words, offsets = likelihood.tokens(pa.array(["a b a b b a a b " * 5 + "c d d c c d " * 5] * 20))
+    fitted = first_model(words, likelihood.opening(offsets), 2, steps=100)
+    a, b, c, d = fitted.emit[fitted.symbols(likelihood.tokens(pa.array(["a b c d"]))[0][:4])].argmax(1)
+    assert a == b != c == d and np.allclose(fitted.emit.sum(0), 1)
+
+
+def test_first_model_counts_the_words_of_all_texts(spark):
+    """Each text has a word of its own that no other text holds, so leaving out any text would show."""
+    docs = spark.createDataFrame([(i, f"a own{i} b", 1, "") for i in range(3000)], DOCS)
+    found = likelihood._started(docs, 2)
+    assert len(found.words) == 3003
+
+
 def test_probabilities_of_all_texts_of_one_length_stay_below_one(spark):
     """The known words, the unknown one and the end share a probability of one at each place."""
     learned = [(i, t, 1, "") for i, t in enumerate(["a b", "b a a", "a", "b b a b"] * 5)]
